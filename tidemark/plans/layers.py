@@ -151,3 +151,57 @@ def layer_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_defaults(spark)
     bronze, silver = _accounts(spark, tables_dir)
     return integrity.column_profile(bronze, BRONZE).unionByName(integrity.column_profile(silver, SILVER))
+
+
+def accounts_silver_build(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the silver account table from bronze by upsert on account_id.
+
+    The kept row per id has the latest ``updated_at``; rows tied on it are
+    ordered column by column in table order (NULL lowest) and the greatest
+    wins, so merging bronze in any order or in batches gives one table.
+    """
+    from tidemark.operators.latest import merge_latest
+
+    apply_defaults(spark)
+    root = warehouse or new_run_folder(spark, "accounts_silver_build")
+    bronze = read_table(spark, tables_dir, "bronze_accounts").select(*ACCOUNT_COLUMNS)
+    merged = merge_latest(bronze, f"{root}/silver_accounts", ["account_id"], ["updated_at", *ACCOUNT_COLUMNS])
+    return merged.select(*ACCOUNT_COLUMNS)
+
+
+def account_parent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's ultimate parent, following parent links repeatedly.
+
+    An account's parent comes from its bronze row with the latest
+    ``updated_at`` (ties: greatest parent id). Outcomes are 'root',
+    'dangling' (a parent that is not an account) and 'cycle'.
+    """
+    from tidemark.operators.graph import resolve_parents
+    from tidemark.operators.latest import latest_per_key
+
+    apply_defaults(spark)
+    bronze = read_table(spark, tables_dir, "bronze_accounts").select("account_id", "parent_account_id", "updated_at")
+    latest = latest_per_key(bronze, ["account_id"], ["updated_at", "parent_account_id"])
+    links = latest.select(F.col("account_id").alias("id"), F.col("parent_account_id").alias("parent"))
+    resolved = resolve_parents(links)
+    return resolved.select(F.col("id").alias("account_id"), "ultimate_parent_id", "depth", "outcome")
+
+
+def checksum_folders(spark: SparkSession, bronze_root: str, warehouse: str | None = None, mode: str = "concat") -> DataFrame:
+    """Checksum every row of bronze objects stored as folders of mixed formats.
+
+    Each child folder of ``bronze_root`` is one object, read in the format
+    detected for it; the rows of all objects go to one checksum table
+    (``object_name, checksum``).
+    """
+    from tidemark.sources.files import scan_folder
+    from tidemark.sources.tables import list_folder
+
+    apply_defaults(spark)
+    run = warehouse or new_run_folder(spark, "checksum_folders")
+    objects = {
+        name: scan_folder(spark, f"{bronze_root.rstrip('/')}/{name}")
+        for name, is_dir in list_folder(spark, bronze_root)
+        if is_dir and not name.startswith(("_", "."))
+    }
+    return write_layer_checksums(objects, f"{run}/checksums_bronze", mode=mode)
