@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted field (possessive, so long values do not
-# recurse in the regex engine) or a run of non-comma characters, each
-# preceded by the start of the line or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field per match: a comma, then a quoted field (possessive, so long
+# values do not recurse in the regex engine) or a run of non-comma
+# characters. Lines are matched with a comma put in front, so every match
+# is non-empty and an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -36,7 +37,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Raw (still quoted) fields of a line, as an array."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def parse_fields(text: Column) -> Column:

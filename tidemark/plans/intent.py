@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.values import parse_date, week_start, whole_number
 from tidemark.operators.latest import latest_per_key, merge_latest
 from tidemark.operators.packs import LEADS
-from tidemark.plans.packs import intent_rows, lead_rows
+from tidemark.plans.packs import INTENT_ROWS_SQL, LEAD_ROWS_SQL, intent_rows, lead_rows
 from tidemark.session import apply_defaults, new_run_folder
 
 
@@ -247,3 +247,123 @@ def intent_top_keywords_approx(spark: SparkSession, tables_dir: str, top: int =
     w = Window.orderBy(F.col("rows_approx").desc(), F.col("keyword_researched").asc())
     top_rows = counts.orderBy(F.col("rows_approx").desc(), F.col("keyword_researched").asc()).limit(top)
     return top_rows.select(F.row_number().over(w).cast("int").alias("rank"), "keyword_researched", F.col("rows_approx").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the drop-folder tables registered as
+# views under their own names.
+
+_WHOLE = r"CASE WHEN regexp_full_match({0}, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim({0}) AS BIGINT) END"
+_DATE = "TRY_CAST(try_strptime({0}, '%Y-%m-%d') AS DATE)"
+
+KEYWORD_DAILY_SQL = f"""
+SELECT {_DATE.format('date_researched')} AS date_researched, keyword_researched,
+       count(*) AS rows, sum({_WHOLE.format('total')}) AS total_sum, count(DISTINCT crm_account_id) AS accounts
+FROM ({INTENT_ROWS_SQL}) GROUP BY 1, 2
+"""
+
+TOP_KEYWORDS_PER_ACCOUNT_SQL = f"""
+WITH sums AS (
+    SELECT crm_account_id, keyword_researched, sum(coalesce({_WHOLE.format('total')}, 0)) AS total_sum
+    FROM ({INTENT_ROWS_SQL}) WHERE crm_account_id IS NOT NULL AND keyword_researched IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY crm_account_id ORDER BY total_sum DESC, keyword_researched COLLATE "C") AS rank FROM sums
+)
+SELECT crm_account_id, CAST(rank AS INTEGER) AS rank, keyword_researched, CAST(total_sum AS BIGINT) AS total_sum FROM ranked WHERE rank <= 5
+"""
+
+LATEST_SIGNAL_SQL = f"""
+WITH rows AS (
+    SELECT *, {_WHOLE.format('total')} AS total_number FROM ({INTENT_ROWS_SQL})
+    WHERE crm_account_id IS NOT NULL AND keyword_researched IS NOT NULL AND date_researched IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY crm_account_id, keyword_researched, date_researched
+        ORDER BY modified_at DESC, file_name DESC, total_number DESC NULLS LAST, line_no DESC) AS n FROM rows
+)
+SELECT crm_account_id, keyword_researched, date_researched, total, file_name FROM ranked WHERE n = 1
+"""
+
+LEADS_CURRENT_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY crm_lead_id
+        ORDER BY {_DATE.format('date')} DESC NULLS LAST, modified_at DESC, file_name DESC, line_no DESC) AS n
+    FROM ({LEAD_ROWS_SQL}) WHERE crm_lead_id IS NOT NULL
+)
+SELECT {", ".join(LEADS.columns)}, file_name FROM ranked WHERE n = 1
+"""
+
+LEAD_STAGE_CHANGES_SQL = f"""
+WITH seq AS (
+    SELECT crm_lead_id, buying_stage, date, file_name, line_no,
+           lag(buying_stage) OVER w AS from_stage, row_number() OVER w AS n
+    FROM ({LEAD_ROWS_SQL}) WHERE crm_lead_id IS NOT NULL
+    WINDOW w AS (PARTITION BY crm_lead_id ORDER BY modified_at, file_name, line_no)
+)
+SELECT crm_lead_id, from_stage, buying_stage AS to_stage, {_DATE.format('date')} AS changed_on, file_name, line_no
+FROM seq WHERE n > 1 AND from_stage IS DISTINCT FROM buying_stage
+"""
+
+LATE_ROWS_SQL = f"""
+WITH dated AS (
+    SELECT file_name, crm_account_id, keyword_researched, {_DATE.format('date_researched')} AS date_researched,
+           TRY_CAST(try_strptime(file_name[1:8], '%Y%m%d') AS DATE) AS file_date
+    FROM ({INTENT_ROWS_SQL})
+)
+SELECT *, CAST(date_diff('day', date_researched, file_date) AS INTEGER) AS days_late FROM dated
+WHERE date_diff('day', date_researched, file_date) > 1
+"""
+
+ACCOUNT_WEEKLY_SQL = f"""
+WITH rows AS (
+    SELECT CAST(date_trunc('week', {_DATE.format('date_researched')}) AS DATE) AS week_start, crm_account_country, crm_account_id,
+           coalesce({_WHOLE.format('total')}, 0) AS t
+    FROM ({INTENT_ROWS_SQL}) WHERE {_DATE.format('date_researched')} IS NOT NULL
+)
+SELECT week_start, crm_account_country, crm_account_id,
+       CASE grouping(week_start, crm_account_country, crm_account_id) WHEN 0 THEN 'account' WHEN 1 THEN 'country' ELSE 'week' END AS level,
+       count(*) AS rows, CAST(sum(t) AS BIGINT) AS total_sum
+FROM rows GROUP BY GROUPING SETS ((week_start, crm_account_country, crm_account_id), (week_start, crm_account_country), (week_start))
+"""
+
+SURGE_ACCOUNTS_SQL = f"""
+WITH rows AS (
+    SELECT crm_account_id, CAST(date_trunc('week', {_DATE.format('date_researched')}) AS DATE) AS week_start,
+           coalesce({_WHOLE.format('total')}, 0) AS t
+    FROM ({INTENT_ROWS_SQL}) WHERE crm_account_id IS NOT NULL AND {_DATE.format('date_researched')} IS NOT NULL
+), weekly AS (
+    SELECT crm_account_id, week_start, sum(t) AS weekly_total FROM rows GROUP BY 1, 2
+), first_week AS (SELECT min(week_start) AS w0 FROM rows)
+SELECT a.crm_account_id, a.week_start, CAST(a.weekly_total AS BIGINT) AS weekly_total,
+       coalesce((SELECT sum(b.weekly_total) FROM weekly b WHERE b.crm_account_id = a.crm_account_id
+                 AND b.week_start >= a.week_start - INTERVAL 28 DAY AND b.week_start < a.week_start), 0) / 4.0 AS baseline
+FROM weekly a, first_week
+WHERE a.week_start - INTERVAL 28 DAY >= first_week.w0 AND a.weekly_total >= 50
+  AND a.weekly_total > 2 * coalesce((SELECT sum(b.weekly_total) FROM weekly b WHERE b.crm_account_id = a.crm_account_id
+                 AND b.week_start >= a.week_start - INTERVAL 28 DAY AND b.week_start < a.week_start), 0) / 4.0
+"""
+
+VENDOR_MISMATCH_SQL = f"""
+WITH rows AS (SELECT * FROM ({INTENT_ROWS_SQL})),
+pairs AS (
+    SELECT crm_account_id, 'name' AS field,
+           lower(trim(crm_account_name, ' \t\r\n')) IS DISTINCT FROM lower(trim(vendor_account_name, ' \t\r\n')) AS bad FROM rows
+    UNION ALL
+    SELECT crm_account_id, 'country',
+           lower(trim(crm_account_country, ' \t\r\n')) IS DISTINCT FROM lower(trim(vendor_account_country, ' \t\r\n')) FROM rows
+    UNION ALL
+    SELECT crm_account_id, 'domain',
+           regexp_replace(lower(trim(crm_account_domain, ' \t\r\n')), '^www\\.', '') IS DISTINCT FROM
+           regexp_replace(lower(trim(vendor_account_domain, ' \t\r\n')), '^www\\.', '') FROM rows
+)
+SELECT crm_account_id, field, count(*) AS rows, count(*) FILTER (WHERE bad) AS mismatched_rows
+FROM pairs GROUP BY 1, 2 HAVING count(*) FILTER (WHERE bad) > 0
+"""
+
+TOP_KEYWORDS_SQL = f"""
+WITH counts AS (
+    SELECT keyword_researched, count(*) AS rows_approx FROM ({INTENT_ROWS_SQL})
+    WHERE keyword_researched IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY rows_approx DESC, keyword_researched COLLATE "C") AS INTEGER) AS rank,
+       keyword_researched, rows_approx
+FROM counts ORDER BY rank LIMIT 20
+"""

@@ -195,3 +195,90 @@ def intent_rows(spark: SparkSession, tables_dir: str, with_position: bool = Fals
 def lead_rows(spark: SparkSession, tables_dir: str, with_position: bool = False) -> DataFrame:
     """Every lead row of every listed leads file, ledger ignored."""
     return packs.pack_rows(read_table(spark, tables_dir, "drop_listing"), read_table(spark, tables_dir, "drop_lines"), LEADS, with_position)
+
+
+# Reference SQL (DuckDB dialect) over the drop-folder tables registered as
+# views under their own names. Lines are split with a regular expression:
+# each line is prefixed with a comma so that every field is comma-led.
+PACK_LINES_SQL = r"""
+WITH listed AS (
+    SELECT file_name, modified_at,
+           CASE WHEN suffix(file_name, 'intent.csv') THEN 'intent'
+                WHEN suffix(file_name, 'predictiveleads.csv') THEN 'predictiveleads' END AS pack,
+           CASE WHEN suffix(file_name, 'intent.csv') THEN 12 ELSE 18 END AS width,
+           CASE WHEN suffix(file_name, 'intent.csv') THEN 'CRM Account ID' ELSE 'CRM Lead ID' END AS header_key
+    FROM drop_listing
+    WHERE suffix(file_name, 'intent.csv') OR suffix(file_name, 'predictiveleads.csv')
+), texts AS (
+    SELECT d.file_name, d.line_no, d.line, l.modified_at, l.pack, l.width, l.header_key,
+           CASE WHEN suffix(d.line, chr(13)) THEN d.line[1:-2] ELSE d.line END AS t
+    FROM drop_lines d JOIN listed l USING (file_name)
+), parsed AS (
+    SELECT *,
+           list_transform(regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                          lambda x: CASE WHEN x = '' THEN NULL
+                                    WHEN length(x) >= 2 AND prefix(x, '"') AND suffix(x, '"') THEN replace(x[2:-2], '""', '"')
+                                    ELSE x END) AS f
+    FROM texts
+)
+SELECT *, len(f) AS field_count,
+       CASE WHEN t = '' THEN 'blank'
+            WHEN f[1] = header_key THEN 'header'
+            WHEN f[1] IS NULL THEN 'null_key'
+            WHEN len(f) <> width THEN 'bad_width'
+            ELSE 'loaded' END AS line_class
+FROM parsed
+"""
+
+PACK_LOAD_AUDIT_SQL = f"""
+WITH classified AS ({PACK_LINES_SQL}),
+counts AS (
+    SELECT file_name, count(*) AS lines,
+           count(*) FILTER (WHERE line_class = 'blank') AS blank_lines,
+           count(*) FILTER (WHERE line_class = 'header') AS header_lines,
+           count(*) FILTER (WHERE line_class = 'null_key') AS null_key_lines,
+           count(*) FILTER (WHERE line_class = 'bad_width') AS bad_width_lines,
+           count(*) FILTER (WHERE line_class = 'loaded') AS loaded_lines
+    FROM classified GROUP BY file_name
+)
+SELECT l.file_name,
+       CASE WHEN suffix(l.file_name, 'intent.csv') THEN 'intent' ELSE 'predictiveleads' END AS pack,
+       coalesce(c.lines, 0) AS lines, coalesce(c.blank_lines, 0) AS blank_lines,
+       coalesce(c.header_lines, 0) AS header_lines, coalesce(c.null_key_lines, 0) AS null_key_lines,
+       coalesce(c.bad_width_lines, 0) AS bad_width_lines, coalesce(c.loaded_lines, 0) AS loaded_lines,
+       l.file_name IN (SELECT file_name FROM file_ledger) AS already_loaded
+FROM drop_listing l LEFT JOIN counts c USING (file_name)
+WHERE suffix(l.file_name, 'intent.csv') OR suffix(l.file_name, 'predictiveleads.csv')
+"""
+
+PACK_BAD_ROWS_SQL = f"""
+WITH classified AS ({PACK_LINES_SQL})
+SELECT file_name, line_no, pack, CAST(field_count AS INTEGER) AS field_count, line
+FROM classified WHERE line_class = 'bad_width'
+"""
+
+INTENT_COLUMN_LIST = ", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(INTENT.columns))
+LEAD_COLUMN_LIST = ", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(LEADS.columns))
+
+# Every intent row of every listed intent file, with its file and line.
+INTENT_ROWS_SQL = f"""
+SELECT {INTENT_COLUMN_LIST}, file_name, line_no, modified_at
+FROM ({PACK_LINES_SQL}) WHERE pack = 'intent' AND line_class = 'loaded'
+"""
+
+# Every lead row of every listed leads file, with its file and line.
+LEAD_ROWS_SQL = f"""
+SELECT {LEAD_COLUMN_LIST}, file_name, line_no, modified_at
+FROM ({PACK_LINES_SQL}) WHERE pack = 'predictiveleads' AND line_class = 'loaded'
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH files AS (
+    SELECT file_name, count(*) AS lines, string_agg(line, chr(10) ORDER BY line_no) AS content
+    FROM drop_lines WHERE file_name IN (SELECT file_name FROM drop_listing) GROUP BY file_name
+), firsts AS (
+    SELECT content, lines, min(file_name) AS original FROM files GROUP BY content, lines
+)
+SELECT f.file_name, x.original, f.lines
+FROM files f JOIN firsts x USING (content, lines) WHERE f.file_name <> x.original
+"""
