@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 from collections import Counter
 
 TABLES = ("drop_listing", "drop_lines", "file_ledger", "api_pages", "raw_issues", "bronze_accounts", "silver_accounts")
@@ -25,9 +26,21 @@ def _norm(value):
     return value
 
 
-def rows_of(values) -> Counter:
-    """Order-insensitive multiset of normalised rows."""
-    return Counter(tuple(_norm(v) for v in row) for row in values)
+def _json_value(text):
+    if text is None:
+        return None
+    return json.dumps(json.loads(text), sort_keys=True)
+
+
+def rows_of(values, json_positions=()) -> Counter:
+    """Order-insensitive multiset of normalised rows; JSON columns by value."""
+    out = Counter()
+    for row in values:
+        row = list(row)
+        for i in json_positions:
+            row[i] = _json_value(row[i])
+        out[tuple(_norm(v) for v in row)] += 1
+    return out
 
 
 def duck(tables_dir: str, sql: str, tables=TABLES):
@@ -42,8 +55,9 @@ def duck(tables_dir: str, sql: str, tables=TABLES):
     return rel.columns, rel.fetchall()
 
 
-def assert_same(spark_df, tables_dir: str, sql: str):
+def assert_same(spark_df, tables_dir: str, sql: str, json_columns=("value", "payload")):
     """The Spark result equals the reference SQL's, as multisets, column by column."""
     cols, expected = duck(tables_dir, sql)
     got = spark_df.select(*cols).collect()
-    assert rows_of(got) == rows_of(expected)
+    positions = [i for i, c in enumerate(cols) if c in json_columns]
+    assert rows_of(got, positions) == rows_of(expected, positions)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDF, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +110,7 @@ def _upper_text(text: str | None) -> str | None:
     return json.dumps(parsed, ensure_ascii=False, separators=(",", ":"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def upper_keys_udf(texts: pd.Series) -> pd.Series:
     return texts.map(_upper_text)
 

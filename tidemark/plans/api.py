@@ -439,3 +439,174 @@ def json_envelope(spark: SparkSession, tables_dir: str, extract_date: dt.datetim
     """Each bronze account row as one JSON text with nulls kept, plus extract time."""
     apply_defaults(spark)
     return envelope.json_envelope(read_table(spark, tables_dir, "bronze_accounts"), extract_date)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# under their own names. JSON values compare by value, not by text.
+COUNTED_PAGES_SQL = """
+SELECT *, CASE WHEN json_type(json_extract(body, '$.' || record_key)) = 'ARRAY' THEN json_extract(body, '$.' || record_key) END AS records
+FROM (
+    SELECT *, CASE endpoint WHEN 'search' THEN 'issues' WHEN 'account' THEN 'results' WHEN 'visitor' THEN 'results' ELSE 'values' END AS record_key
+    FROM api_pages WHERE http_status = 200 AND body IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_id, request_offset ORDER BY page_id) = 1
+)
+"""
+
+PAGE_RECORDS_SQL = f"""
+SELECT page_id, run_id, endpoint, subscription, request_offset, fetched_at, body, CAST(i AS INTEGER) AS position,
+       json_extract(records, '$[' || i || ']') AS value
+FROM (SELECT *, unnest(range(CAST(json_array_length(records) AS BIGINT))) AS i FROM ({COUNTED_PAGES_SQL}) WHERE records IS NOT NULL)
+"""
+
+EXTRACT_PAGE_RECORDS_SQL = f"SELECT page_id, run_id, endpoint, position, value FROM ({PAGE_RECORDS_SQL})"
+
+PAGE_RECORD_COUNTS_SQL = f"""
+SELECT page_id, run_id, endpoint, request_offset, coalesce(json_array_length(records), 0) AS records,
+       sum(coalesce(json_array_length(records), 0)) OVER (PARTITION BY run_id ORDER BY request_offset, page_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS next_offset
+FROM ({COUNTED_PAGES_SQL})
+"""
+
+RUN_SUMMARY_SQL = f"""
+SELECT run_id, arg_min(json_extract(body, '$.total')::BIGINT, request_offset) AS first_total,
+       arg_min(json_extract(body, '$.size')::BIGINT, request_offset) AS first_size,
+       sum(coalesce(json_array_length(records), 0)) AS received,
+       count(*) FILTER (WHERE records IS NULL) AS missing_list_pages,
+       count(*) AS counted_pages, min(fetched_at) AS extract_date
+FROM ({COUNTED_PAGES_SQL}) GROUP BY run_id
+"""
+
+PAGE_RUN_CHECK_SQL = f"""
+WITH runs AS (
+    SELECT run_id, any_value(endpoint) AS endpoint, max(subscription) AS subscription, count(*) AS pages,
+           count(*) FILTER (WHERE NOT (http_status = 200 AND body IS NOT NULL)) AS error_pages,
+           count(*) FILTER (WHERE http_status = 200 AND body IS NOT NULL) AS good
+    FROM api_pages GROUP BY run_id
+)
+SELECT r.run_id, r.endpoint, r.subscription, r.pages, r.error_pages, r.good - coalesce(s.counted_pages, 0) AS duplicate_pages,
+       coalesce(s.missing_list_pages, 0) AS missing_list_pages,
+       CASE WHEN r.endpoint = 'sla' THEN s.first_size ELSE s.first_total END AS expected,
+       coalesce(s.received, 0) AS received,
+       CASE WHEN coalesce(s.missing_list_pages, 0) > 0 THEN 'MALFORMED'
+            WHEN coalesce(s.received, 0) < (CASE WHEN r.endpoint = 'sla' THEN s.first_size ELSE s.first_total END) THEN 'SHORT'
+            WHEN coalesce(s.received, 0) = 0 THEN 'EMPTY' ELSE 'COMPLETE' END AS status
+FROM runs r LEFT JOIN ({RUN_SUMMARY_SQL}) s USING (run_id)
+"""
+
+BOARDS_LOAD_SQL = f"""
+SELECT p.run_id, json_extract(p.value, '$.id')::BIGINT AS board_id, p.value, s.extract_date
+FROM ({PAGE_RECORDS_SQL}) p JOIN ({RUN_SUMMARY_SQL}) s USING (run_id)
+WHERE p.endpoint = 'board' AND s.missing_list_pages = 0 AND s.received >= s.first_total
+"""
+
+SLA_RECORDS_LOAD_SQL = f"""
+SELECT p.run_id, json_extract_string(p.value, '$.id')::BIGINT AS issue_id, p.value, s.extract_date
+FROM ({PAGE_RECORDS_SQL}) p JOIN ({RUN_SUMMARY_SQL}) s USING (run_id)
+WHERE p.endpoint = 'sla' AND s.missing_list_pages = 0 AND s.received >= s.first_size
+"""
+
+PROJECTS_LOAD_SQL = f"""
+WITH pages AS (SELECT * FROM ({COUNTED_PAGES_SQL}) WHERE endpoint = 'project'),
+ends AS (
+    SELECT run_id, min(request_offset) FILTER (WHERE json_array_length(records) = 0) AS end_offset, min(fetched_at) AS extract_date
+    FROM pages GROUP BY run_id
+)
+SELECT p.run_id, json_extract_string(p.value, '$.key') AS project_key, p.value, e.extract_date
+FROM ({PAGE_RECORDS_SQL}) p JOIN ends e USING (run_id)
+WHERE p.endpoint = 'project' AND e.end_offset IS NOT NULL AND p.request_offset < e.end_offset
+"""
+
+SEARCH_RUNS_SQL = f"""
+WITH recs AS (
+    SELECT run_id, TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id, json_extract_string(value, '$.key') AS key
+    FROM ({PAGE_RECORDS_SQL}) WHERE endpoint = 'search'
+), bad AS (SELECT run_id, count(*) FILTER (WHERE id IS NULL OR key IS NULL) AS bad_records FROM recs GROUP BY run_id),
+last_run AS (
+    SELECT s.run_id, s.extract_date FROM ({RUN_SUMMARY_SQL}) s LEFT JOIN bad b USING (run_id)
+    WHERE s.run_id IN (SELECT run_id FROM api_pages WHERE endpoint = 'search')
+      AND s.missing_list_pages = 0 AND coalesce(b.bad_records, 0) = 0 AND coalesce(s.first_total, 0) > 0 AND s.received >= s.first_total
+    ORDER BY s.extract_date DESC LIMIT 1
+)
+SELECT DISTINCT r.id, r.key, l.extract_date FROM recs r JOIN last_run l USING (run_id)
+"""
+
+ACTIVE_ISSUE_KEYS_SQL = SEARCH_RUNS_SQL
+
+DELETED_ISSUES_SQL = f"""
+WITH snap AS ({SEARCH_RUNS_SQL}),
+hist AS (
+    SELECT TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id, json_extract_string(value, '$.key') AS key,
+           extract_date, load_date, value
+    FROM raw_issues WHERE extract_date < (SELECT max(extract_date) FROM snap)
+)
+SELECT id, key, extract_date AS last_extract_date FROM hist
+WHERE id NOT IN (SELECT id FROM snap)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, load_date DESC, value COLLATE "C" DESC) = 1
+"""
+
+VISITOR_RECORDS_SQL = f"""
+SELECT page_id, run_id, subscription, fetched_at, position, value,
+       json_extract_string(value, '$.visitorId') AS visitor_id, json_extract_string(value, '$.accountId') AS account_id,
+       epoch_ms(json_extract(value, '$.metadata.auto.lastvisit')::BIGINT) AS last_visit,
+       epoch_ms(json_extract(value, '$.metadata.auto.firstvisit')::BIGINT) AS first_visit
+FROM ({PAGE_RECORDS_SQL}) WHERE endpoint = 'visitor'
+"""
+
+ROUTE_SQL = "CASE WHEN subscription IS NOT NULL AND subscription <> '' THEN 'portal' ELSE 'standard' END"
+
+ACCOUNTS_LOAD_SQL = f"""
+SELECT {ROUTE_SQL} AS route, run_id, json_extract_string(value, '$.accountId') AS account_id, value, fetched_at AS extract_date
+FROM ({PAGE_RECORDS_SQL}) WHERE endpoint = 'account'
+"""
+
+VISITORS_LOAD_SQL = f"""
+SELECT {ROUTE_SQL} AS route, run_id, visitor_id, value, fetched_at AS extract_date
+FROM ({VISITOR_RECORDS_SQL}) WHERE last_visit >= fetched_at - INTERVAL 2 DAY
+"""
+
+VISITORS_CURRENT_SQL = f"""
+SELECT visitor_id, account_id, last_visit, first_visit, json_extract_string(value, '$.metadata.agent.language') AS language, value
+FROM ({VISITOR_RECORDS_SQL}) WHERE visitor_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY visitor_id ORDER BY last_visit DESC NULLS LAST, fetched_at DESC, page_id) = 1
+"""
+
+DAILY_ACTIVE_EXACT_SQL = f"""
+SELECT CAST(last_visit AS DATE) AS day, account_id, count(*) AS records, count(DISTINCT visitor_id) AS visitors
+FROM ({VISITOR_RECORDS_SQL}) GROUP BY 1, 2
+"""
+
+ACCOUNT_VISITOR_ROLLUP_SQL = f"""
+WITH accounts AS (
+    SELECT json_extract_string(value, '$.accountId') AS account_id, json_extract_string(value, '$.metadata.agent.crm_id') AS crm_id
+    FROM ({PAGE_RECORDS_SQL}) WHERE endpoint = 'account' AND json_extract_string(value, '$.accountId') IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY json_extract_string(value, '$.accountId') ORDER BY fetched_at DESC, page_id) = 1
+), visits AS (
+    SELECT account_id, count(DISTINCT visitor_id) AS visitors, max(last_visit) AS last_visit
+    FROM ({VISITOR_RECORDS_SQL}) WHERE account_id IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(a.account_id, v.account_id) AS account_id, a.crm_id, coalesce(v.visitors, 0) AS visitors, v.last_visit
+FROM accounts a FULL OUTER JOIN visits v ON a.account_id = v.account_id
+"""
+
+BOARDS_CURRENT_SQL = f"""
+WITH rows AS ({BOARDS_LOAD_SQL})
+SELECT board_id, json_extract_string(arg_max(value, extract_date), '$.name') AS name,
+       json_extract_string(arg_max(value, extract_date), '$.type') AS type,
+       json_extract_string(arg_max(value, extract_date), '$.location.projectKey') AS project_key,
+       min(extract_date) AS first_seen, max(extract_date) AS last_seen,
+       max(extract_date) < (SELECT max(extract_date) FROM rows) AS removed
+FROM rows GROUP BY board_id
+"""
+
+BOARDS_HIGH_WATER_MARK_SQL = f"""
+SELECT coalesce(strftime(max(extract_date), '%Y-%m-%d'), '2014-01-01') AS high_water_mark FROM ({BOARDS_LOAD_SQL})
+"""
+
+VISITORS_INCREMENTAL_SQL = f"""
+WITH landed AS (SELECT * FROM ({VISITORS_LOAD_SQL}) WHERE extract_date < TIMESTAMPTZ '2024-03-01 00:00:00+00'),
+mark AS (SELECT coalesce(CAST(max(extract_date) AS DATE), DATE '2014-01-01') AS h FROM landed)
+SELECT page_id, visitor_id, last_visit FROM ({VISITOR_RECORDS_SQL}), mark
+WHERE fetched_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND last_visit >= CAST(mark.h AS TIMESTAMP) - INTERVAL 1 DAY
+"""
+
+DOCUMENT_ROWS_SQL = "SELECT page_id, body AS value FROM api_pages WHERE http_status = 200 AND body IS NOT NULL"
