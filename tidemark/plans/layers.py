@@ -205,3 +205,49 @@ def checksum_folders(spark: SparkSession, bronze_root: str, warehouse: str | Non
         if is_dir and not name.startswith(("_", "."))
     }
     return write_layer_checksums(objects, f"{run}/checksums_bronze", mode=mode)
+
+
+# Reference SQL (DuckDB dialect) over the account tables registered as
+# views under their own names.
+_ACCOUNT_LIST = ", ".join(ACCOUNT_COLUMNS)
+
+ROW_DIFF_STRICT_SQL = f"""
+WITH tagged AS (
+    SELECT {_ACCOUNT_LIST}, 1 AS b, 0 AS s FROM bronze_accounts
+    UNION ALL
+    SELECT {_ACCOUNT_LIST}, 0, 1 FROM silver_accounts
+), counts AS (SELECT {_ACCOUNT_LIST}, sum(b) AS b, sum(s) AS s FROM tagged GROUP BY ALL)
+SELECT CASE WHEN b > s THEN 'bronze' ELSE 'silver' END AS side, abs(b - s) AS excess, {_ACCOUNT_LIST}
+FROM counts WHERE b <> s
+"""
+
+LAYER_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM {layer}_accounts"
+    for layer in (BRONZE, SILVER)
+    for c in ACCOUNT_COLUMNS
+)
+
+ACCOUNTS_SILVER_BUILD_SQL = f"""
+SELECT {_ACCOUNT_LIST} FROM bronze_accounts
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC NULLS LAST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in ACCOUNT_COLUMNS)}) = 1
+"""
+
+ACCOUNT_KEY_DIFF_SQL = f"""
+WITH b AS (SELECT DISTINCT {_ACCOUNT_LIST} FROM bronze_accounts),
+s AS (SELECT DISTINCT {_ACCOUNT_LIST} FROM silver_accounts),
+only_b AS (SELECT * FROM b EXCEPT SELECT * FROM s),
+only_s AS (SELECT * FROM s EXCEPT SELECT * FROM b),
+nb AS (SELECT account_id, count(*) AS n FROM b GROUP BY 1),
+ns AS (SELECT account_id, count(*) AS n FROM s GROUP BY 1),
+keys AS (SELECT account_id FROM only_b UNION SELECT account_id FROM only_s)
+SELECT k.account_id,
+       CASE WHEN ns.n IS NULL THEN 'removed' WHEN nb.n IS NULL THEN 'added' ELSE 'changed' END AS change,
+       CASE WHEN nb.n = 1 AND ns.n = 1 THEN list_sort(list_filter([
+            {", ".join(f"CASE WHEN x.{c} IS DISTINCT FROM y.{c} THEN '{c}' END" for c in sorted(ACCOUNT_COLUMNS) if c != "account_id")}
+       ], lambda v: v IS NOT NULL)) END AS changed_columns
+FROM keys k LEFT JOIN nb USING (account_id) LEFT JOIN ns USING (account_id)
+LEFT JOIN b x ON x.account_id = k.account_id AND nb.n = 1
+LEFT JOIN s y ON y.account_id = k.account_id AND ns.n = 1
+"""
