@@ -114,7 +114,7 @@ def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
     if header is None:
         return spark.createDataFrame([], "path string")
     names = [h if h else f"_c{i}" for i, h in enumerate(header["cells"])]
-    body = cells.filter(F.col("row_number") > 0).select(*[F.col("cells")[i].alias(n) for i, n in enumerate(names)])
+    body = cells.filter(F.col("row_number") > 0).select(*[F.get("cells", i).alias(n) for i, n in enumerate(names)])
     verdict = body.agg(*[a for n in names for a in _choose_type(n)]).first()
     typed = []
     for n in names:
