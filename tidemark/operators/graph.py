@@ -3,7 +3,7 @@
 Both iterate joins until nothing changes, cutting lineage with a reliable
 checkpoint every round so the plan stays small and a lost executor only
 recomputes the last round. The only values brought to the driver are
-the per-round change counts.
+one number per round that tells whether anything changed.
 """
 
 from __future__ import annotations
@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 from tidemark.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def _jump(labels: DataFrame) -> DataFrame:
+    """Replace each label by its own label's label (pointer jumping)."""
+    a, b = labels.alias("a"), labels.alias("b")
+    return a.join(b, F.col("a.label") == F.col("b.id"), "left").select(
+        F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+    )
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100, jumps_per_round: int = 1) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` has columns ``src, dst`` (undirected; self-loops and repeats
     are ignored); ``nodes`` (column ``id``) adds isolated nodes. Each
     round takes the smallest label among a node and its neighbours, then
-    jumps each label to its own label (pointer jumping), so long chains
-    collapse in few rounds. Returns ``id, component_id, component_size``.
+    jumps each label to its label's label, so long chains
+    collapse in few rounds. Labels only ever decrease, so an unchanged sum
+    of labels proves that nothing changed; that one number is all that
+    reaches the driver per round. Returns ``id, component_id,
+    component_size``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
@@ -29,19 +40,19 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     if nodes is not None:
         ids = ids.unionByName(nodes.select("id"))
     labels = cut_lineage(ids.distinct().withColumn("label", F.col("id")))
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         neighbour_min = links.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_nbr"))
         stepped = labels.join(neighbour_min.withColumnRenamed("src", "id"), "id", "left").select(
             "id", F.least("label", F.coalesce("_nbr", "label")).alias("label")
         )
-        jumped = stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.alias("n").join(labels.alias("o"), "id").filter(F.col("n.label") != F.col("o.label")).count()
-        labels = jumped
-        if changed == 0:
+        for _ in range(jumps_per_round):
+            stepped = _jump(stepped)
+        labels = cut_lineage(stepped)
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

@@ -152,20 +152,45 @@ def with_pack(listing: DataFrame, specs: Sequence[PackSpec] = PACKS) -> DataFram
 
 
 def classify_lines(lines: DataFrame, width: Column | int, header_key: Column | str) -> DataFrame:
-    """Add ``fields``, ``field_count`` and ``line_class`` to each line row."""
+    """Add ``fields``, ``field_count`` and ``line_class`` to each line row.
+
+    The parse result leaves through a one-row generator (``inline``):
+    filters on the line class cannot be pushed beneath a generator, so the
+    optimizer never copies the split into several predicates and every
+    line is split exactly once.
+    """
     width_col = F.lit(width) if isinstance(width, int) else width
     key_col = F.lit(header_key) if isinstance(header_key, str) else header_key
     text = strip_trailing_cr(F.col("line"))
-    parsed = lines.withColumn("_text", text).withColumn("fields", parse_fields(F.col("_text")))
-    first = F.col("fields")[0]
-    line_class = (
-        F.when(F.col("_text") == "", "blank")
-        .when(first == key_col, "header")
-        .when(first.isNull(), "null_key")
-        .when(F.size("fields") != width_col, "bad_width")
-        .otherwise("loaded")
-    )
-    return parsed.withColumns({"field_count": F.size("fields"), "line_class": line_class}).drop("_text")
+
+    def describe(fields: Column) -> Column:
+        first = fields[0]
+        line_class = (
+            F.when(text == "", "blank")
+            .when(first == key_col, "header")
+            .when(first.isNull(), "null_key")
+            .when(F.size(fields) != width_col, "bad_width")
+            .otherwise("loaded")
+        )
+        return F.struct(fields.alias("fields"), F.size(fields).alias("field_count"), line_class.alias("line_class"))
+
+    parsed = F.transform(F.array(parse_fields(text)), describe)
+    return lines.select("*", F.inline(parsed))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scanned table that has fewer partitions than the cluster has cores.
+
+    Line parsing is CPU-bound; a table stored as one large row group would
+    otherwise be parsed by a single task. A table that already has enough
+    partitions (any large table) is left as it is, so no shuffle is added
+    at scale. Meant for plain scans, whose partition count is known from
+    the file listing alone.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def positional_rows(classified: DataFrame, spec: PackSpec, names: Sequence[str] | None = None, keep: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -178,7 +203,7 @@ def positional_rows(classified: DataFrame, spec: PackSpec, names: Sequence[str]
 def pack_lines(listing: DataFrame, lines: DataFrame, spec: PackSpec) -> DataFrame:
     """Lines of every listed file of one pack, classified, with file metadata."""
     files = pack_files(listing, spec).select("file_name", "modified_at")
-    return classify_lines(lines.join(files, "file_name", "inner"), spec.width, spec.header_key)
+    return classify_lines(spread(lines).join(files, "file_name", "inner"), spec.width, spec.header_key)
 
 
 def pack_rows(listing: DataFrame, lines: DataFrame, spec: PackSpec, with_position: bool = False) -> DataFrame:
@@ -195,7 +220,7 @@ def pack_rows(listing: DataFrame, lines: DataFrame, spec: PackSpec, with_positio
 def bad_width_lines(listing: DataFrame, lines: DataFrame, specs: Sequence[PackSpec] = PACKS) -> DataFrame:
     """Quarantine rows: lines of pack files whose field count does not fit."""
     files = with_pack(listing, specs).select("file_name", "pack", "width", "header_key")
-    classified = classify_lines(lines.join(files, "file_name", "inner"), F.col("width"), F.col("header_key"))
+    classified = classify_lines(spread(lines).join(files, "file_name", "inner"), F.col("width"), F.col("header_key"))
     return classified.filter(F.col("line_class") == "bad_width").select(
         "file_name", "line_no", "pack", F.col("field_count").cast("int").alias("field_count"), "line"
     )
@@ -208,7 +233,8 @@ def line_audit(listing: DataFrame, lines: DataFrame, ledger: DataFrame, specs: S
     tests the ledger by exact name.
     """
     files = with_pack(listing, specs).select("file_name", "pack", "width", "header_key")
-    classified = classify_lines(lines.join(files.select("file_name", "width", "header_key"), "file_name", "inner"), F.col("width"), F.col("header_key"))
+    joined = spread(lines).join(files.select("file_name", "width", "header_key"), "file_name", "inner")
+    classified = classify_lines(joined, F.col("width"), F.col("header_key"))
     counts = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         *[F.count_if(F.col("line_class") == c).alias(f"{c}_lines") for c in LINE_CLASSES],

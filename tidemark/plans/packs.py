@@ -109,7 +109,7 @@ def ingest_pack(
     if fresh.isEmpty():
         return _publish(spark, spec, targets, None)
 
-    classified = packs.classify_lines(lines.join(fresh, "file_name", "inner"), spec.width, spec.header_key).cache()
+    classified = packs.classify_lines(packs.spread(lines).join(fresh, "file_name", "inner"), spec.width, spec.header_key).cache()
     rows = packs.positional_rows(classified, spec)
     append(rows, targets.raw)
     quarantined = classified.filter(F.col("line_class") == "bad_width").select(
