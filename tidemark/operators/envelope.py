@@ -65,9 +65,12 @@ def split_response(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), extra
 
 
 def document_rows(pages: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
-    """Each body whole, arrays included, as one normalised JSON text row."""
-    value = F.coalesce(F.to_json(F.try_parse_json(F.col("body"))), F.col("body"))
-    return pages.select(*keep, value.alias("value"))
+    """Each body whole, arrays included, as one JSON text row.
+
+    The landed text already is the document, so it is kept as it is
+    rather than parsed and written again.
+    """
+    return pages.select(*keep, F.col("body").alias("value"))
 
 
 def _spark_type(variant_type: str) -> str:
