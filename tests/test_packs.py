@@ -146,3 +146,28 @@ def test_rows_on_odd_tables_match_reference_sql(spark, odd_dir, sql_name):
     listing = spark.read.parquet(f"{odd_dir}/drop_listing.parquet")
     lines = spark.read.parquet(f"{odd_dir}/drop_lines.parquet")
     assert_same(packs.pack_rows(listing, lines, spec, with_position=True), odd_dir, getattr(pack_jobs, sql_name))
+
+
+def test_folder_ingest_lists_and_loads_new_files_once(spark, tmp_folder):
+    import os
+
+    from tidemark.sources.drop_folder import list_files, scan_csv_raw
+
+    folder = f"{tmp_folder}/drop"
+    os.makedirs(folder)
+    header = ",".join(packs.INTENT.headers)
+    body = ",".join(["k"] + ["v"] * 11)
+    files = {"20240101 a+b_intent.csv": [header, body, body], "20240102_intent.CSV": [header, body], "20240103_intent.csv": [], "notes.txt": ["x"]}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w") as out:
+            out.write("".join(line + "\n" for line in lines))
+    listed = sorted((r.file_name, r.size_bytes) for r in list_files(spark, folder, "intent.csv").collect())
+    assert listed == [("20240101 a+b_intent.csv", len(header) + 2 * len(body) + 3), ("20240103_intent.csv", 0)]
+    raw = scan_csv_raw(spark, f"{folder}/20240101 a+b_intent.csv", packs.INTENT.columns)
+    assert raw.count() == 3 and raw.first().crm_account_id == "CRM Account ID"
+    when = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    first = pack_jobs.ingest_pack_folder(spark, packs.INTENT, folder, f"{tmp_folder}/wh", run_time=when, loaded_by="etl")
+    assert first.count() == 2
+    again = pack_jobs.ingest_pack_folder(spark, packs.INTENT, folder, f"{tmp_folder}/wh", run_time=when, loaded_by="etl")
+    assert again.count() == 2
+    assert spark.read.parquet(f"{tmp_folder}/wh/raw_intent").count() == 2

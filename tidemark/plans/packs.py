@@ -282,3 +282,35 @@ WITH files AS (
 SELECT f.file_name, x.original, f.lines
 FROM files f JOIN firsts x USING (content, lines) WHERE f.file_name <> x.original
 """
+
+
+def ingest_pack_folder(
+    spark: SparkSession,
+    spec: PackSpec,
+    folder: str,
+    warehouse: str,
+    earlier_ledger: DataFrame | None = None,
+    run_time: dt.datetime | None = None,
+    loaded_by: str | None = None,
+) -> DataFrame:
+    """The daily load of one pack kind straight from a drop folder.
+
+    The folder is listed without reading contents; only files whose names
+    are new to the ledger are scanned, all in one text scan. Their names
+    (bounded by the number of delivered files) are the only values that
+    reach the driver.
+    """
+    from tidemark.sources.drop_folder import list_files, read_lines
+
+    apply_defaults(spark)
+    targets = PackTargets(warehouse, spec)
+    listing = list_files(spark, folder, spec.suffix)
+    own_ledger = read_or_none(spark, targets.ledger, LEDGER_SCHEMA)
+    fresh = listing
+    for ledger in (earlier_ledger, own_ledger):
+        if ledger is not None:
+            fresh = packs.new_files(fresh, ledger)
+    names = [r.file_name for r in fresh.select("file_name").collect()]
+    paths = [f"{folder.rstrip('/')}/{n}" for n in names]
+    lines = read_lines(spark, paths).withColumn("line_no", F.lit(None).cast("bigint"))
+    return ingest_pack(spark, spec, listing, lines, targets, earlier_ledger, run_time, loaded_by)
