@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.values import epoch_millis_to_timestamp
-from tidemark.operators import envelope, pages as pg
+from tidemark.operators import envelope, pages as pg, shaping
 from tidemark.operators.latest import latest_per_key, merge_latest
 from tidemark.session import apply_defaults, new_run_folder
 from tidemark.sinks.tables import append, is_empty, read_or_none, replace, write_routed
@@ -283,8 +283,8 @@ def recent_visitors(pages: DataFrame, reach_days: int = 2) -> DataFrame:
     back one more day, so overlapping runs leave no gap.
     """
     records = visitor_records(pages)
-    bound = F.col("fetched_at") - F.make_interval(days=F.lit(reach_days))
-    return records.filter(F.col("last_visit") >= bound)
+    run_start = F.col("fetched_at") - F.make_interval(days=F.lit(reach_days - 1))
+    return shaping.filter_lookback(records, "last_visit", run_start, overlap_days=1)
 
 
 def visitors_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:

@@ -156,24 +156,20 @@ def _weekly_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intent_account_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly intent per account and country, with country subtotals and week totals.
 
-    One grouping-sets aggregate: detail rows have level 'account',
-    country subtotals 'country' (account NULL) and week totals 'week'.
+    One rollup aggregate over (week, country, account), combined on the
+    map side: detail rows have level 'account', country subtotals
+    'country' (account NULL) and week totals 'week'; the grand total the
+    rollup also makes is dropped.
     """
     apply_defaults(spark)
     weekly = _weekly_frame(spark, tables_dir)
-    weekly.createOrReplaceTempView("_intent_weekly_rows")
-    return spark.sql(
-        """
-        SELECT week_start, crm_account_country, crm_account_id,
-               CASE grouping_id() WHEN 0 THEN 'account' WHEN 1 THEN 'country' ELSE 'week' END AS level,
-               count(1) AS rows,
-               CAST(sum(_t) AS BIGINT) AS total_sum
-        FROM _intent_weekly_rows
-        GROUP BY GROUPING SETS ((week_start, crm_account_country, crm_account_id),
-                                (week_start, crm_account_country),
-                                (week_start))
-        """
+    rolled = weekly.rollup("week_start", "crm_account_country", "crm_account_id").agg(
+        F.grouping_id().alias("_level"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_t").cast("bigint").alias("total_sum"),
     )
+    level = F.when(F.col("_level") == 0, "account").when(F.col("_level") == 1, "country").otherwise("week")
+    return rolled.filter(F.col("_level") != 7).select("week_start", "crm_account_country", "crm_account_id", level.alias("level"), "rows", "total_sum")
 
 
 def intent_surge_accounts(spark: SparkSession, tables_dir: str, min_total: int = 50, factor: float = 2.0, weeks: int = 4) -> DataFrame:

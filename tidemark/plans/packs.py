@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import packs
+from tidemark.operators import packs, shaping
 from tidemark.operators.packs import INTENT, LEADS, PackSpec
 from tidemark.session import apply_defaults, cut_lineage, new_run_folder
 from tidemark.sinks.tables import append, read_or_none, replace
@@ -69,9 +69,8 @@ def staging_frame(raw: DataFrame, spec: PackSpec, load_date: dt.datetime, loaded
 
     No casts and no de-duplication: staging keeps the delivered text.
     """
-    user = F.lit(loaded_by) if loaded_by is not None else F.current_user()
-    renamed = [F.col(f"`{h}`").alias(c) for h, c in zip(spec.headers, spec.columns)]
-    return raw.select(*renamed, F.lit(load_date).cast("timestamp").alias("load_date"), user.alias("loaded_by"))
+    renamed = shaping.rename_columns(raw, dict(zip(spec.headers, spec.columns)))
+    return shaping.stamp_load(renamed, load_date, loaded_by, user_column="loaded_by")
 
 
 def fact_columns(spec: PackSpec) -> list[str]:
@@ -136,7 +135,7 @@ def _publish(spark: SparkSession, spec: PackSpec, targets: PackTargets, stamp) -
     if staged is None:
         schema = ", ".join(f"{c} string" for c in spec.columns) + ", load_date timestamp, loaded_by string"
         staged = spark.createDataFrame([], schema)
-    fact = staged.select(*fact_columns(spec))
+    fact = shaping.project_columns(staged, fact_columns(spec))
     fact.createOrReplaceTempView(targets.fact_view)
     return spark.table(targets.fact_view)
 
