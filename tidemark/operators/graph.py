@@ -8,7 +8,7 @@ one number per round that tells whether anything changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage
@@ -22,6 +22,13 @@ def _jump(labels: DataFrame) -> DataFrame:
     )
 
 
+def _checkpoint_with_sum(labels: DataFrame) -> tuple[DataFrame, object]:
+    """Checkpoint the labels and, in the same job, observe the sum of labels."""
+    seen = Observation("labels")
+    kept = cut_lineage(labels.observe(seen, F.sum(F.col("label").cast("decimal(38,0)")).alias("total")))
+    return kept, seen.get["total"]
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100, jumps_per_round: int = 1) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -39,8 +46,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     ids = links.select(F.col("src").alias("id"))
     if nodes is not None:
         ids = ids.unionByName(nodes.select("id"))
-    labels = cut_lineage(ids.distinct().withColumn("label", F.col("id")))
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    labels, total = _checkpoint_with_sum(ids.distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         neighbour_min = links.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_nbr"))
         stepped = labels.join(neighbour_min.withColumnRenamed("src", "id"), "id", "left").select(
@@ -48,8 +54,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         )
         for _ in range(jumps_per_round):
             stepped = _jump(stepped)
-        labels = cut_lineage(stepped)
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        labels, new_total = _checkpoint_with_sum(stepped)
         if new_total == total:
             break
         total = new_total
