@@ -167,3 +167,14 @@ def test_flatten_all_row_counts(spark, sf001, history):
     flat = issues.flatten_all(spark, sf001)
     assert flat.count() == expected
     assert all(not f.dataType.typeName() in ("array", "struct") for f in flat.schema.fields)
+
+
+def test_typed_upper_keys(spark):
+    df = spark.createDataFrame(
+        [([{"b": "c"}], {"k": 1, "K": 2}, ("x", "y"))],
+        "a array<struct<b: string>>, m map<string, int>, s struct<p: string, P: string>",
+    )
+    out = nested.upper_keys(df)
+    assert out.schema.simpleString() == "struct<A:array<struct<B:string>>,M:map<string,int>,S:struct<P:string>>"
+    row = out.first()
+    assert row.A[0].B == "c" and list(row.M) == ["K"] and row.S.P == "y"

@@ -82,3 +82,40 @@ def flatten_all(df: DataFrame, max_levels: int = 64) -> DataFrame:
         if any(isinstance(f.dataType, T.StructType) for f in out.schema.fields):
             out = _expand_structs_in_place(out)
     raise ValueError(f"records nest deeper than {max_levels} levels")
+
+
+def _upper_value(col: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StructType):
+        # Fields are addressed by position: names differing only in case
+        # are ambiguous to a case-insensitive analyzer.
+        positional = col.cast(T.StructType([T.StructField(f"_f{i}", f.dataType, True) for i, f in enumerate(dtype.fields)]))
+        kept: dict[str, tuple[int, T.DataType]] = {}
+        order: list[str] = []
+        for i, f in enumerate(dtype.fields):
+            upper = f.name.upper()
+            if upper not in kept:
+                order.append(upper)
+            kept[upper] = (i, f.dataType)
+        return F.struct(*[_upper_value(positional.getField(f"_f{kept[u][0]}"), kept[u][1]).alias(u) for u in order])
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(col, lambda e: _upper_value(e, dtype.elementType))
+    if isinstance(dtype, T.MapType):
+        entries = F.transform(F.map_entries(col), lambda e: F.struct(F.upper(e["key"]).alias("key"), _upper_value(e["value"], dtype.valueType).alias("value")))
+        later_wins = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda x: x["key"] == e["key"]))
+        return F.when(col.isNull(), F.lit(None)).otherwise(F.map_from_entries(later_wins))
+    return col
+
+
+def upper_keys(df: DataFrame) -> DataFrame:
+    """Upper-case every key at every depth of typed columns, values untouched.
+
+    Struct fields are renamed (of two fields that become equal, the later
+    wins), arrays are walked element by element and map keys are rewritten
+    keeping one of colliding entries (the later in the map's own order;
+    maps carry no order of their own). Pure column expressions; JSON
+    text without a schema goes through :func:`tidemark.operators.envelope.upper_keys`.
+    """
+    seen: dict[str, T.StructField] = {}
+    for f in df.schema.fields:
+        seen[f.name.upper()] = f
+    return df.select(*[_upper_value(F.col(f"`{f.name}`"), f.dataType).alias(name) for name, f in seen.items()])
