@@ -5,10 +5,10 @@ with ``max_by`` over a struct of the ordering columns, so Spark combines
 on the map side: a hot key is reduced within each task before the
 shuffle and never gathered whole into one task.
 
-``merge_latest`` is the upsert used for "current" tables: it unions the
-stored table with a batch and keeps the latest row per key. Because the
-choice depends only on the ordering, merging in any order or in batches
-gives the same table.
+``merge_latest`` is the upsert used for "current" tables: it combines the
+stored rows of the keys a batch touches with the batch and keeps the
+latest row per key. Because the choice depends only on the ordering,
+merging in any order or in batches gives the same table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sinks.tables import read_or_none, replace
+from tidemark.session import cut_lineage
+from tidemark.sinks.tables import read_or_none
+
+# Partition column of merged tables: a hash bucket of the merge keys.
+BUCKET = "_key_bucket"
 
 
 def order_key(*cols: Column | str) -> Column:
@@ -43,16 +47,28 @@ def merge_latest(
     path: str,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    buckets: int = 64,
 ) -> DataFrame:
     """Upsert ``batch`` into the table at ``path``; return the merged table.
 
-    The stored table and the batch are combined and reduced to the latest
-    row per key, then the table is replaced. Replacing goes through a
-    checkpoint, so the table is never half written.
+    The table is partitioned into ``buckets`` by a hash of the keys. A
+    merge reads only the buckets the batch touches (partition pruning),
+    reduces them with the batch to the latest row per key, and overwrites
+    just those buckets (dynamic partition overwrite), so a small batch does
+    not rewrite a large table. The result is checkpointed before the
+    overwrite, so a failure leaves the old buckets in place.
     """
     spark = batch.sparkSession
+    keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int"))
     current = read_or_none(spark, path)
-    combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(combined, keys, order)
-    replace(merged, path)
-    return spark.read.parquet(path)
+    if current is None:
+        merged = latest_per_key(keyed, keys, order)
+    else:
+        # One small integer per touched bucket reaches the driver, at most ``buckets``.
+        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return current.drop(BUCKET)
+        old = current.filter(F.col(BUCKET).isin(touched))
+        merged = cut_lineage(latest_per_key(old.unionByName(keyed.select(*old.columns)), keys, order))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return spark.read.parquet(path).drop(BUCKET)
