@@ -115,3 +115,16 @@ def test_schema_borrowed_from_target(spark, tmp_folder):
     df = files.scan_like_target(spark, f"{tmp_folder}/raw.csv", target, ["extract_date", "unknown"])
     assert df.schema.simpleString() == "struct<id:bigint,amount:double>"
     assert sorted(map(tuple, df.collect())) == [(1, 2.5), (2, None)]
+
+
+def test_jdbc_append_and_replace(spark, sf001):
+    from tidemark.sources.files import scan_query
+
+    url = f"jdbc:derby:memory:w{uuid.uuid4().hex[:8]};create=true"
+    nation = spark.read.parquet(f"{sf001}/nation.parquet").select("n_nationkey", "n_name")
+    upper = nation.toDF("N_NATIONKEY", "N_NAME")
+    sinks.write_jdbc(upper, url, "nations", column_types="N_NAME VARCHAR(64)")
+    sinks.write_jdbc(upper, url, "nations")
+    assert scan_query(spark, url, "SELECT COUNT(*) AS n FROM nations").first()[0] == 50
+    sinks.write_jdbc(upper.limit(3), url, "nations", mode="overwrite")
+    assert scan_query(spark, url, "SELECT COUNT(*) AS n FROM nations").first()[0] == 3

@@ -147,3 +147,19 @@ def write_json_copy(df: DataFrame, path: str | None, mode: str = "append") -> bo
         return False
     df.write.mode(mode).json(path)
     return True
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict[str, str] | None = None, column_types: str | None = None) -> None:
+    """Write to a database table over JDBC, one connection per task.
+
+    ``mode="overwrite"`` replaces the rows with ``truncate`` (the table and
+    its grants stay); the result is checkpointed first, so the database is
+    only touched once the whole batch is computed.
+    """
+    out = cut_lineage(df) if mode == "overwrite" else df
+    writer = out.write.format("jdbc").option("url", url).option("dbtable", table).mode(mode).options(**(properties or {}))
+    if mode == "overwrite":
+        writer = writer.option("truncate", "true")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.save()
