@@ -40,13 +40,16 @@ def recent_intent(leads: DataFrame, intent: DataFrame, days: int = INTENT_LOOKBA
         .groupBy("_dom", "_day")
         .agg(F.sum("_t").alias("_t"))
     )
-    keyed = leads.withColumns({"_dom": _domain(F.col("crm_account_domain")), "_date": parse_date(F.col("date")), "_row": F.monotonically_increasing_id()})
-    asks = keyed.select("_row", "_dom", F.explode(F.sequence(F.date_sub("_date", days), F.date_sub("_date", 1))).alias("_day")).filter(F.col("_dom").isNotNull())
-    sums = asks.join(daily, ["_dom", "_day"]).groupBy("_row").agg(F.sum("_t").alias("recent_intent"))
-    return keyed.join(sums, "_row", "left").withColumn("recent_intent", F.coalesce("recent_intent", F.lit(0)).cast("double")).drop("_row", "_dom", "_date")
+    # A lead row is identified by its lead, file and line: stable across recomputation.
+    row_key = ["crm_lead_id", "file_name", "line_no"]
+    keyed = leads.withColumns({"_dom": _domain(F.col("crm_account_domain")), "_date": parse_date(F.col("date"))})
+    asks = keyed.select(*row_key, "_dom", F.explode(F.sequence(F.date_sub("_date", days), F.date_sub("_date", 1))).alias("_day")).filter(F.col("_dom").isNotNull())
+    sums = asks.join(daily, ["_dom", "_day"]).groupBy(*row_key).agg(F.sum("_t").alias("recent_intent"))
+    joined = keyed.join(sums, row_key, "left")
+    return joined.withColumn("recent_intent", F.coalesce("recent_intent", F.lit(0)).cast("double")).drop("_dom", "_date")
 
 
-def lead_stage_model(spark: SparkSession, tables_dir: str, test_share: float = 0.2, seed: int = 17) -> DataFrame:
+def lead_stage_model(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
     """Predict each lead delivery's next buying stage; report held-out accuracy.
 
     Label: the buying stage of the same lead's next delivered row (file
