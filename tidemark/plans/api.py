@@ -245,18 +245,30 @@ def account_records(pages: DataFrame) -> DataFrame:
     return pg.page_records(counted, keep=("page_id", "run_id", "subscription", "fetched_at"))
 
 
+# The visitor record fields the jobs read; other fields stay in the JSON text.
+VISITOR_FIELDS = (
+    "visitorId STRING, accountId STRING, "
+    "metadata STRUCT<agent: STRUCT<language: STRING>, auto: STRUCT<firstvisit: BIGINT, lastvisit: BIGINT>>"
+)
+
+
 def visitor_records(pages: DataFrame) -> DataFrame:
-    """Visitor records of counted visitor pages, with ids and visit times parsed."""
+    """Visitor records of counted visitor pages, with ids and visit times parsed.
+
+    Each record's text is parsed once, for all the fields the jobs read.
+    """
     counted = pg.counted_pages(pages.filter(F.col("endpoint") == "visitor"))
     records = pg.page_records(counted, keep=("page_id", "run_id", "subscription", "fetched_at"))
-    return records.withColumns(
+    parsed = records.withColumn("_r", F.from_json(F.col("value"), VISITOR_FIELDS))
+    return parsed.withColumns(
         {
-            "visitor_id": json_field(F.col("value"), "$.visitorId"),
-            "account_id": json_field(F.col("value"), "$.accountId"),
-            "last_visit": epoch_millis_to_timestamp(json_field(F.col("value"), "$.metadata.auto.lastvisit")),
-            "first_visit": epoch_millis_to_timestamp(json_field(F.col("value"), "$.metadata.auto.firstvisit")),
+            "visitor_id": F.col("_r.visitorId"),
+            "account_id": F.col("_r.accountId"),
+            "last_visit": epoch_millis_to_timestamp(F.col("_r.metadata.auto.lastvisit")),
+            "first_visit": epoch_millis_to_timestamp(F.col("_r.metadata.auto.firstvisit")),
+            "language": F.col("_r.metadata.agent.language"),
         }
-    )
+    ).drop("_r")
 
 
 def accounts_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
@@ -324,7 +336,7 @@ def visitors_current(spark: SparkSession, tables_dir: str, warehouse: str | None
         "account_id",
         "last_visit",
         "first_visit",
-        json_field(F.col("value"), "$.metadata.agent.language").alias("language"),
+        "language",
         "value",
         "fetched_at",
         (-F.col("page_id")).alias("_neg_page"),
