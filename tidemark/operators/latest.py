@@ -70,5 +70,8 @@ def merge_latest(
             return current.drop(BUCKET)
         old = current.filter(F.col(BUCKET).isin(touched))
         merged = cut_lineage(latest_per_key(old.unionByName(keyed.select(*old.columns)), keys, order))
+    # Rebalance on the bucket: about one file per bucket, while adaptive
+    # execution still splits a bucket that grew too large for one task.
+    merged = merged.hint("rebalance", BUCKET)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return spark.read.parquet(path).drop(BUCKET)
