@@ -89,3 +89,15 @@ def test_replace_snapshot_rejects_short_run_and_keeps_old(spark, tmp_folder):
         api.replace_snapshot(spark.createDataFrame([(2, "A-2")], "id long, key string"), "SHORT", when, target)
     assert not api.replace_snapshot(spark.createDataFrame([], "id long, key string"), "EMPTY", when, target)
     assert [r.key for r in spark.read.parquet(target).collect()] == ["A-1"]
+
+
+def test_loads_without_complete_runs_land_nothing(spark, tmp_folder, sf001):
+    pages = spark.read.parquet(f"{sf001}/api_pages.parquet")
+    # Made-up landing: only error responses, so no run is complete.
+    errors = pages.withColumn("http_status", pages.http_status * 0 + 502)
+    errors.write.parquet(f"{tmp_folder}/tables/api_pages.parquet")
+    spark.read.parquet(f"{sf001}/raw_issues.parquet").write.parquet(f"{tmp_folder}/tables/raw_issues.parquet")
+    tables = f"{tmp_folder}/tables"
+    for load in (api.boards_load, api.sla_records_load, api.projects_load, api.accounts_load, api.visitors_load, api.active_issue_keys, api.deleted_issues):
+        assert load(spark, tables).count() == 0
+    assert api.boards_high_water_mark(spark, tables).first().high_water_mark == "2014-01-01"

@@ -195,3 +195,9 @@ def test_parent_rollup_matches_python(spark, data_root, tables):
     expected = _python_rollup({k: v[1] for k, v in latest.items()})
     got = {r.account_id: (r.ultimate_parent_id, r.depth, r.outcome) for r in layers.account_parent_rollup(spark, path).collect()}
     assert got == expected
+
+
+def test_layer_without_tables_makes_every_object_missing(spark, tmp_folder):
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(f"{tmp_folder}/bronze_only.parquet")
+    rows = layers.reconcile_layers(spark, tmp_folder, warehouse=f"{tmp_folder}/wh").collect()
+    assert [(r.object_name, r.bronze_row_count, r.silver_row_count, r.status) for r in rows] == [("only", 1, None, "MISSING")]

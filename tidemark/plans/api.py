@@ -23,7 +23,7 @@ from tidemark.functions.values import epoch_millis_to_timestamp
 from tidemark.operators import envelope, pages as pg, shaping
 from tidemark.operators.latest import latest_per_key, merge_latest
 from tidemark.session import apply_defaults, new_run_folder
-from tidemark.sinks.tables import append, is_empty, read_or_none, replace, write_routed
+from tidemark.sinks.tables import append, is_empty, read_or_none, replace
 from tidemark.sources.tables import read_table
 
 DEFAULT_EXTRACT_DATE = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
@@ -53,10 +53,15 @@ def route(subscription: Column) -> Column:
 # --- paged loads -----------------------------------------------------------
 
 
-def _read_runs(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a raw table partitioned by run, with ``run_id`` as BIGINT."""
-    table = spark.read.parquet(path)
-    return table.withColumn("run_id", F.col("run_id").cast("bigint")).select(*columns)
+def _land(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Append rows to a raw table partitioned by one column and read it back.
+
+    Reading with the rows' own schema keeps the partition column's type and
+    gives an empty table when nothing has been landed yet.
+    """
+    spark = rows.sparkSession
+    append(rows, path, partition_by=[partition_by])
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def complete_run_records(counted: DataFrame, expected: str = "first_total") -> DataFrame:
@@ -85,8 +90,7 @@ def boards_load(spark: SparkSession, tables_dir: str, warehouse: str | None = No
         "extract_date",
         F.lit(load_time or _now()).cast("timestamp").alias("load_date"),
     )
-    append(rows, f"{root}/raw_board", partition_by=["run_id"])
-    return _read_runs(spark, f"{root}/raw_board", ["run_id", "board_id", "value", "extract_date", "load_date"])
+    return _land(rows, f"{root}/raw_board", "run_id")
 
 
 def sla_records_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -95,8 +99,7 @@ def sla_records_load(spark: SparkSession, tables_dir: str, warehouse: str | None
     root = warehouse or new_run_folder(spark, "sla_records_load")
     records = complete_run_records(pg.counted_pages(_pages(spark, tables_dir, "sla")), expected="first_size")
     rows = records.select("run_id", json_field(F.col("value"), "$.id").cast("bigint").alias("issue_id"), "value", "extract_date")
-    append(rows, f"{root}/raw_sla", partition_by=["run_id"])
-    return _read_runs(spark, f"{root}/raw_sla", ["run_id", "issue_id", "value", "extract_date"])
+    return _land(rows, f"{root}/raw_sla", "run_id")
 
 
 def projects_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -117,8 +120,7 @@ def projects_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
     rows = taken.select("run_id", "extract_date", F.explode("records").alias("value")).select(
         "run_id", json_field(F.col("value"), "$.key").alias("project_key"), "value", "extract_date"
     )
-    append(rows, f"{root}/raw_project", partition_by=["run_id"])
-    return _read_runs(spark, f"{root}/raw_project", ["run_id", "project_key", "value", "extract_date"])
+    return _land(rows, f"{root}/raw_project", "run_id")
 
 
 def _search_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -196,9 +198,10 @@ def deleted_issues(spark: SparkSession, tables_dir: str, warehouse: str | None =
     apply_defaults(spark)
     snapshot = active_issue_keys(spark, tables_dir, warehouse)
     taken_at = snapshot.agg(F.max("extract_date")).first()[0]
-    history = issue_history(spark, tables_dir)
-    if taken_at is not None:
-        history = history.filter(F.col("extract_date") < F.lit(taken_at))
+    if taken_at is None:
+        # Without a live snapshot no issue can be told deleted.
+        return spark.createDataFrame([], "id bigint, key string, last_extract_date timestamp")
+    history = issue_history(spark, tables_dir).filter(F.col("extract_date") < F.lit(taken_at))
     gone = history.join(snapshot.select("id"), "id", "left_anti")
     latest = latest_per_key(gone.select("id", "extract_date", "load_date", "value"), ["id"], ["extract_date", "load_date", "value"])
     return latest.select("id", json_field(F.col("value"), "$.key").alias("key"), F.col("extract_date").alias("last_extract_date"))
@@ -284,8 +287,7 @@ def accounts_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
         F.col("fetched_at").alias("extract_date"),
         F.lit(load_time or _now()).cast("timestamp").alias("load_date"),
     )
-    write_routed(rows, f"{root}/raw_account")
-    return spark.read.parquet(f"{root}/raw_account").select("route", "run_id", "account_id", "value", "extract_date", "load_date")
+    return _land(rows, f"{root}/raw_account", "route")
 
 
 def recent_visitors(pages: DataFrame, reach_days: int = 2) -> DataFrame:
@@ -312,11 +314,9 @@ def visitors_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
         F.col("fetched_at").alias("extract_date"),
         F.lit(load_time or _now()).cast("timestamp").alias("load_date"),
     )
-    columns = ["route", "run_id", "visitor_id", "value", "extract_date", "load_date"]
     if is_empty(rows):
-        return spark.createDataFrame([], "route string, run_id bigint, visitor_id string, value string, extract_date timestamp, load_date timestamp")
-    write_routed(rows, f"{root}/raw_visitor")
-    return spark.read.parquet(f"{root}/raw_visitor").select(*columns)
+        return spark.createDataFrame([], rows.schema)
+    return _land(rows, f"{root}/raw_visitor", "route")
 
 
 VISITOR_ORDER = ["last_visit", "fetched_at", "_neg_page"]

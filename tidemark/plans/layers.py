@@ -56,10 +56,16 @@ def write_layer_checksums(objects: dict[str, DataFrame], target: str, mode: str
     return spark.read.parquet(target)
 
 
+MANIFEST_SCHEMA = "object_name string, digest string, row_count bigint"
+
+
 def _manifests(spark: SparkSession, tables_dir: str, run: str) -> dict[str, DataFrame]:
     manifests = {}
     for layer in (BRONZE, SILVER):
         objects = layer_objects(spark, tables_dir, layer)
+        if not objects:
+            manifests[layer] = spark.createDataFrame([], MANIFEST_SCHEMA)
+            continue
         sums = write_layer_checksums(objects, f"{run}/checksums_{layer}")
         manifest = integrity.layer_manifest(sums, sorted(objects))
         replace(manifest, f"{run}/manifest_{layer}")
