@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.checksums import checksum, checksum_slices
+from tidemark.functions.checksums import DIGEST_SLICES, checksum, checksum_slices
 
 STATUS_CHECKSUM_MISMATCH = "CHECKSUM_MISMATCH"
 STATUS_ROW_COUNT_MISMATCH = "ROW_COUNT_MISMATCH"
@@ -90,7 +90,7 @@ def layer_manifest(checksums: DataFrame, object_names: Sequence[str]) -> DataFra
     filled = names.join(grouped, "object_name", "left").select(
         "object_name",
         F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
-        *[F.coalesce(F.col(f"_s{i}"), zero).alias(f"_s{i}") for i in range(len(checksum_slices(F.lit(""))))],
+        *[F.coalesce(F.col(f"_s{i}"), zero).alias(f"_s{i}") for i in range(DIGEST_SLICES)],
     )
     n = len(filled.columns) - 2
     return filled.select(

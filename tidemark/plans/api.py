@@ -136,7 +136,7 @@ def _search_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return checked, records
 
 
-def snapshot_status(summary: Column | None = None) -> Column:
+def snapshot_status() -> Column:
     """Why a search run may or may not replace the key snapshot."""
     return (
         F.when(F.col("missing_list_pages") > 0, "MALFORMED")
