@@ -115,15 +115,15 @@ def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
         return spark.createDataFrame([], "path string")
     names = [h if h else f"_c{i}" for i, h in enumerate(header["cells"])]
     body = cells.filter(F.col("row_number") > 0).select(*[F.get("cells", i).alias(n) for i, n in enumerate(names)])
-    verdict = body.agg(*[a for n in names for a in _choose_type(n)]).first()
+    fits = body.agg(*[a for n in names for a in _choose_type(n)]).first()
     typed = []
     for n in names:
         value = F.when(F.col(n) != "", F.col(n))
-        if verdict[f"{n}__int"]:
+        if fits[f"{n}__int"]:
             typed.append(value.try_cast("bigint").alias(n))
-        elif verdict[f"{n}__num"]:
+        elif fits[f"{n}__num"]:
             typed.append(value.try_cast("double").alias(n))
-        elif verdict[f"{n}__bool"]:
+        elif fits[f"{n}__bool"]:
             typed.append((F.upper(value) == "TRUE").alias(n))
         else:
             typed.append(F.col(n).alias(n))
