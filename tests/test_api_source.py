@@ -82,3 +82,21 @@ def test_oversized_pages_do_not_overlap_ranges(spark, tmp_folder):
             json.dump({"total": 100, "values": records[start : start + 80]}, out)
     pages = read_pages(spark, f"file:{tmp_folder}", "wide", page_size=25, max_partitions=4)
     assert sorted(r.id for r in _records(pages).collect()) == list(range(100))
+
+
+def test_landed_endpoint_feeds_the_page_jobs(spark, tmp_folder):
+    import datetime as dt
+
+    from tidemark.operators import pages as pg
+    from tidemark.plans import api
+
+    records = [{"id": i, "name": f"board {i}"} for i in range(70)]
+    _record(tmp_folder, "board", records, 25)
+    target = f"{tmp_folder}/landed"
+    when = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    landed = api.land_endpoint(spark, f"file:{tmp_folder}", "board", target, run_id=7, page_size=25, fetched_at=when, max_partitions=3)
+    assert landed.count() == 3
+    check = pg.run_check(spark.read.parquet(target)).first()
+    assert (check.run_id, check.expected, check.received, check.status) == (7, 70, 70, "COMPLETE")
+    boards = api.complete_run_records(pg.counted_pages(spark.read.parquet(target)))
+    assert boards.count() == 70

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.values import epoch_millis_to_timestamp
 from tidemark.operators import envelope, pages as pg, shaping
 from tidemark.operators.latest import latest_per_key, merge_latest
-from tidemark.session import apply_defaults, new_run_folder
+from tidemark.session import apply_defaults, cut_lineage, new_run_folder
 from tidemark.sinks.tables import append, is_empty, read_or_none, replace
 from tidemark.sources.tables import read_table
 
@@ -622,3 +622,48 @@ WHERE fetched_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND last_visit >= CAST(
 """
 
 DOCUMENT_ROWS_SQL = "SELECT page_id, body AS value FROM api_pages WHERE http_status = 200 AND body IS NOT NULL"
+
+
+# --- landing from a live API ------------------------------------------------
+
+LANDED_PAGE_COLUMNS = ("page_id", "run_id", "endpoint", "subscription", "request_offset", "page_size", "fetched_at", "http_status", "body")
+
+
+def land_endpoint(
+    spark: SparkSession,
+    base_url: str,
+    endpoint: str,
+    target: str,
+    run_id: int,
+    subscription: str | None = None,
+    page_size: int = 50,
+    fetched_at: dt.datetime | None = None,
+    **reader_options: str,
+) -> DataFrame:
+    """Fetch one paging pass of an endpoint in parallel and append it as landed pages.
+
+    Pages are read by the ``tidemark_paged_api`` source (offset ranges
+    spread over tasks) and appended, in one write, to the landed-pages
+    table that the jobs above read. A pass that fails part-way raises
+    before anything is written. Returns the landed pages of this pass.
+    """
+    from tidemark.sources.api import read_pages
+
+    record_key = reader_options.pop("record_key", pg.RECORD_KEYS.get(endpoint, pg.DEFAULT_RECORD_KEY))
+    pages = read_pages(spark, base_url, endpoint, page_size=page_size, record_key=record_key, **reader_options)
+    landed = pages.select(
+        (F.lit(run_id).cast("bigint") * F.lit(1_000_000) + F.col("page_offset")).alias("page_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(endpoint).alias("endpoint"),
+        F.lit(subscription).cast("string").alias("subscription"),
+        F.col("page_offset").alias("request_offset"),
+        F.lit(page_size).cast("int").alias("page_size"),
+        F.lit(fetched_at or _now()).cast("timestamp").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        "body",
+    )
+    # Fetch everything first: a short or malformed pass raises here and
+    # leaves the landed table untouched.
+    staged = cut_lineage(landed)
+    append(staged, target)
+    return staged
