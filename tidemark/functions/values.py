@@ -30,4 +30,4 @@ def week_start(date: Column) -> Column:
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP."""
-    return F.timestamp_millis(millis.cast("bigint"))
+    return F.timestamp_millis(millis.try_cast("bigint"))

@@ -85,7 +85,7 @@ def boards_load(spark: SparkSession, tables_dir: str, warehouse: str | None = No
     records = complete_run_records(pg.counted_pages(_pages(spark, tables_dir, "board")))
     rows = records.select(
         "run_id",
-        json_field(F.col("value"), "$.id").cast("bigint").alias("board_id"),
+        json_field(F.col("value"), "$.id").try_cast("bigint").alias("board_id"),
         "value",
         "extract_date",
         F.lit(load_time or _now()).cast("timestamp").alias("load_date"),
@@ -98,7 +98,7 @@ def sla_records_load(spark: SparkSession, tables_dir: str, warehouse: str | None
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "sla_records_load")
     records = complete_run_records(pg.counted_pages(_pages(spark, tables_dir, "sla")), expected="first_size")
-    rows = records.select("run_id", json_field(F.col("value"), "$.id").cast("bigint").alias("issue_id"), "value", "extract_date")
+    rows = records.select("run_id", json_field(F.col("value"), "$.id").try_cast("bigint").alias("issue_id"), "value", "extract_date")
     return _land(rows, f"{root}/raw_sla", "run_id")
 
 
@@ -128,7 +128,7 @@ def _search_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     summary = pg.run_summary(counted)
     records = pg.page_records(counted, keep=("run_id",)).select(
         "run_id",
-        json_field(F.col("value"), "$.id").cast("bigint").alias("id"),
+        json_field(F.col("value"), "$.id").try_cast("bigint").alias("id"),
         json_field(F.col("value"), "$.key").alias("key"),
     )
     bad = records.groupBy("run_id").agg(F.count_if(F.col("id").isNull() | F.col("key").isNull()).alias("bad_records"))
@@ -186,7 +186,7 @@ def active_issue_keys(spark: SparkSession, tables_dir: str, warehouse: str | Non
 def issue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_issues with the issue id read as a number."""
     raw = read_table(spark, tables_dir, "raw_issues")
-    return raw.withColumn("id", json_field(F.col("value"), "$.id").cast("bigint"))
+    return raw.withColumn("id", json_field(F.col("value"), "$.id").try_cast("bigint"))
 
 
 def deleted_issues(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def tracker_time(text):
 def parse_issues(raw: DataFrame) -> DataFrame:
     """Add ``issue`` (the parsed record) and ``id`` (as a number)."""
     parsed = raw.withColumn("issue", F.from_json(F.col("value"), ISSUE_SCHEMA))
-    return parsed.withColumn("id", F.col("issue.id").cast("bigint"))
+    return parsed.withColumn("id", F.col("issue.id").try_cast("bigint"))
 
 
 def current_issue_rows(history: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def issue_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_defaults(spark)
     records = _current_records(spark, tables_dir)
     links = records.select(F.col("id").alias("src"), F.explode("issue.fields.issuelinks").alias("l")).select(
-        "src", F.col("l.outwardIssue.id").cast("bigint").alias("dst")
+        "src", F.col("l.outwardIssue.id").try_cast("bigint").alias("dst")
     ).filter(F.col("dst").isNotNull())
     return graph.connected_components(links, records.select("id"))
 
