@@ -82,3 +82,29 @@ def test_visitor_stream_keeps_first_fetch_per_visit(spark, sf001, tmp_folder):
         "QUALIFY row_number() OVER (PARTITION BY visitor_id, last_visit ORDER BY fetched_at, page_id, position) = 1",
     )
     assert rows_of(got) == rows_of(expected)
+
+
+def test_page_streams_across_restarts(spark, sf001, tmp_folder):
+    from pyspark.sql import functions as F
+
+    source = f"{tmp_folder}/landing"
+    pages = spark.read.parquet(f"{sf001}/api_pages.parquet")
+    cuts = ["2024-02-01", "2024-03-15"]
+    parts = [
+        pages.filter(F.col("fetched_at") < F.lit(cuts[0])),
+        pages.filter((F.col("fetched_at") >= F.lit(cuts[0])) & (F.col("fetched_at") < F.lit(cuts[1]))),
+        pages.filter(F.col("fetched_at") >= F.lit(cuts[1])),
+    ]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{source}/api_pages.parquet")
+        visitors = jobs.visitor_stream_dedup(spark, source, warehouse=f"{tmp_folder}/v", max_files_per_trigger=1)
+        records = jobs.api_pages_stream(spark, source, warehouse=f"{tmp_folder}/p", max_files_per_trigger=1)
+    _, expected_visitors = duck(
+        sf001,
+        f"SELECT visitor_id, last_visit, account_id, fetched_at FROM ({api.VISITOR_RECORDS_SQL}) WHERE visitor_id IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY visitor_id, last_visit ORDER BY fetched_at, page_id, position) = 1",
+    )
+    assert rows_of(visitors.collect()) == rows_of(expected_visitors)
+    cols, expected_records = duck(sf001, api.EXTRACT_PAGE_RECORDS_SQL)
+    positions = [cols.index("value")]
+    assert rows_of(records.select(*cols).collect(), positions) == rows_of(expected_records, positions)
