@@ -30,4 +30,5 @@ def running_sum(df: DataFrame, group: str, order: Sequence[str], value: str, out
     carry_w = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.withColumn("_carry", F.coalesce(F.sum("_slice_total").over(carry_w), F.lit(0))).select(group, "_slice", "_carry")
     joined = local.join(carries, [group, "_slice"], "left")
-    return joined.withColumn(out, (F.col("_local") + F.col("_carry")).cast("bigint")).drop("_slice", "_local", "_carry")
+    total = (F.col("_local") + F.col("_carry")).cast("bigint").alias(out)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], total)
