@@ -29,17 +29,20 @@ def _checkpoint_with_sum(labels: DataFrame) -> tuple[DataFrame, object]:
     return kept, seen.get["total"]
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100, jumps_per_round: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` has columns ``src, dst`` (undirected; self-loops and repeats
-    are ignored); ``nodes`` (column ``id``) adds isolated nodes. Each
-    round takes the smallest label among a node and its neighbours, then
-    jumps each label to its label's label, so long chains
-    collapse in few rounds. Labels only ever decrease, so an unchanged sum
-    of labels proves that nothing changed; that one number is all that
-    reaches the driver per round. Returns ``id, component_id,
-    component_size``.
+    are ignored); ``nodes`` (column ``id``) adds isolated nodes.
+
+    Nodes sharing a label form a group. Each round every group adopts the
+    smallest label seen on any edge leaving any of its members (so whole
+    groups merge, as in Boruvka's algorithm), then labels jump once to
+    their label's label. The number of groups in a component at least
+    halves per round, so rounds grow with the logarithm of component size,
+    not with chain length. Labels only decrease, so an unchanged sum of
+    labels (observed while checkpointing) proves convergence. Returns
+    ``id, component_id, component_size``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
@@ -49,12 +52,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     labels, total = _checkpoint_with_sum(ids.distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         neighbour_min = links.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_nbr"))
-        stepped = labels.join(neighbour_min.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("_nbr", "label")).alias("label")
+        seen = labels.join(neighbour_min.withColumnRenamed("src", "id"), "id", "left").select(
+            "id", "label", F.least("label", F.coalesce("_nbr", "label")).alias("_seen")
         )
-        for _ in range(jumps_per_round):
-            stepped = _jump(stepped)
-        labels, new_total = _checkpoint_with_sum(stepped)
+        group_min = seen.groupBy("label").agg(F.min("_seen").alias("_group"))
+        merged = seen.join(group_min, "label").select("id", F.least("_seen", "_group").alias("label"))
+        labels, new_total = _checkpoint_with_sum(_jump(merged))
         if new_total == total:
             break
         total = new_total
