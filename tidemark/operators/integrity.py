@@ -100,6 +100,26 @@ def layer_manifest(checksums: DataFrame, object_names: Sequence[str]) -> DataFra
     )
 
 
+def manifests(checksums: DataFrame, objects: Sequence[tuple[str, str]]) -> DataFrame:
+    """Manifests of several layers from one checksum table, in one aggregate.
+
+    ``checksums`` has ``layer, object_name, checksum``; ``objects`` lists
+    every ``(layer, object_name)`` so that empty objects get a row too.
+    Returns ``layer, object_name, digest, row_count``.
+    """
+    spark = checksums.sparkSession
+    grouped = checksums.groupBy("layer", "object_name").agg(*_digest_aggregates())
+    listed = spark.createDataFrame(list(objects), "layer string, object_name string")
+    zero = F.lit(0).cast(T.DecimalType(38, 0))
+    filled = listed.join(grouped, ["layer", "object_name"], "left").select(
+        "layer",
+        "object_name",
+        F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
+        *[F.coalesce(F.col(f"_s{i}"), zero).alias(f"_s{i}") for i in range(DIGEST_SLICES)],
+    )
+    return filled.select("layer", "object_name", _digest_column(DIGEST_SLICES).alias("digest"), F.col("row_count").cast("bigint").alias("row_count"))
+
+
 def join_layers(left: DataFrame, right: DataFrame, left_name: str = "bronze", right_name: str = "silver") -> DataFrame:
     """Full outer join of two manifests on ``object_name``, columns prefixed by layer."""
     lhs = left.select(

@@ -60,17 +60,26 @@ MANIFEST_SCHEMA = "object_name string, digest string, row_count bigint"
 
 
 def _manifests(spark: SparkSession, tables_dir: str, run: str) -> dict[str, DataFrame]:
-    manifests = {}
+    """Checksum both layers into one table and reduce it to both manifests.
+
+    The checksum table and the manifest table are each written once,
+    partitioned by layer, so each layer's checksums and manifest are their
+    own partition.
+    """
+    parts, listed = [], []
     for layer in (BRONZE, SILVER):
         objects = layer_objects(spark, tables_dir, layer)
-        if not objects:
-            manifests[layer] = spark.createDataFrame([], MANIFEST_SCHEMA)
-            continue
-        sums = write_layer_checksums(objects, f"{run}/checksums_{layer}")
-        manifest = integrity.layer_manifest(sums, sorted(objects))
-        replace(manifest, f"{run}/manifest_{layer}")
-        manifests[layer] = spark.read.parquet(f"{run}/manifest_{layer}")
-    return manifests
+        listed += [(layer, name) for name in sorted(objects)]
+        if objects:
+            parts.append(integrity.layer_checksums(objects).withColumn("layer", F.lit(layer)))
+    if parts:
+        replace(reduce(DataFrame.unionByName, parts), f"{run}/checksums", partition_by=["layer"])
+        sums = spark.read.schema("object_name string, checksum string, layer string").parquet(f"{run}/checksums")
+        replace(integrity.manifests(sums, listed), f"{run}/manifest", partition_by=["layer"])
+        written = spark.read.schema("object_name string, digest string, row_count bigint, layer string").parquet(f"{run}/manifest")
+    else:
+        written = spark.createDataFrame([], MANIFEST_SCHEMA + ", layer string")
+    return {layer: written.filter(F.col("layer") == layer).select("object_name", "digest", "row_count") for layer in (BRONZE, SILVER)}
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str, warehouse: str | None = None, count_first: bool = False) -> DataFrame:
