@@ -131,10 +131,13 @@ def test_writeback_counts_and_requests(spark, sf001, tmp_folder, history):
     got = issues.issue_account_count_writeback(spark, sf001, warehouse=tmp_folder).collect()
     assert {r.issue_id: r["count"] for r in got} == expected
     assert all(json.loads(r.payload) == {"fields": {"customfield_10060": r["count"]}} for r in got)
+    sent = spark.read.json(f"{tmp_folder}/sent_requests").collect()
+    assert sorted(s.endpoint for s in sent) == sorted(r.endpoint for r in got)
+    issues.issue_account_count_writeback(spark, sf001, warehouse=f"{tmp_folder}/w2", base_url=f"file://{tmp_folder}/api")
     import glob
 
-    sent = [json.loads(line) for path in glob.glob(f"{tmp_folder}/sent_requests/*.jsonl") for line in open(path)]
-    assert sorted(s["endpoint"] for s in sent) == sorted(r.endpoint for r in got)
+    posted = [json.loads(line) for path in glob.glob(f"{tmp_folder}/api/*.jsonl") for line in open(path)]
+    assert sorted(p["endpoint"] for p in posted) == sorted(r.endpoint for r in got)
 
 
 def test_flatten_structs_order_and_collision(spark):

@@ -197,10 +197,10 @@ def issue_account_count_writeback(spark: SparkSession, tables_dir: str, warehous
     One update per issue whose account list is present: endpoint
     ``issue/<key>``, payload ``{"fields": {"customfield_10060": n}}``.
     Requests go through the ``tidemark_api_update`` data source, one batch
-    per partition; without ``base_url`` they are recorded as files in the
-    run folder instead of being sent.
+    per partition; without ``base_url`` they are recorded as JSON lines in
+    the run folder instead of being sent.
     """
-    from tidemark.sinks.api import send_updates
+    from tidemark.sinks.api import record_updates, send_updates
 
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "issue_account_count_writeback")
@@ -218,5 +218,8 @@ def issue_account_count_writeback(spark: SparkSession, tables_dir: str, warehous
     )
     replace(updates, f"{root}/issue_account_counts")
     landed = spark.read.parquet(f"{root}/issue_account_counts")
-    send_updates(landed, base_url or f"file:{root}/sent_requests")
+    if base_url:
+        send_updates(landed, base_url)
+    else:
+        record_updates(landed, f"{root}/sent_requests")
     return landed

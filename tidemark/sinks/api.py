@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
@@ -40,7 +41,7 @@ class ApiUpdateWriter(DataSourceWriter):
         self.timeout = float(options.get("timeout", "30"))
 
     def _record(self, rows, partition: int, attempt: int) -> int:
-        folder = self.base_url[len("file:") :]
+        folder = urllib.parse.urlparse(self.base_url).path
         os.makedirs(folder, exist_ok=True)
         sent = 0
         with open(os.path.join(folder, f"part-{partition:05d}-attempt-{attempt}.jsonl"), "w", encoding="utf-8") as out:
@@ -89,6 +90,16 @@ class ApiUpdateDataSource(DataSource):
         return ApiUpdateWriter(self.options)
 
 
+def record_updates(updates: DataFrame, path: str, method: str = "PUT") -> None:
+    """Write the requests that would be sent as JSON lines, without sending them.
+
+    A dry run for any file system the session can write to.
+    """
+    from pyspark.sql import functions as F
+
+    updates.select(F.lit(method).alias("method"), "endpoint", "payload").write.mode("append").json(path)
+
+
 def send_updates(updates: DataFrame, base_url: str, method: str = "PUT", authorization: str | None = None) -> None:
     """Send one request per ``(endpoint, payload)`` row, from the executors."""
     spark = updates.sparkSession

@@ -61,7 +61,7 @@ class PageFetcher:
 
     def get(self, offset: int, size: int) -> tuple[str, dict]:
         if self.base_url.startswith("file:"):
-            path = f"{self.base_url[len('file:'):]}/{self.endpoint}/{offset}.json"
+            path = f"{urllib.parse.urlparse(self.base_url).path}/{self.endpoint}/{offset}.json"
             with open(path, encoding="utf-8") as f:
                 text = f.read()
             return text, json.loads(text)
