@@ -22,10 +22,17 @@ os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYT
 def spark():
     from tidemark.session import build_session
 
+    scratch = tempfile.mkdtemp(prefix="tidemark-test-session-")
     session = build_session(
         "local[4]",
         app_name="tidemark-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.sql.adaptive.enabled": "true"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
