@@ -101,3 +101,18 @@ def test_loads_without_complete_runs_land_nothing(spark, tmp_folder, sf001):
     for load in (api.boards_load, api.sla_records_load, api.projects_load, api.accounts_load, api.visitors_load, api.active_issue_keys, api.deleted_issues):
         assert load(spark, tables).count() == 0
     assert api.boards_high_water_mark(spark, tables).first().high_water_mark == "2014-01-01"
+
+
+def test_weekly_rollup_from_daily_sketches(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/api_pages.parquet")
+    weekly = api.rollup_active(api.visitor_daily_sketches(pages), "week").collect()
+    _, exact = duck(
+        sf001,
+        f"SELECT CAST(date_trunc('week', last_visit) AS DATE), account_id, count(*), count(DISTINCT visitor_id) FROM ({api.VISITOR_RECORDS_SQL}) GROUP BY 1, 2",
+    )
+    truth = {(str(p), a): (n, v) for p, a, n, v in exact}
+    assert len(weekly) == len(truth)
+    for r in weekly:
+        records, visitors = truth[(str(r.period), r.account_id)]
+        assert r.records == records
+        assert abs(r.visitors_approx - visitors) <= max(3, 0.05 * visitors)

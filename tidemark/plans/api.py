@@ -345,19 +345,40 @@ def visitors_current(spark: SparkSession, tables_dir: str, warehouse: str | None
     return current.select("visitor_id", "account_id", "last_visit", "first_visit", "language", "value")
 
 
+def visitor_daily_sketches(pages: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC day and analytics account: exact record count and an HLL sketch
+    of visitor ids (``day, account_id, records, visitors_sketch``).
+
+    Sketches merge exactly like the sets they summarise, so stored daily
+    sketches roll up to any longer period without rescanning records.
+    """
+    records = visitor_records(pages)
+    return records.groupBy(F.to_date("last_visit").alias("day"), "account_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.hll_sketch_agg("visitor_id", lg_config_k).alias("visitors_sketch"),
+    )
+
+
+def rollup_active(sketches: DataFrame, unit: str = "week") -> DataFrame:
+    """Approximate distinct visitors per ``unit`` (week, month, ...) and account,
+    merged from daily sketches."""
+    period = F.to_date(F.date_trunc(unit, "day")).alias("period")
+    merged = sketches.groupBy(period, "account_id").agg(
+        F.sum("records").cast("bigint").alias("records"), F.hll_union_agg("visitors_sketch").alias("_sketch")
+    )
+    return merged.select("period", "account_id", "records", F.hll_sketch_estimate("_sketch").cast("bigint").alias("visitors_approx"))
+
+
 def visitor_daily_active_approx(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct visitors per day and analytics account.
 
-    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``), so daily
-    figures can be rolled up to weeks or months without rescanning.
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``); see
+    :func:`visitor_daily_sketches` and :func:`rollup_active` for keeping
+    and rolling them up.
     """
     apply_defaults(spark)
-    records = visitor_records(_pages(spark, tables_dir))
-    agg = records.groupBy(F.to_date("last_visit").alias("day"), "account_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.hll_sketch_agg("visitor_id", lg_config_k).alias("_sketch"),
-    )
-    return agg.select("day", "account_id", F.col("records").cast("bigint"), F.hll_sketch_estimate("_sketch").cast("bigint").alias("visitors_approx"))
+    daily = visitor_daily_sketches(_pages(spark, tables_dir), lg_config_k)
+    return daily.select("day", "account_id", "records", F.hll_sketch_estimate("visitors_sketch").cast("bigint").alias("visitors_approx"))
 
 
 def account_visitor_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
