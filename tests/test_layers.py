@@ -201,3 +201,19 @@ def test_layer_without_tables_makes_every_object_missing(spark, tmp_folder):
     spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(f"{tmp_folder}/bronze_only.parquet")
     rows = layers.reconcile_layers(spark, tmp_folder, warehouse=f"{tmp_folder}/wh").collect()
     assert [(r.object_name, r.bronze_row_count, r.silver_row_count, r.status) for r in rows] == [("only", 1, None, "MISSING")]
+
+
+def test_checksum_folders_of_mixed_formats(spark, tmp_folder):
+    rows = [(1, "a", None), (2, "b|c", 2.5)]
+    df = spark.createDataFrame(rows, "k long, v string, x double")
+    df.write.parquet(f"{tmp_folder}/bronze/as_parquet")
+    df.write.json(f"{tmp_folder}/bronze/as_json")
+    df.write.options(header="true").csv(f"{tmp_folder}/bronze/as_csv")
+    sums = layers.checksum_folders(spark, f"{tmp_folder}/bronze", warehouse=f"{tmp_folder}/wh").collect()
+    by_object = {}
+    for r in sums:
+        by_object.setdefault(r.object_name, []).append(r.checksum)
+    assert sorted(by_object) == ["as_csv", "as_json", "as_parquet"]
+    expected = sorted(_python_checksum({"k": k, "v": v, "x": x}) for k, v, x in rows)
+    assert sorted(by_object["as_parquet"]) == expected
+    assert all(len(v) == 2 for v in by_object.values())
