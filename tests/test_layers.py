@@ -217,3 +217,12 @@ def test_checksum_folders_of_mixed_formats(spark, tmp_folder):
     expected = sorted(_python_checksum({"k": k, "v": v, "x": x}) for k, v, x in rows)
     assert sorted(by_object["as_parquet"]) == expected
     assert all(len(v) == 2 for v in by_object.values())
+
+
+def test_reconcile_strict_mode_and_excluded_columns(spark, tmp_folder):
+    spark.createDataFrame([(None, "x", "2024-01-01")], "p string, q string, loaded string").write.parquet(f"{tmp_folder}/bronze_t.parquet")
+    spark.createDataFrame([("x", None, "2024-02-01")], "p string, q string, loaded string").write.parquet(f"{tmp_folder}/silver_t.parquet")
+    loose = layers.reconcile_layers(spark, tmp_folder, warehouse=f"{tmp_folder}/a", exclude=["loaded"]).first().status
+    strict = layers.reconcile_layers(spark, tmp_folder, warehouse=f"{tmp_folder}/b", mode="strict", exclude=["loaded"]).first().status
+    stamped = layers.reconcile_layers(spark, tmp_folder, warehouse=f"{tmp_folder}/c").first().status
+    assert (loose, strict, stamped) == ("MATCH", "CHECKSUM_MISMATCH", "CHECKSUM_MISMATCH")

@@ -12,6 +12,7 @@ default a fresh folder in the cluster's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,17 @@ def write_layer_checksums(objects: dict[str, DataFrame], target: str, mode: str
 MANIFEST_SCHEMA = "object_name string, digest string, row_count bigint"
 
 
-def _manifests(spark: SparkSession, tables_dir: str, run: str) -> dict[str, DataFrame]:
+def _hashed_columns(df: DataFrame, exclude: Sequence[str]) -> list[str] | None:
+    """All columns but the excluded ones (for example audit stamps), or all."""
+    return [c for c in df.columns if c not in set(exclude)] if exclude else None
+
+
+def _layer_sums(objects: dict[str, DataFrame], mode: str, exclude: Sequence[str]) -> DataFrame:
+    parts = [integrity.row_checksums(df, name, _hashed_columns(df, exclude), mode, keep_columns=False) for name, df in sorted(objects.items())]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _manifests(spark: SparkSession, tables_dir: str, run: str, mode: str = "concat", exclude: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Checksum both layers into one table and reduce it to both manifests.
 
     The checksum table and the manifest table are each written once,
@@ -71,7 +82,7 @@ def _manifests(spark: SparkSession, tables_dir: str, run: str) -> dict[str, Data
         objects = layer_objects(spark, tables_dir, layer)
         listed += [(layer, name) for name in sorted(objects)]
         if objects:
-            parts.append(integrity.layer_checksums(objects).withColumn("layer", F.lit(layer)))
+            parts.append(_layer_sums(objects, mode, exclude).withColumn("layer", F.lit(layer)))
     if parts:
         replace(reduce(DataFrame.unionByName, parts), f"{run}/checksums", partition_by=["layer"])
         sums = spark.read.schema("object_name string, checksum string, layer string").parquet(f"{run}/checksums")
@@ -82,18 +93,27 @@ def _manifests(spark: SparkSession, tables_dir: str, run: str) -> dict[str, Data
     return {layer: written.filter(F.col("layer") == layer).select("object_name", "digest", "row_count") for layer in (BRONZE, SILVER)}
 
 
-def reconcile_layers(spark: SparkSession, tables_dir: str, warehouse: str | None = None, count_first: bool = False) -> DataFrame:
+def reconcile_layers(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse: str | None = None,
+    count_first: bool = False,
+    mode: str = "concat",
+    exclude: Sequence[str] = (),
+) -> DataFrame:
     """Status per object between the bronze and silver layers.
 
     Steps: checksum each layer into its checksum table, reduce each to a
     manifest (one row per object), then join the manifests and classify:
     CHECKSUM_MISMATCH, ROW_COUNT_MISMATCH, MISSING or MATCH. Only
     manifest rows are joined, so the comparison's cost does not grow with
-    table size beyond the single checksum scan.
+    table size beyond the single checksum scan. ``mode="strict"`` tells
+    NULLs and separators apart; ``exclude`` leaves columns (such as load
+    stamps that differ between layers by design) out of the checksums.
     """
     apply_defaults(spark)
     run = warehouse or new_run_folder(spark, "reconcile_layers")
-    m = _manifests(spark, tables_dir, run)
+    m = _manifests(spark, tables_dir, run, mode, exclude)
     report = integrity.classify_status(integrity.join_layers(m[BRONZE], m[SILVER]), count_first=count_first)
     replace(report, f"{run}/report")
     return spark.read.parquet(f"{run}/report")
