@@ -181,3 +181,11 @@ def test_typed_upper_keys(spark):
     assert out.schema.simpleString() == "struct<A:array<struct<B:string>>,M:map<string,int>,S:struct<P:string>>"
     row = out.first()
     assert row.A[0].B == "c" and list(row.M) == ["K"] and row.S.P == "y"
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_current_matches_reference_sql(spark, data_root, tables):
+    from oracle import assert_same
+
+    path = f"{data_root}/{tables}"
+    assert_same(issues.issues_current(spark, path), path, issues.ISSUES_CURRENT_SQL)

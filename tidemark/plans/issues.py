@@ -223,3 +223,17 @@ def issue_account_count_writeback(spark: SparkSession, tables_dir: str, warehous
     else:
         record_updates(landed, f"{root}/sent_requests")
     return landed
+
+
+# Reference SQL (DuckDB dialect) over raw_issues registered as a view.
+ISSUES_CURRENT_SQL = """
+SELECT id, key, status, updated, extract_date, value FROM (
+    SELECT TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id,
+           json_extract_string(value, '$.key') AS key,
+           json_extract_string(value, '$.fields.status.name') AS status,
+           try_strptime(json_extract_string(value, '$.fields.updated'), '%Y-%m-%dT%H:%M:%S.%g%z') AS updated,
+           extract_date, load_date, value
+    FROM raw_issues
+) WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, load_date DESC, value COLLATE "C" DESC) = 1
+"""
