@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import decimal
 import json
 from collections import Counter
@@ -48,7 +49,7 @@ def duck(tables_dir: str, sql: str, tables=TABLES):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get("ORACLE_TZ", "UTC")}'")
     for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     rel = con.sql(sql)

@@ -108,7 +108,7 @@ def test_weekly_rollup_from_daily_sketches(spark, sf001):
     weekly = api.rollup_active(api.visitor_daily_sketches(pages), "week").collect()
     _, exact = duck(
         sf001,
-        f"SELECT CAST(date_trunc('week', last_visit) AS DATE), account_id, count(*), count(DISTINCT visitor_id) FROM ({api.VISITOR_RECORDS_SQL}) GROUP BY 1, 2",
+        f"SELECT CAST(date_trunc('week', timezone('UTC', last_visit)) AS DATE), account_id, count(*), count(DISTINCT visitor_id) FROM ({api.VISITOR_RECORDS_SQL}) GROUP BY 1, 2",
     )
     truth = {(str(p), a): (n, v) for p, a, n, v in exact}
     assert len(weekly) == len(truth)

@@ -580,8 +580,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, load_date
 VISITOR_RECORDS_SQL = f"""
 SELECT page_id, run_id, subscription, fetched_at, position, value,
        json_extract_string(value, '$.visitorId') AS visitor_id, json_extract_string(value, '$.accountId') AS account_id,
-       epoch_ms(json_extract(value, '$.metadata.auto.lastvisit')::BIGINT) AS last_visit,
-       epoch_ms(json_extract(value, '$.metadata.auto.firstvisit')::BIGINT) AS first_visit
+       timezone('UTC', epoch_ms(json_extract(value, '$.metadata.auto.lastvisit')::BIGINT)) AS last_visit,
+       timezone('UTC', epoch_ms(json_extract(value, '$.metadata.auto.firstvisit')::BIGINT)) AS first_visit
 FROM ({PAGE_RECORDS_SQL}) WHERE endpoint = 'visitor'
 """
 
@@ -604,7 +604,7 @@ QUALIFY row_number() OVER (PARTITION BY visitor_id ORDER BY last_visit DESC NULL
 """
 
 DAILY_ACTIVE_EXACT_SQL = f"""
-SELECT CAST(last_visit AS DATE) AS day, account_id, count(*) AS records, count(DISTINCT visitor_id) AS visitors
+SELECT CAST(timezone('UTC', last_visit) AS DATE) AS day, account_id, count(*) AS records, count(DISTINCT visitor_id) AS visitors
 FROM ({VISITOR_RECORDS_SQL}) GROUP BY 1, 2
 """
 
@@ -632,14 +632,14 @@ FROM rows GROUP BY board_id
 """
 
 BOARDS_HIGH_WATER_MARK_SQL = f"""
-SELECT coalesce(strftime(max(extract_date), '%Y-%m-%d'), '2014-01-01') AS high_water_mark FROM ({BOARDS_LOAD_SQL})
+SELECT coalesce(strftime(timezone('UTC', max(extract_date)), '%Y-%m-%d'), '2014-01-01') AS high_water_mark FROM ({BOARDS_LOAD_SQL})
 """
 
 VISITORS_INCREMENTAL_SQL = f"""
 WITH landed AS (SELECT * FROM ({VISITORS_LOAD_SQL}) WHERE extract_date < TIMESTAMPTZ '2024-03-01 00:00:00+00'),
-mark AS (SELECT coalesce(CAST(max(extract_date) AS DATE), DATE '2014-01-01') AS h FROM landed)
+mark AS (SELECT coalesce(CAST(timezone('UTC', max(extract_date)) AS DATE), DATE '2014-01-01') AS h FROM landed)
 SELECT page_id, visitor_id, last_visit FROM ({VISITOR_RECORDS_SQL}), mark
-WHERE fetched_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND last_visit >= CAST(mark.h AS TIMESTAMP) - INTERVAL 1 DAY
+WHERE fetched_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND last_visit >= timezone('UTC', CAST(mark.h AS TIMESTAMP)) - INTERVAL 1 DAY
 """
 
 DOCUMENT_ROWS_SQL = "SELECT page_id, body AS value FROM api_pages WHERE http_status = 200 AND body IS NOT NULL"
