@@ -46,3 +46,14 @@ def test_staging_and_flattening_have_no_python(spark, sf001):
 def test_latest_per_key_combines_before_the_shuffle(spark, sf001):
     text = plan_text(issues.current_issue_rows(spark.read.parquet(f"{sf001}/raw_issues.parquet")))
     assert "partial_max_by" in text
+
+
+def test_page_and_line_scans_read_only_needed_columns(spark, sf001):
+    from tidemark.plans import api, intent
+
+    visitors = plan_text(api.visitor_records(spark.read.parquet(f"{sf001}/api_pages.parquet")))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", visitors)
+    assert schemas and all("page_size" not in s for s in schemas)
+    assert "EqualTo(endpoint,visitor)" in visitors
+    daily = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(intent.intent_keyword_daily(spark, sf001)))
+    assert sorted(daily) == ["struct<file_name:string,line:string>", "struct<file_name:string>"]
