@@ -119,11 +119,11 @@ def reconcile_layers(
     return spark.read.parquet(f"{run}/report")
 
 
-def object_manifest(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+def object_manifest(spark: SparkSession, tables_dir: str, warehouse: str | None = None, mode: str = "concat", exclude: Sequence[str] = ()) -> DataFrame:
     """Manifest rows ``layer, object_name, row_count, digest`` of both layers."""
     apply_defaults(spark)
     run = warehouse or new_run_folder(spark, "object_manifest")
-    m = _manifests(spark, tables_dir, run)
+    m = _manifests(spark, tables_dir, run, mode, exclude)
     parts = [df.select(F.lit(layer).alias("layer"), "object_name", "row_count", "digest") for layer, df in m.items()]
     return reduce(DataFrame.unionByName, parts)
 
