@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, mixing, neighbours, packing, quality, simhash, token_counts, url_filters
+from tidemark.llm import chat, mixing, neighbours, packing, quality, repeats, simhash, token_counts, url_filters
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
@@ -73,3 +73,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near duplicates."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing all repeated 400-byte passages takes from each document."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

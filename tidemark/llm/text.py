@@ -38,7 +38,7 @@ def lower_ascii(text: bytes) -> bytes:
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A text column as one byte array and the n + 1 bounds of its texts; nulls are empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
