@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, mixing, neighbours, packing, quality, repeats, simhash, token_counts, url_filters
+from tidemark.llm import chat, mixing, neighbours, packing, quality, repeats, simhash, suffix_tree, token_counts, url_filters
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.render(chat.longest_conversations(read_table(spark, tables_dir, "conversations")))
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability by a model of nine tenths of them."""
+    return suffix_tree.score_texts(read_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to keep each page by its url: by rule, else by its host's reputation."""
     judged = url_filters.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)

@@ -242,14 +242,15 @@ def repeated_spans(documents: DataFrame, text: str = "text", length: int = 400,
     return whole.unionByName(found).unionByName(counted).groupBy(*TEXT_ID).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400, gram: int = 100) -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400, gram: int = 100, whole_characters: bool = False) -> DataFrame:
     """Add what is left of each text without repeated passages.
 
     Every byte covered by a string of ``length`` bytes that also starts elsewhere, in the
     same document or another, is removed; strings are judged on the input. Adds
-    ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes left
-    (binary: a run may begin inside a character). Null texts are empty. Copies of a text
-    lose all of it if it is long enough. Columns of these names are replaced.
+    ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes left:
+    binary, as a run may begin inside a character, or a string without such broken
+    characters if ``whole_characters`` is set. Null texts are empty. Copies of a text lose
+    all of it if it is long enough. Columns of these names are replaced.
     """
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     documents = documents.drop(*names)
@@ -266,11 +267,11 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400,
                         runs += 1
                     at = max(at, end)
                 kept = b"".join([*parts, value[at:]])
-                rows.append((len(value), len(value) - len(kept), runs, kept))
+                rows.append((len(value), len(value) - len(kept), runs, kept.decode(errors="ignore") if whole_characters else kept))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
-            added = [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
+            added = [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string() if whole_characters else pa.binary()), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["spans"]).columns, *added], [*batch.drop_columns(["spans"]).schema.names, *names])
 
     spans = repeated_spans(documents, text, length, gram)
     joined = _identified(documents, text).join(spans, list(TEXT_ID), "left").drop(*TEXT_ID)
-    return joined.mapInArrow(cut, widened(documents.schema, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+    return joined.mapInArrow(cut, widened(documents.schema, f"n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if whole_characters else 'binary'}"))
