@@ -218,7 +218,8 @@ def repeated_spans(documents: DataFrame, text: str = "text", length: int = 400,
     cells = cut_lineage(texts.mapInArrow(mark, schema)).select(*TEXT_ID, F.inline(F.arrays_zip(*names)))
 
     grams = cells.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"), (F.min("cell") == F.max("cell")).alias("_alike")).filter("_n > 1")
-    shared = cells.join(grams.drop("_n"), "gram")
+    # Stored first, so that the join has exchanges of its own and can split a frequent gram.
+    shared = cells.join(cut_lineage(grams.drop("_n")), "gram")
     alike = shared.filter("_alike")
     different = cut_lineage(shared.filter("not _alike").drop("_alike"))
     kinds = different.groupBy("gram", "cell").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*TEXT_ID, "first", "windows", "lead")).alias("_one"))

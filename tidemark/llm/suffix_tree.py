@@ -13,7 +13,7 @@ words travel to every task; those of all others are joined.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import Powers, lower_words, slices
+from tidemark.llm.text import Powers, Words, lower_words, slices
 from tidemark.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -113,11 +113,16 @@ class Tree:
         self.levels.append(Level(states[kept], totals[kept], codes[kept[own]], counts[kept[own]]))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    powers = Powers()
+def tallies(batches: Iterator[pa.RecordBatch], values: Callable[[Words, int], np.ndarray], name: str, held: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Count what ``values`` makes of the words of texts, about ``held`` values at a time."""
+    powers, waiting = Powers(), [np.zeros(0, np.int64)]
     for batch in batches:
-        for part in slices(batch, "text", 32 << 20):
-            yield pa.RecordBatch.from_arrays(tally(lower_words(part.column("text"), powers).hashes), ["word", "n"])
+        for part in slices(batch, "text"):
+            waiting.append(values(lower_words(part.column("text"), powers), part.num_rows).view(np.int64))
+            if sum(map(len, waiting)) >= held:
+                yield pa.RecordBatch.from_arrays(tally(np.concatenate(waiting)), [name, "n"])
+                waiting = waiting[:1]
+    yield pa.RecordBatch.from_arrays(tally(np.concatenate(waiting)), [name, "n"])
 
 
 def fit(texts: DataFrame, counts: DataFrame, words: int = 2046, length: int = 2, least_share: float = 2e-4) -> Tree:
@@ -133,17 +138,12 @@ def fit(texts: DataFrame, counts: DataFrame, words: int = 2046, length: int = 2,
     wanted = None
     for size in range(1, length + 1):
 
-        def follow(batches: Iterator[pa.RecordBatch], size: int = size, wanted: np.ndarray | None = wanted) -> Iterator[pa.RecordBatch]:
-            powers = Powers()
-            for batch in batches:
-                for part in slices(batch, "text", 32 << 20):
-                    found = lower_words(part.column("text"), powers)
-                    symbols, rows, _ = tree.symbols(found.hashes, found.rows, part.num_rows)
-                    context = tree.contexts(symbols, rows, size)
-                    kept = find(wanted, context)[1] if wanted is not None else slice(None)
-                    yield pa.RecordBatch.from_arrays(tally((context * tree.size + symbols)[kept]), ["code", "n"])
-
-        followed = texts.mapInArrow(follow, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+        def follow(found: Words, rows: int, size: int = size, wanted: np.ndarray | None = wanted) -> np.ndarray:
+            symbols, row, _ = tree.symbols(found.hashes, found.rows, rows)
+            context = tree.contexts(symbols, row, size)
+            return (context * tree.size + symbols)[find(wanted, context)[1] if wanted is not None else slice(None)]
+
+        followed = texts.mapInArrow(lambda batches, follow=follow: tallies(batches, follow, "code"), "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
         codes, seen = followed.column("code").to_numpy(), followed.column("n").to_numpy()
         if size == 1:
             tokens = max(1, seen.sum())
@@ -167,7 +167,7 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.filter("not held_out").select("text")
-    counts = cut_lineage(training.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = cut_lineage(training.mapInArrow(lambda batches: tallies(batches, lambda found, _: found.hashes, "word"), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     seen, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     texts = training.count()
     train_tokens, kinds = seen + texts, kinds + (texts > 0)
@@ -182,7 +182,7 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text"):
                 n = part.num_rows
                 found = lower_words(part.column("text"), powers)
                 symbols, row, places = tree.symbols(found.hashes, found.rows, n)
@@ -213,5 +213,5 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
         (F.col("n_known") + F.col("_known")).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.col("_logs") - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("score") + F.col("_logs") - F.size("others") * float(open_total)).alias("score"),
+        (F.col("score") + F.col("_logs")).alias("score"),
     )
