@@ -36,11 +36,11 @@ def written(n):
     return rows
 
 
-@pytest.mark.parametrize(("words", "common"), [(2046, 1 << 18), (20, 40)])
-def test_scores(spark, words, common):
+@pytest.mark.parametrize(("words", "share"), [(2046, 1e-6), (20, 0.004)])
+def test_scores(spark, words, share):
     rows = [*written(400), (1001, None), (1002, " \t"), (1003, "É É é Ab"), (1005, "never seen words"), (1006, "b1 " * 30_000)]
     frame = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, score int").repartition(3)
-    found = score_texts(frame, F.col("doc_id") % 5 == 0, words=words, common=common).collect()
+    found = score_texts(frame, F.col("doc_id") % 5 == 0, words=words, common_share=share).collect()
     assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in found} == base_scores(rows)
     held_out = [r for r in found if r.held_out and r.doc_id < 1000]
     assert len(held_out) == 80

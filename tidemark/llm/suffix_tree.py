@@ -125,16 +125,15 @@ def tallies(batches: Iterator[pa.RecordBatch], values: Callable[[Words, int], np
     yield pa.RecordBatch.from_arrays(tally(np.concatenate(waiting)), [name, "n"])
 
 
-def fit(texts: DataFrame, counts: DataFrame, words: int = 2046, length: int = 2, least_share: float = 2e-4) -> Tree:
-    """Grow a tree from all ``texts`` (column ``text``) and their word ``counts``.
+def fit(texts: DataFrame, words: np.ndarray, length: int = 2, least_share: float = 2e-4) -> Tree:
+    """Grow a tree that tells ``words`` (hashes) apart from all ``texts`` (column ``text``).
 
     Contexts longer than one symbol are counted if they make up ``least_share`` of all
     tokens. That and the number of ``words`` bound the tree, which is built on the driver:
-    at most ``(words + 2) ** 2`` followers of single symbols, and ``(words + 2) / least_share``
-    of each greater length.
+    at most as many followers of single symbols as there are pairs of symbols, and the
+    number of symbols over ``least_share`` of each greater length.
     """
-    frequent = counts.orderBy(F.desc("n"), "word").limit(words).toArrow()
-    tree = Tree(np.sort(frequent.column("word").to_numpy().view(np.uint64)))
+    tree = Tree(np.sort(words))
     wanted = None
     for size in range(1, length + 1):
 
@@ -155,15 +154,15 @@ def fit(texts: DataFrame, counts: DataFrame, words: int = 2046, length: int = 2,
     return tree
 
 
-def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", words: int = 2046, common: int = 1 << 18) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", words: int = 2046, common_share: float = 1e-6) -> DataFrame:
     """Score every text with a tree fitted on those that are not ``held_out``.
 
     Tokens are a text's words with A-Z lower-cased, and its end. Returns ``key``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score``, the log10 probability by the tokens' own frequencies, and ``score``,
     that by the tree. Null and blank texts are an end alone; a null ``held_out`` is false.
-    The tree tells ``words`` words apart. The counts of the ``common`` most frequent ones,
-    no fewer, are sent to every task.
+    The tree tells the ``words`` most frequent words apart. The counts of words that make up
+    ``common_share`` of all, at most one over that many, are sent to every task.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.filter("not held_out").select("text")
@@ -171,11 +170,11 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     seen, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     texts = training.count()
     train_tokens, kinds = seen + texts, kinds + (texts > 0)
-    tree = fit(training, counts, words)
-
-    top = counts.orderBy(F.desc("n"), "word").limit(max(common, words)).toArrow()
-    order = np.argsort(top.column("word").to_numpy().view(np.uint64))
-    table, table_counts = top.column("word").to_numpy().view(np.uint64)[order], top.column("n").to_numpy()[order]
+    common = counts.filter(F.col("n") >= common_share * seen).toArrow()
+    table, table_counts = common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy()
+    tree = fit(training, table[np.lexsort((table, -table_counts))[:words]])
+    order = np.argsort(table)
+    table, table_counts = table[order], table_counts[order]
     named = table_counts[find(table, tree.words)[0]] if len(tree.words) else np.zeros(0)
     open_total = np.log10(seen - named.sum() + UNSEEN * (kinds - (texts > 0) - len(tree.words) + 1))
 
