@@ -28,7 +28,7 @@ from tidemark.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SECTION = 1 << 22
+SECTION = 1 << 20
 TEXT_ID = ("_id1", "_id2")
 
 
