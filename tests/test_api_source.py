@@ -71,7 +71,7 @@ def test_pages_ending_before_the_total_raise(spark, tmp_folder):
 
 def test_empty_endpoint_gives_no_rows(spark, tmp_folder):
     _record(tmp_folder, "search", [], 50)
-    assert read_pages(spark, f"file:{tmp_folder}", "search", page_size=50).count() == 0
+    assert _records(read_pages(spark, f"file:{tmp_folder}", "search", page_size=50)).count() == 0
 
 
 def test_oversized_pages_do_not_overlap_ranges(spark, tmp_folder):
@@ -100,3 +100,23 @@ def test_landed_endpoint_feeds_the_page_jobs(spark, tmp_folder):
     assert (check.run_id, check.expected, check.received, check.status) == (7, 70, 70, "COMPLETE")
     boards = api.complete_run_records(pg.counted_pages(spark.read.parquet(target)))
     assert boards.count() == 70
+
+
+def test_records_added_after_the_first_answer_are_read(spark, tmp_folder):
+    os.makedirs(f"{tmp_folder}/grown")
+    for start in range(0, 80, 10):
+        # Made-up server that still announces 40 of its 65 records.
+        with open(f"{tmp_folder}/grown/{start if start < 70 else 65}.json", "w") as out:
+            json.dump({"total": 40, "values": [{"id": i} for i in range(start, min(start + 10, 65))] if start < 70 else []}, out)
+    pages = read_pages(spark, f"file:{tmp_folder}", "grown", page_size=10, max_partitions=3)
+    assert sorted(r.id for r in _records(pages).collect()) == list(range(65))
+
+
+def test_single_call_endpoints_are_asked_once(spark, tmp_folder):
+    os.makedirs(f"{tmp_folder}/account")
+    for start in (0, 2):
+        with open(f"{tmp_folder}/account/{start}.json", "w") as out:
+            json.dump({"values": [{"id": 1}, {"id": 2}]}, out)
+    assert read_pages(spark, f"file:{tmp_folder}", "account", single="true").count() == 1
+    with pytest.raises(Exception, match="repeats its page"):
+        read_pages(spark, f"file:{tmp_folder}", "account").collect()

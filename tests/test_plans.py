@@ -57,16 +57,3 @@ def test_page_and_line_scans_read_only_needed_columns(spark, sf001):
     assert "EqualTo(endpoint,visitor)" in visitors
     daily = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(intent.intent_keyword_daily(spark, sf001)))
     assert sorted(daily) == ["struct<file_name:string,line:string>", "struct<file_name:string>"]
-
-
-def test_spread_only_touches_scans_with_few_partitions(spark, tmp_folder):
-    from tidemark.operators.packs import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).repartition(cores * 2).write.parquet(f"{tmp_folder}/wide")
-    spark.range(1000).coalesce(1).write.parquet(f"{tmp_folder}/narrow")
-    wide = spark.read.parquet(f"{tmp_folder}/wide")
-    assert spread(wide) is wide
-    narrow = spread(spark.read.parquet(f"{tmp_folder}/narrow"))
-    assert narrow.rdd.getNumPartitions() >= cores
-    assert narrow.count() == 1000

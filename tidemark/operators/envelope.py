@@ -43,11 +43,14 @@ def json_envelope(df: DataFrame, extract_date: dt.datetime | None = None) -> Dat
 def split_body(body: Column) -> Column:
     """Elements of a JSON array body, or the body itself as one element.
 
-    Returns an array of VARIANT; an empty array body gives an empty array.
+    Returns an array of JSON texts; an empty array body gives an empty array.
+    Bodies that VARIANT refuses, such as those with a repeated key, are split as text.
     """
     parsed = F.try_parse_json(body)
     as_array = F.try_variant_get(parsed, "$", "array<variant>")
-    return F.when(as_array.isNotNull(), as_array).otherwise(F.array(parsed))
+    texts = F.transform(F.coalesce(as_array, F.array(parsed)), lambda v: F.to_json(v))
+    elements = F.when(F.startswith(F.ltrim(body), F.lit("[")), F.from_json(body, "array<string>"))
+    return F.when(parsed.isNull() & body.isNotNull(), F.coalesce(elements, F.array(body))).otherwise(texts)
 
 
 def split_response(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), extract_date: dt.datetime | None = None) -> DataFrame:
@@ -56,9 +59,7 @@ def split_response(pages: DataFrame, keep: tuple[str, ...] = ("page_id",), extra
     Columns: ``*keep, position, value`` (JSON text, nulls kept) and, when
     given, ``extract_date``.
     """
-    out = pages.select(*keep, F.posexplode(split_body(F.col("body"))).alias("position", "_v")).select(
-        *keep, F.col("position").cast("int").alias("position"), F.to_json("_v").alias("value")
-    )
+    out = pages.select(*keep, F.posexplode(split_body(F.col("body"))).alias("position", "value")).withColumn("position", F.col("position").cast("int"))
     if extract_date is not None:
         out = out.withColumn("extract_date", F.lit(extract_date).cast("timestamp"))
     return out
@@ -84,6 +85,10 @@ def _spark_type(variant_type: str) -> str:
     return re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
 
 
+# The schema where there is nothing to infer one from: the record list that responses have.
+NO_BODIES = "STRUCT<results: ARRAY<STRING>>"
+
+
 def infer_json_schema(texts: DataFrame, column: str = "body") -> str:
     """The merged schema of all JSON texts in a column, as a DDL string.
 
@@ -91,7 +96,7 @@ def infer_json_schema(texts: DataFrame, column: str = "body") -> str:
     per-row shapes; only the schema string reaches the driver.
     """
     merged = texts.select(F.schema_of_variant_agg(F.try_parse_json(F.col(column))).alias("s")).first()["s"]
-    return _spark_type(merged) if merged else "STRUCT<>"
+    return _spark_type(merged) if merged and merged != "VOID" else NO_BODIES
 
 
 def typed_envelope(bodies: DataFrame, column: str = "body", extract_date: dt.datetime | None = None, schema: str | None = None) -> DataFrame:

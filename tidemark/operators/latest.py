@@ -60,7 +60,7 @@ def merge_latest(
     """
     spark = batch.sparkSession
     keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int"))
-    current = read_or_none(spark, path)
+    current = read_or_none(spark, path, keyed.schema)
     if current is None:
         merged = latest_per_key(keyed, keys, order)
     else:
@@ -74,4 +74,5 @@ def merge_latest(
     # execution still splits a bucket that grew too large for one task.
     merged = merged.hint("rebalance", BUCKET)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path).drop(BUCKET)
+    # With a schema, as a table without rows has no files to take it from.
+    return spark.read.schema(merged.schema).parquet(path).drop(BUCKET)

@@ -179,21 +179,6 @@ def classify_lines(lines: DataFrame, width: Column | int, header_key: Column | s
     return lines.select("*", F.inline(parsed))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scanned table that has fewer partitions than the cluster has cores.
-
-    Line parsing is CPU-bound; a table stored as one large row group would
-    otherwise be parsed by a single task. A table that already has enough
-    partitions (any large table) is left as it is, so no shuffle is added
-    at scale. Meant for plain scans, whose partition count is known from
-    the file listing alone.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def positional_rows(classified: DataFrame, spec: PackSpec, names: Sequence[str] | None = None, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """Loaded lines as rows, fields named by position (the header is ignored)."""
     names = list(names or spec.headers)
@@ -204,7 +189,7 @@ def positional_rows(classified: DataFrame, spec: PackSpec, names: Sequence[str]
 def pack_lines(listing: DataFrame, lines: DataFrame, spec: PackSpec) -> DataFrame:
     """Lines of every listed file of one pack, classified, with file metadata."""
     files = pack_files(listing, spec).select("file_name", "modified_at")
-    return classify_lines(spread(lines).join(files, "file_name", "inner"), spec.width, spec.header_key)
+    return classify_lines(lines.join(files, "file_name", "inner"), spec.width, spec.header_key)
 
 
 def pack_rows(listing: DataFrame, lines: DataFrame, spec: PackSpec, with_position: bool = False) -> DataFrame:
@@ -221,7 +206,7 @@ def pack_rows(listing: DataFrame, lines: DataFrame, spec: PackSpec, with_positio
 def bad_width_lines(listing: DataFrame, lines: DataFrame, specs: Sequence[PackSpec] = PACKS) -> DataFrame:
     """Quarantine rows: lines of pack files whose field count does not fit."""
     files = with_pack(listing, specs).select("file_name", "pack", "width", "header_key")
-    classified = classify_lines(spread(lines).join(files, "file_name", "inner"), F.col("width"), F.col("header_key"))
+    classified = classify_lines(lines.join(files, "file_name", "inner"), F.col("width"), F.col("header_key"))
     return classified.filter(F.col("line_class") == "bad_width").select(
         "file_name", "line_no", "pack", F.col("field_count").cast("int").alias("field_count"), "line"
     )
@@ -234,7 +219,7 @@ def line_audit(listing: DataFrame, lines: DataFrame, ledger: DataFrame, specs: S
     tests the ledger by exact name.
     """
     files = with_pack(listing, specs).select("file_name", "pack", "width", "header_key")
-    joined = spread(lines).join(files.select("file_name", "width", "header_key"), "file_name", "inner")
+    joined = lines.join(files.select("file_name", "width", "header_key"), "file_name", "inner")
     classified = classify_lines(joined, F.col("width"), F.col("header_key"))
     counts = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -54,22 +54,26 @@ def route(subscription: Column) -> Column:
 
 
 def _land(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Append rows to a raw table partitioned by one column and read it back.
+    """Append the rows of runs not landed yet to a raw table and read it back.
 
-    Reading with the rows' own schema keeps the partition column's type and
+    A run is written in one job, so after a crash or on a repeat each run
+    still is in the table exactly once. Reading with the rows' own schema keeps the partition column's type and
     gives an empty table when nothing has been landed yet.
     """
     spark = rows.sparkSession
-    append(rows, path, partition_by=[partition_by])
+    landed = read_or_none(spark, path, rows.schema)
+    fresh = rows if landed is None else rows.join(landed.select("run_id").distinct(), "run_id", "left_anti").select(*rows.columns)
+    append(fresh, path, partition_by=[partition_by])
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def complete_run_records(counted: DataFrame, expected: str = "first_total") -> DataFrame:
-    """Records of runs that are complete: every counted page has its list and
-    the records number at least the expected count (``first_total`` or
-    ``first_size``). Columns: ``run_id, value, extract_date``."""
+def complete_run_records(counted: DataFrame, expected: str = "first_total", every_list: bool = True) -> DataFrame:
+    """Records of runs that are complete: they number at least the expected
+    count (``first_total`` or ``first_size``) and, with ``every_list``, every
+    counted page has its list. Columns: ``run_id, value, extract_date``."""
     summary = pg.run_summary(counted)
-    complete = summary.filter((F.col("missing_list_pages") == 0) & (F.col("received") >= F.col(expected))).select("run_id", "extract_date")
+    enough = F.col("received") >= F.col(expected)
+    complete = summary.filter(enough & (F.col("missing_list_pages") == 0) if every_list else enough).select("run_id", "extract_date")
     records = pg.page_records(counted, keep=("run_id",))
     return records.join(complete, "run_id", "inner").select("run_id", "value", "extract_date")
 
@@ -97,7 +101,7 @@ def sla_records_load(spark: SparkSession, tables_dir: str, warehouse: str | None
     """Land service-level records of every complete sized run (``size`` announced)."""
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "sla_records_load")
-    records = complete_run_records(pg.counted_pages(_pages(spark, tables_dir, "sla")), expected="first_size")
+    records = complete_run_records(pg.counted_pages(_pages(spark, tables_dir, "sla")), expected="first_size", every_list=False)
     rows = records.select("run_id", json_field(F.col("value"), "$.id").try_cast("bigint").alias("issue_id"), "value", "extract_date")
     return _land(rows, f"{root}/raw_sla", "run_id")
 
@@ -431,10 +435,11 @@ def visitors_incremental(spark: SparkSession, tables_dir: str, landed_before: st
     apply_defaults(spark)
     pages = _pages(spark, tables_dir)
     split = F.to_timestamp(F.lit(landed_before))
-    landed = recent_visitors(pages.filter(F.col("fetched_at") < split)).select(F.col("fetched_at").alias("extract_date"))
+    landed = recent_visitors(pages).filter(F.col("fetched_at") < split).select(F.col("fetched_at").alias("extract_date"))
     mark = high_water_mark(spark, landed).first()[0]
     start = F.to_timestamp(F.lit(mark)) - F.make_interval(days=F.lit(overlap_days))
-    fresh = visitor_records(pages.filter(F.col("fetched_at") >= split))
+    # Copies of a page are resolved over all pages first: only the smallest page id counts.
+    fresh = visitor_records(pages).filter(F.col("fetched_at") >= split)
     return fresh.filter(F.col("last_visit") >= start).select("page_id", "visitor_id", "last_visit")
 
 
@@ -535,7 +540,7 @@ WHERE p.endpoint = 'board' AND s.missing_list_pages = 0 AND s.received >= s.firs
 SLA_RECORDS_LOAD_SQL = f"""
 SELECT p.run_id, json_extract_string(p.value, '$.id')::BIGINT AS issue_id, p.value, s.extract_date
 FROM ({PAGE_RECORDS_SQL}) p JOIN ({RUN_SUMMARY_SQL}) s USING (run_id)
-WHERE p.endpoint = 'sla' AND s.missing_list_pages = 0 AND s.received >= s.first_size
+WHERE p.endpoint = 'sla' AND s.received >= s.first_size
 """
 
 PROJECTS_LOAD_SQL = f"""
@@ -673,7 +678,7 @@ def land_endpoint(
     record_key = reader_options.pop("record_key", pg.RECORD_KEYS.get(endpoint, pg.DEFAULT_RECORD_KEY))
     pages = read_pages(spark, base_url, endpoint, page_size=page_size, record_key=record_key, **reader_options)
     landed = pages.select(
-        (F.lit(run_id).cast("bigint") * F.lit(1_000_000) + F.col("page_offset")).alias("page_id"),
+        F.xxhash64(F.lit(run_id).cast("bigint"), F.lit(endpoint), F.col("page_offset")).alias("page_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(endpoint).alias("endpoint"),
         F.lit(subscription).cast("string").alias("subscription"),

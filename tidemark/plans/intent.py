@@ -194,7 +194,7 @@ def intent_surge_accounts(spark: SparkSession, tables_dir: str, min_total: int =
 
 
 def _normalised(col: F.Column, domain: bool = False) -> F.Column:
-    text = F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    text = F.lower(F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")))
     if domain:
         text = F.regexp_replace(text, r"^www\.", "")
     return text

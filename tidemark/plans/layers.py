@@ -12,6 +12,7 @@ default a fresh folder in the cluster's shared folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -148,7 +149,7 @@ def sink_json_copy(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """
     apply_defaults(spark)
     run = warehouse or new_run_folder(spark, "sink_json_copy")
-    json_path = f"{run}/checksums_json"
+    json_path = f"{run}/checksums_json/{uuid.uuid4().hex}"
     checksum_schema(spark, tables_dir, warehouse=run, json_path=json_path)
     return spark.read.schema("object_name string, checksum string").json(json_path)
 
@@ -156,9 +157,9 @@ def sink_json_copy(spark: SparkSession, tables_dir: str, warehouse: str | None =
 def row_diff(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Row checksums that occur a different number of times per layer."""
     apply_defaults(spark)
-    bronze = integrity.layer_checksums(layer_objects(spark, tables_dir, BRONZE))
-    silver = integrity.layer_checksums(layer_objects(spark, tables_dir, SILVER))
-    return integrity.checksum_count_diff(bronze, silver)
+    layers = [layer_objects(spark, tables_dir, layer) for layer in (BRONZE, SILVER)]
+    none = spark.createDataFrame([], "object_name string, checksum string")
+    return integrity.checksum_count_diff(*[integrity.layer_checksums(objects) if objects else none for objects in layers])
 
 
 def _accounts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

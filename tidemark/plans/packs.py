@@ -94,6 +94,10 @@ def ingest_pack(
     Returns the fact view. ``earlier_ledger`` holds loads recorded before
     this warehouse existed; names in it or in the warehouse ledger are
     skipped.
+
+    The ledger is written last, and every append before it leaves out files
+    whose rows are there already. So a load that died anywhere is completed
+    by the next one, without a row twice.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     run_id = run_id if run_id is not None else int(run_time.timestamp())
@@ -108,13 +112,15 @@ def ingest_pack(
     if fresh.isEmpty():
         return _publish(spark, spec, targets, None)
 
-    classified = packs.classify_lines(packs.spread(lines).join(fresh, "file_name", "inner"), spec.width, spec.header_key).cache()
+    classified = packs.classify_lines(lines.join(fresh, "file_name", "inner"), spec.width, spec.header_key).cache()
     rows = packs.positional_rows(classified, spec)
-    append(rows, targets.raw)
+    append(_not_in(spark, rows, targets.raw), targets.raw)
     quarantined = classified.filter(F.col("line_class") == "bad_width").select(
         "file_name", "line_no", F.lit(spec.name).alias("pack"), F.col("field_count").cast("int").alias("field_count"), "line"
     )
-    append(quarantined, targets.quarantine)
+    append(_not_in(spark, quarantined, targets.quarantine), targets.quarantine)
+    classified.unpersist()
+    fact = _publish(spark, spec, targets, (run_time, loaded_by))
     ledger_rows = fresh.select(
         "file_name",
         F.lit(spec.name).alias("pack"),
@@ -122,8 +128,13 @@ def ingest_pack(
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
     append(ledger_rows, targets.ledger)
-    classified.unpersist()
-    return _publish(spark, spec, targets, (run_time, loaded_by))
+    return fact
+
+
+def _not_in(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Rows of files that the table at ``path`` does not hold yet."""
+    there = shaping.loaded_files(read_or_none(spark, path))
+    return rows if there is None else rows.join(there, "file_name", "left_anti").select(*rows.columns)
 
 
 def _publish(spark: SparkSession, spec: PackSpec, targets: PackTargets, stamp) -> DataFrame:

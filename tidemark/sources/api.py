@@ -16,6 +16,7 @@ downstream. ``file:`` base URLs read recorded responses named
 
 Options: ``base_url``, ``endpoint``, ``record_key`` (``values``),
 ``total_key`` (``total``; ``none`` when the endpoint reports no total),
+``single`` (``true`` for an endpoint that answers everything in one call),
 ``offset_param`` (``startAt``), ``size_param`` (``maxResults``),
 ``page_size`` (50), ``max_partitions`` (64), ``query`` (extra query
 string, passed through unparsed, for example a filter or a field list),
@@ -45,6 +46,7 @@ PAGE_SCHEMA = "page_offset long, body string"
 class OffsetRange(InputPartition):
     start: int
     end: int | None
+    announced: int = 0
 
 
 class PageFetcher:
@@ -79,25 +81,23 @@ class PagedApiReader(DataSourceReader):
         self.record_key = options.get("record_key", "values")
         self.total_key = options.get("total_key", "total")
         self.page_size = int(options.get("page_size", "50"))
+        self.single = options.get("single", "false").lower() == "true"
         self.max_partitions = int(options.get("max_partitions", "64"))
 
     def partitions(self):
-        if self.total_key == "none":
+        if self.total_key == "none" or self.single:
             return [OffsetRange(0, None)]
         _, probe = PageFetcher(self.options).get(0, self.page_size)
-        total = probe.get(self.total_key)
-        if total is None:
-            return [OffsetRange(0, None)]
-        total = int(total)
-        if total == 0:
-            return [OffsetRange(0, 0)]
-        pages = math.ceil(total / self.page_size)
-        per_part = math.ceil(pages / min(self.max_partitions, pages))
-        return [OffsetRange(p * self.page_size, min(total, (p + per_part) * self.page_size)) for p in range(0, pages, per_part)]
+        total = int(probe.get(self.total_key) or 0)
+        pages = max(1, math.ceil(total / self.page_size))
+        per_part = math.ceil(pages / min(self.max_partitions, pages)) * self.page_size
+        starts = range(0, pages * self.page_size, per_part)
+        # The last range reads on until an empty page, as records may have been added since.
+        return [OffsetRange(start, start + per_part if start != starts[-1] else None, total) for start in starts]
 
     def read(self, partition: OffsetRange):
         fetcher = PageFetcher(self.options)
-        offset = partition.start
+        offset, before = partition.start, None
         while partition.end is None or offset < partition.end:
             size = self.page_size if partition.end is None else min(self.page_size, partition.end - offset)
             text, page = fetcher.get(offset, size)
@@ -110,11 +110,18 @@ class PagedApiReader(DataSourceReader):
                 page[self.record_key] = records
                 text = json.dumps(page, ensure_ascii=False)
             if not records:
-                if partition.end is not None:
-                    raise ValueError(f"{fetcher.endpoint} ended at offset {offset}, before the announced {partition.end}")
+                if offset < partition.announced:
+                    raise ValueError(f"{fetcher.endpoint} ended at offset {offset}, before the announced {partition.announced}")
+                if not partition.announced:
+                    # Without a total, the empty page is what shows that the pass is complete.
+                    yield (offset, text)
                 break
+            if records == before:
+                raise ValueError(f"{fetcher.endpoint} repeats its page at offset {offset}; does it page at all?")
             yield (offset, text)
-            offset += len(records)
+            if self.single:
+                break
+            offset, before = offset + len(records), records
 
 
 class PagedApiDataSource(DataSource):

@@ -46,7 +46,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``file_name, line`` for every line of the given files, in one scan."""
     if not paths:
         return spark.createDataFrame([], "file_name string, line string")
-    lines = spark.read.text(list(paths))
+    lines = spark.read.text(list(paths), lineSep="\n")
     return lines.select(base_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line"))
 
 
