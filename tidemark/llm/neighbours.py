@@ -77,7 +77,7 @@ def _packed(rows: DataFrame, most: int, name: str) -> DataFrame:
 
 
 def _best(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
-    """Each query's ``top`` nearest entries within every pair of packs."""
+    """Each query's ``top`` nearest entries among the pairs of packs in a batch."""
     for batch in batches:
         found = []
         for queries, entries in zip(batch.column("queries"), batch.column("entries"), strict=True):
@@ -86,11 +86,12 @@ def _best(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatc
             least = np.partition(near, -top, axis=1)[:, -top] if near.shape[1] > top else np.full(len(q), -2.0)
             row, column = np.nonzero(near >= np.maximum(least - 1e-12, -2)[:, None])
             scores = (q[row] * e[column]).sum(axis=1)  # summed alike for equal vectors, so ties stay ties
-            order = np.lexsort((entry_ids[column], -scores, row))
-            row, column, scores = row[order], column[order], scores[order]
-            first = np.arange(len(row)) - np.searchsorted(row, row) < top
-            found.append((query_ids[row[first]], entry_ids[column[first]], scores[first]))
+            found.append((query_ids[row], entry_ids[column], scores))
+        # Packs of one batch are reduced together, so few rows of a query are left to shuffle.
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        columns = [c[np.lexsort((columns[1], -columns[2], columns[0]))] for c in columns]
+        first = np.arange(len(columns[0])) - np.searchsorted(columns[0], columns[0]) < top
+        columns = [c[first] for c in columns]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
 
