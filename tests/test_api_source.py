@@ -98,7 +98,7 @@ def test_landed_endpoint_feeds_the_page_jobs(spark, tmp_folder):
     assert landed.count() == 3
     check = pg.run_check(spark.read.parquet(target)).first()
     assert (check.run_id, check.expected, check.received, check.status) == (7, 70, 70, "COMPLETE")
-    boards = api.complete_run_records(pg.counted_pages(spark.read.parquet(target)))
+    boards = api.complete_run_records(spark.read.parquet(target))
     assert boards.count() == 70
 
 

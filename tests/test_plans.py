@@ -45,7 +45,18 @@ def test_staging_and_flattening_have_no_python(spark, sf001):
 
 def test_latest_per_key_combines_before_the_shuffle(spark, sf001):
     text = plan_text(issues.current_issue_rows(spark.read.parquet(f"{sf001}/raw_issues.parquet")))
-    assert "partial_max_by" in text
+    assert "partial_max(struct(" in text
+    assert "max_by" not in text
+
+
+def test_page_bodies_are_not_shuffled(spark, sf001):
+    from tidemark.plans import api
+
+    for query in (api.page_run_check, api.page_record_counts, api.extract_page_records):
+        text = plan_text(query(spark, sf001))
+        shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", text, flags=re.M)
+        assert not any("body#" in columns for columns in shuffled)
+        assert query is api.extract_page_records or shuffled
 
 
 def test_page_and_line_scans_read_only_needed_columns(spark, sf001):

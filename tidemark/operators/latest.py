@@ -1,9 +1,9 @@
 """Keeping the latest version of each key, and merging batches by key.
 
-``latest_per_key`` picks one row per key by an ordering. It aggregates
-with ``max_by`` over a struct of the ordering columns, so Spark combines
-on the map side: a hot key is reduced within each task before the
-shuffle and never gathered whole into one task.
+``latest_per_key`` picks one row per key by an ordering. It takes the
+greatest struct of the ordering columns followed by the others, so every
+column travels once and Spark combines on the map side: a hot key is reduced
+within each task before the shuffle and never gathered whole into one task.
 
 ``merge_latest`` is the upsert used for "current" tables: it combines the
 stored rows of the keys a batch touches with the batch and keeps the
@@ -25,21 +25,22 @@ from tidemark.sinks.tables import read_or_none
 BUCKET = "_key_bucket"
 
 
-def order_key(*cols: Column | str) -> Column:
-    """A struct whose natural ordering is the tie-break order of ``cols``.
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the row whose ``order`` columns are greatest, NULL lowest.
 
-    Struct comparison is field by field with NULL lowest, so ``max`` of
-    this struct picks the row that is greatest in the listed order.
+    Rows that are equal in these are told apart by their other columns, so the
+    choice never depends on how the input is split.
     """
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the row whose ``order`` columns are greatest."""
-    ordering = order_key(*[(F.col(c) if isinstance(c, str) else c) for c in order])
-    payload = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    picked = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_row"))
-    return picked.select("_row.*")
+    leading, placed = [], set(keys)
+    for i, column in enumerate(order):
+        if not isinstance(column, str):
+            leading.append(column.alias(f"_order_{i}"))
+        elif column not in placed:
+            placed.add(column)
+            leading.append(F.col(f"`{column}`"))
+    others = [F.col(f"`{c}`") for c in df.columns if c not in placed]
+    picked = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(F.struct(*leading, *others)).alias("_row"))
+    return picked.select(*[F.col(f"`{c}`") if c in keys else F.col("_row").getField(c).alias(c) for c in df.columns])
 
 
 def merge_latest(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.running import running_sum
+from tidemark.session import stored
 
 # The envelope fields read from any page body; records stay JSON text.
 BODY_SCHEMA = (
@@ -45,13 +46,14 @@ def is_good(pages: DataFrame) -> Column:
 def counted_pages(pages: DataFrame) -> DataFrame:
     """Good pages, one per (run, request offset): the smallest page id.
 
-    A row-number window over (run_id, request_offset) keeps the body on
-    a single shuffle; duplicates of one offset are few, so no partition
-    holds more than a run offset's copies.
+    Surplus copies are found on their ids alone and stored. They are few, so
+    Spark, which then knows their size, can drop them without moving any body.
     """
     good = pages.filter(is_good(pages))
-    w = Window.partitionBy("run_id", "request_offset").orderBy("page_id")
-    return good.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    copies = Window.partitionBy("run_id", "request_offset").orderBy("page_id")
+    numbered = good.select("page_id", F.rank().over(copies).alias("_copy"))
+    surplus = stored(numbered.filter(F.col("_copy") > 1).select("page_id"))
+    return good.join(surplus, "page_id", "left_anti")
 
 
 def with_records(pages: DataFrame) -> DataFrame:
@@ -69,26 +71,36 @@ def page_records(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "run_id",
     return parsed.select(*keep, F.posexplode("records").alias("position", "value")).withColumn("position", F.col("position").cast("int"))
 
 
-def run_summary(counted: DataFrame) -> DataFrame:
-    """Per run: first page's total and size, received records, list checks.
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What checks need of every counted page, as a few numbers.
 
-    One aggregate over narrow per-page values (the bodies are dropped
-    first), combined on the map side, so a run with very many pages is
-    never gathered into one task.
+    Bodies are parsed where they are read; only the numbers are shuffled to
+    let the smallest page id of each (run, request offset) count.
     """
-    parsed = with_records(counted).select(
+    parsed = with_records(pages.filter(is_good(pages))).select(
         "run_id",
-        "endpoint",
         "request_offset",
-        "page_id",
-        "fetched_at",
-        "total",
-        "size",
-        F.coalesce(F.size("records"), F.lit(0)).alias("n_records"),
-        F.col("records").isNull().alias("missing_list"),
+        F.struct(
+            "page_id",
+            "endpoint",
+            "fetched_at",
+            "total",
+            "size",
+            F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("n_records"),
+            F.col("records").isNull().alias("missing_list"),
+        ).alias("_page"),
     )
+    return parsed.groupBy("run_id", "request_offset").agg(F.min("_page").alias("_page")).select("run_id", "request_offset", "_page.*")
+
+
+def run_summary(pages: DataFrame) -> DataFrame:
+    """Per run: first page's total and size, received records, list checks.
+
+    One aggregate over narrow per-page values, combined on the map side, so a
+    run with very many pages is never gathered into one task.
+    """
     first = F.struct("request_offset", "page_id")
-    return parsed.groupBy("run_id").agg(
+    return page_facts(pages).groupBy("run_id").agg(
         F.first("endpoint").alias("endpoint"),
         F.min_by("total", first).alias("first_total"),
         F.min_by("size", first).alias("first_size"),
@@ -112,7 +124,7 @@ def run_check(pages: DataFrame) -> DataFrame:
         F.count_if(~is_good(pages)).cast("bigint").alias("error_pages"),
         F.count_if(is_good(pages)).cast("bigint").alias("_good"),
     )
-    summary = run_summary(counted_pages(pages)).drop("endpoint")
+    summary = run_summary(pages).drop("endpoint")
     joined = all_pages.join(summary, "run_id", "left")
     expected = F.when(F.col("endpoint") == "sla", F.col("first_size")).otherwise(F.col("first_total"))
     received = F.coalesce(F.col("received"), F.lit(0))
@@ -146,11 +158,5 @@ def record_counts(pages: DataFrame) -> DataFrame:
     partitioned by (run, offset), each task sums its own slice, and the
     slices' totals (one row per task and run) give each slice its carry.
     """
-    counted = with_records(counted_pages(pages)).select(
-        "page_id",
-        "run_id",
-        "endpoint",
-        "request_offset",
-        F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
-    )
+    counted = page_facts(pages).select("page_id", "run_id", "endpoint", "request_offset", F.col("n_records").alias("records"))
     return running_sum(counted, "run_id", ["request_offset", "page_id"], "records", "next_offset")

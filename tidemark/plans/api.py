@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.values import epoch_millis_to_timestamp
 from tidemark.operators import envelope, pages as pg, shaping
 from tidemark.operators.latest import latest_per_key, merge_latest
-from tidemark.session import apply_defaults, cut_lineage, new_run_folder
+from tidemark.session import apply_defaults, cut_lineage, new_run_folder, stored
 from tidemark.sinks.tables import append, is_empty, read_or_none, replace
 from tidemark.sources.tables import read_table
 
@@ -67,15 +67,14 @@ def _land(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def complete_run_records(counted: DataFrame, expected: str = "first_total", every_list: bool = True) -> DataFrame:
+def complete_run_records(pages: DataFrame, expected: str = "first_total", every_list: bool = True) -> DataFrame:
     """Records of runs that are complete: they number at least the expected
     count (``first_total`` or ``first_size``) and, with ``every_list``, every
     counted page has its list. Columns: ``run_id, value, extract_date``."""
-    summary = pg.run_summary(counted)
     enough = F.col("received") >= F.col(expected)
-    complete = summary.filter(enough & (F.col("missing_list_pages") == 0) if every_list else enough).select("run_id", "extract_date")
-    records = pg.page_records(counted, keep=("run_id",))
-    return records.join(complete, "run_id", "inner").select("run_id", "value", "extract_date")
+    complete = pg.run_summary(pages).filter(enough & (F.col("missing_list_pages") == 0) if every_list else enough)
+    taken = pg.counted_pages(pages).join(stored(complete.select("run_id", "extract_date")), "run_id")
+    return pg.page_records(taken, keep=("run_id", "extract_date")).select("run_id", "value", "extract_date")
 
 
 def boards_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
@@ -86,7 +85,7 @@ def boards_load(spark: SparkSession, tables_dir: str, warehouse: str | None = No
     """
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "boards_load")
-    records = complete_run_records(pg.counted_pages(_pages(spark, tables_dir, "board")))
+    records = complete_run_records(_pages(spark, tables_dir, "board"))
     rows = records.select(
         "run_id",
         json_field(F.col("value"), "$.id").try_cast("bigint").alias("board_id"),
@@ -101,7 +100,7 @@ def sla_records_load(spark: SparkSession, tables_dir: str, warehouse: str | None
     """Land service-level records of every complete sized run (``size`` announced)."""
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "sla_records_load")
-    records = complete_run_records(pg.counted_pages(_pages(spark, tables_dir, "sla")), expected="first_size", every_list=False)
+    records = complete_run_records(_pages(spark, tables_dir, "sla"), expected="first_size", every_list=False)
     rows = records.select("run_id", json_field(F.col("value"), "$.id").try_cast("bigint").alias("issue_id"), "value", "extract_date")
     return _land(rows, f"{root}/raw_sla", "run_id")
 
@@ -119,7 +118,7 @@ def projects_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
         F.min(F.when(F.size("records") == 0, F.col("request_offset"))).alias("_end"),
         F.min("fetched_at").alias("extract_date"),
     )
-    complete = ends.filter(F.col("_end").isNotNull())
+    complete = stored(ends.filter(F.col("_end").isNotNull()))
     taken = counted.join(complete, "run_id", "inner").filter(F.col("request_offset") < F.col("_end"))
     rows = taken.select("run_id", "extract_date", F.explode("records").alias("value")).select(
         "run_id", json_field(F.col("value"), "$.key").alias("project_key"), "value", "extract_date"
@@ -128,9 +127,9 @@ def projects_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
 
 
 def _search_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    counted = pg.counted_pages(_pages(spark, tables_dir, "search"))
-    summary = pg.run_summary(counted)
-    records = pg.page_records(counted, keep=("run_id",)).select(
+    pages = _pages(spark, tables_dir, "search")
+    summary = pg.run_summary(pages)
+    records = pg.page_records(pg.counted_pages(pages), keep=("run_id",)).select(
         "run_id",
         json_field(F.col("value"), "$.id").try_cast("bigint").alias("id"),
         json_field(F.col("value"), "$.key").alias("key"),
