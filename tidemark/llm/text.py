@@ -47,7 +47,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, text: str, size: int = 4 << 20):
+def slices(batch: pa.RecordBatch, text: str, size: int = 1 << 20):
     """Cut a batch into runs of rows with about ``size`` bytes of text each, one row at least."""
     _, bounds = utf8(batch.column(text))
     start = 0
