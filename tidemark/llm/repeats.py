@@ -28,7 +28,9 @@ from tidemark.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SECTION = 1 << 20
+# How many windows are hashed at a time, and how many cells are looked at together: these bound a task's memory.
+SECTION = 1 << 18
+CELLS = 1024
 TEXT_ID = ("_id1", "_id2")
 
 
@@ -150,12 +152,19 @@ def _spans(cells: pa.Table, cell: np.ndarray, number: np.ndarray, length: int) -
     return pa.RecordBatch.from_arrays(columns, [*TEXT_ID, "begin", "end"])
 
 
-def _by_gram(batches: Iterator[pa.RecordBatch], length: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of cells in smaller ones, as each cell expands to hundreds of windows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, CELLS):
+            yield batch.slice(at, CELLS)
+
+
+def _by_gram(batches: Iterator[pa.RecordBatch], length: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Search rows that come ordered by gram, a few whole grams at a time."""
     powers, held = Powers(), []
-    for batch in batches:
+    for batch in _parts(batches):
         held.append(batch)
-        if sum(b.get_total_buffer_size() for b in held) < size:
+        if sum(b.nbytes for b in held) < size:
             continue
         cells = pa.Table.from_batches(held)
         grams = cells.column("gram").to_numpy()
@@ -170,7 +179,7 @@ def _by_gram(batches: Iterator[pa.RecordBatch], length: int, size: int = 4 << 20
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """One row per window of each cell, with the window's hash."""
     powers = Powers()
-    for batch in batches:
+    for batch in _parts(batches):
         cells = pa.Table.from_batches([batch])
         data, cell, number, start = _expanded(cells)
         begin = cells.column("first").to_numpy()[cell] + number
