@@ -44,8 +44,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     labels (observed while checkpointing) proves convergence. Returns
     ``id, component_id, component_size``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
+    # Both directions come from one reading: links computed twice may differ, and a one-way link joins nothing.
+    turned = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = edges.filter(F.col("src") != F.col("dst")).select(F.inline(F.array(F.struct("src", "dst"), turned)))
+    links = cut_lineage(both.distinct())
     ids = links.select(F.col("src").alias("id"))
     if nodes is not None:
         ids = ids.unionByName(nodes.select("id"))
