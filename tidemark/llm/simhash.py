@@ -99,7 +99,8 @@ def close_links(distinct: DataFrame, max_bits: int = 3, blocks: int = 6, tile: i
     a spanning forest, not all pairs, so components are exact while a dense
     group of near copies yields as many links as members. A value shared by more
     than ``tile`` fingerprints is cut into tiles and every pair of tiles is
-    searched as a group of its own, which bounds what one group holds.
+    searched as a group of its own, which bounds what one group holds. Groups are
+    sorted, so a task that runs again after a lost executor gives the same links.
     """
     widths = [64 * (i + 1) // blocks - 64 * i // blocks for i in range(blocks)]
     starts = [sum(widths[:i]) for i in range(blocks)]
@@ -113,7 +114,7 @@ def close_links(distinct: DataFrame, max_bits: int = 3, blocks: int = 6, tile: i
     tiled = keyed.join(large, ["choice", "value"], "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
     tiled = tiled.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    groups = tiled.groupBy("choice", "value", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).agg(F.collect_list("fingerprint").alias("fingerprints"))
+    groups = tiled.groupBy("choice", "value", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).agg(F.sort_array(F.collect_list("fingerprint")).alias("fingerprints"))
     return groups.filter(F.size("fingerprints") > 1).select("fingerprints").mapInArrow(lambda batches: _spanning_links(batches, max_bits), "src bigint, dst bigint")
 
 
