@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.values import epoch_millis_to_timestamp
+from tidemark.functions.values import epoch_millis_to_timestamp, week_start
 from tidemark.operators import envelope, pages as pg, shaping
 from tidemark.operators.latest import latest_per_key, merge_latest
 from tidemark.session import apply_defaults, cut_lineage, new_run_folder, stored
@@ -384,6 +384,25 @@ def visitor_daily_active_approx(spark: SparkSession, tables_dir: str, lg_config_
     return daily.select("day", "account_id", "records", F.hll_sketch_estimate("visitors_sketch").cast("bigint").alias("visitors_approx"))
 
 
+def visitor_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each first-visit week's visitors come back in which later week.
+
+    Visits are reduced to one row per visitor and week first, so runs that
+    overlap or repeat count once.
+    """
+    apply_defaults(spark)
+    records = visitor_records(_pages(spark, tables_dir)).filter(F.col("visitor_id").isNotNull())
+    visits = records.select("visitor_id", F.explode(F.array("first_visit", "last_visit")).alias("visit")).filter(F.col("visit").isNotNull())
+    weeks = visits.groupBy("visitor_id").agg(F.collect_set(week_start(F.col("visit"))).alias("weeks"))
+    seen = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    week_no = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")
+    counts = seen.groupBy("cohort_week", week_no).agg(F.count(F.lit(1)).alias("visitors"))
+    # Every visitor of a cohort has a visit in its first week.
+    cohort = F.max(F.when(F.col("week_no") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_week"))
+    sized = counts.withColumn("cohort_visitors", cohort)
+    return sized.withColumn("retention", F.col("visitors") / F.col("cohort_visitors"))
+
+
 def account_visitor_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per analytics account: linked CRM account, distinct visitors, last visit."""
     apply_defaults(spark)
@@ -612,6 +631,18 @@ SELECT CAST(timezone('UTC', last_visit) AS DATE) AS day, account_id, count(*) AS
 FROM ({VISITOR_RECORDS_SQL}) GROUP BY 1, 2
 """
 
+VISITOR_RETENTION_SQL = f"""
+WITH visits AS (
+    SELECT DISTINCT visitor_id, CAST(date_trunc('week', timezone('UTC', visit)) AS DATE) AS week
+    FROM (SELECT visitor_id, unnest([first_visit, last_visit]) AS visit FROM ({VISITOR_RECORDS_SQL}) WHERE visitor_id IS NOT NULL)
+    WHERE visit IS NOT NULL
+), cohorts AS (SELECT visitor_id, min(week) AS cohort_week FROM visits GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_visitors FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS week_no, count(*) AS visitors, cohort_visitors,
+       count(*) / any_value(cohort_visitors) AS retention
+FROM visits JOIN cohorts USING (visitor_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2, 4
+"""
+
 ACCOUNT_VISITOR_ROLLUP_SQL = f"""
 WITH accounts AS (
     SELECT json_extract_string(value, '$.accountId') AS account_id, json_extract_string(value, '$.metadata.agent.crm_id') AS crm_id

@@ -76,13 +76,12 @@ def leads_current(spark: SparkSession, tables_dir: str, warehouse: str | None =
     return current.select(*LEADS.columns, "file_name")
 
 
-def leads_stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each lead's buying-stage changes across successive deliveries."""
-    apply_defaults(spark)
+def _stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = lead_rows(spark, tables_dir, with_position=True).filter(F.col("crm_lead_id").isNotNull())
     w = Window.partitionBy("crm_lead_id").orderBy("modified_at", "file_name", "line_no")
     seq = rows.select(
         "crm_lead_id",
+        "vendor_mid",
         "buying_stage",
         "date",
         "file_name",
@@ -98,9 +97,41 @@ def leads_stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_date(F.col("date")).alias("changed_on"),
         "file_name",
         "line_no",
+        "vendor_mid",
     )
 
 
+def leads_stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's buying-stage changes across successive deliveries."""
+    apply_defaults(spark)
+    return _stage_changes(spark, tables_dir).drop("vendor_mid")
+
+
+# Buying stages from first to last.
+STAGES = ("Target", "Awareness", "Consideration", "Decision", "Purchase")
+
+
+def keyword_stage_influence(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Which keywords a company researched in the ``days`` before its leads advanced a stage.
+
+    Advances are counted per company, stage and day, and research is reduced to one
+    row per company, keyword and day. Both meet on company and day, so a busy
+    company is spread over its days.
+    """
+    apply_defaults(spark)
+    place = F.array(*map(F.lit, STAGES))
+    before, after = (F.array_position(place, F.col(c)) for c in ("from_stage", "to_stage"))
+    ahead = _stage_changes(spark, tables_dir).filter((before > 0) & (after > before) & F.col("changed_on").isNotNull() & F.col("vendor_mid").isNotNull())
+    advances = ahead.groupBy("vendor_mid", "to_stage", "changed_on").agg(F.count(F.lit(1)).alias("advances"))
+    reach = F.sequence(F.date_sub("changed_on", days), F.date_sub("changed_on", 1))
+    research = intent_rows(spark, tables_dir).select("vendor_mid", "keyword_researched", parse_date(F.col("date_researched")).alias("day"))
+    research = research.filter(F.col("keyword_researched").isNotNull() & F.col("day").isNotNull()).distinct()
+    met = advances.withColumn("day", F.explode(reach)).join(research, ["vendor_mid", "day"])
+    once = met.select("keyword_researched", "to_stage", "vendor_mid", "changed_on", "advances").distinct()
+    companies = once.groupBy("keyword_researched", "to_stage", "vendor_mid").agg(F.sum("advances").alias("advances"))
+    return companies.groupBy("keyword_researched", "to_stage").agg(F.sum("advances").alias("advances"), F.count(F.lit(1)).alias("companies"))
+
+
 def intent_keyword_reach_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts per keyword (HyperLogLog++), exact row counts."""
     apply_defaults(spark)
@@ -298,6 +329,23 @@ SELECT crm_lead_id, from_stage, buying_stage AS to_stage, {_DATE.format('date')}
 FROM seq WHERE n > 1 AND from_stage IS DISTINCT FROM buying_stage
 """
 
+KEYWORD_STAGE_INFLUENCE_SQL = f"""
+WITH seq AS (
+    SELECT vendor_mid, buying_stage, {_DATE.format('date')} AS changed_on, file_name, line_no, lag(buying_stage) OVER w AS from_stage
+    FROM ({LEAD_ROWS_SQL}) WHERE crm_lead_id IS NOT NULL
+    WINDOW w AS (PARTITION BY crm_lead_id ORDER BY modified_at, file_name, line_no)
+), stages AS (SELECT unnest(['Target', 'Awareness', 'Consideration', 'Decision', 'Purchase']) AS stage, unnest(range(5)) AS place),
+advances AS (
+    SELECT seq.* FROM seq JOIN stages a ON a.stage = from_stage JOIN stages b ON b.stage = buying_stage WHERE b.place > a.place
+), research AS (
+    SELECT DISTINCT vendor_mid, keyword_researched, {_DATE.format('date_researched')} AS day
+    FROM ({INTENT_ROWS_SQL}) WHERE keyword_researched IS NOT NULL
+)
+SELECT keyword_researched, buying_stage AS to_stage, count(DISTINCT (file_name, line_no)) AS advances, count(DISTINCT vendor_mid) AS companies
+FROM advances JOIN research USING (vendor_mid)
+WHERE date_diff('day', day, changed_on) BETWEEN 1 AND 30 GROUP BY 1, 2
+"""
+
 LATE_ROWS_SQL = f"""
 WITH dated AS (
     SELECT file_name, crm_account_id, keyword_researched, {_DATE.format('date_researched')} AS date_researched,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import graph, nested
 from tidemark.operators.latest import latest_per_key, merge_latest
+from tidemark.operators.running import running_sum
+from tidemark.plans.layers import account_parent_rollup, accounts_silver_build
 from tidemark.session import apply_defaults, new_run_folder
 from tidemark.sinks.tables import replace
 from tidemark.sources.tables import read_table
@@ -191,6 +193,80 @@ def issue_daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return expanded.filter(F.col("day") <= last_day).select("day", "project", "status", F.col("issues").cast("bigint"))
 
 
+def issue_periods(states: DataFrame) -> DataFrame:
+    """One row per period in which an issue's status, priority and assignee stayed the same.
+
+    ``states`` has one row per issue and ``extract_date``. A state that comes back
+    later opens a new period.
+    """
+    issue = F.from_json(F.col("value"), ISSUE_SCHEMA)
+    rows = states.select("id", "extract_date", issue.alias("issue")).select(
+        "id",
+        "extract_date",
+        F.col("issue.key").alias("key"),
+        F.struct(
+            F.col("issue.fields.status.name").alias("status"),
+            F.col("issue.fields.priority.name").alias("priority"),
+            F.col("issue.fields.assignee.accountId").alias("assignee"),
+        ).alias("state"),
+    )
+    in_time = Window.partitionBy("id").orderBy("extract_date")
+    opens = ~F.lag("state").over(in_time).eqNullSafe(F.col("state"))
+    numbered = rows.withColumn("_opens", opens.cast("int")).withColumn("_period", F.sum("_opens").over(in_time))
+    periods = numbered.groupBy("id", "_period").agg(
+        F.min("extract_date").alias("valid_from"), F.max_by("key", "extract_date").alias("key"), F.min("state").alias("state")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    dated = periods.withColumn("valid_to", until)
+    return dated.select("id", "valid_from", "valid_to", "key", "state.*", F.col("valid_to").isNull().alias("is_current"))
+
+
+def merge_issue_states(batch: DataFrame, target: str) -> DataFrame:
+    """Merge history rows into the table of issue states at ``target``; return all periods.
+
+    The table keeps one row per issue and extract date, and periods follow from it.
+    So a late row corrects the periods around it, and a repeated one changes nothing.
+    """
+    parsed = batch.withColumn("id", F.get_json_object("value", "$.id").try_cast("bigint")).filter(F.col("id").isNotNull())
+    rows = parsed.select("id", "extract_date", "load_date", "value")
+    return issue_periods(merge_latest(rows, target, ["id", "extract_date"], ["load_date", "value"]))
+
+
+def issue_history_scd2(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The issue dimension with history, from the whole issue history."""
+    apply_defaults(spark)
+    root = warehouse or new_run_folder(spark, "issue_history_scd2")
+    return merge_issue_states(read_table(spark, tables_dir, "raw_issues"), f"{root}/issue_states")
+
+
+def account_issue_exposure(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Customer groups ranked by the open issues that concern them, with their revenue.
+
+    Accounts are rolled up to their ultimate parent. An account without one, or one
+    that only issues know, is a group of its own.
+    """
+    apply_defaults(spark)
+    root = warehouse or new_run_folder(spark, "account_issue_exposure")
+    parents = account_parent_rollup(spark, tables_dir).select("account_id", "ultimate_parent_id")
+    group = F.coalesce("ultimate_parent_id", "account_id").alias("group_id")
+    fields = F.col("issue.fields")
+    still_open = _current_records(spark, tables_dir).filter(~fields["status"]["statusCategory"]["key"].eqNullSafe(F.lit("done")))
+    concerned = still_open.select(
+        "id", tracker_time(fields["created"]).alias("created"), F.explode(F.array_distinct(fields["customfield_10050"])).alias("account_id")
+    ).filter(F.col("account_id").isNotNull())
+    exposed = concerned.join(parents, "account_id", "left").groupBy(group).agg(
+        F.count_distinct("account_id").alias("accounts"), F.count_distinct("id").alias("open_issues"), F.min("created").alias("oldest_created")
+    )
+    accounts = accounts_silver_build(spark, tables_dir, root).join(parents, "account_id", "left")
+    worth = accounts.groupBy(group).agg(
+        F.max(F.when(F.col("account_id") == F.coalesce("ultimate_parent_id", "account_id"), F.col("account_name"))).alias("group_name"),
+        F.sum("annual_revenue").alias("annual_revenue"),
+    )
+    rows = exposed.join(worth, "group_id", "left").withColumns({"_all": F.lit(1), "_fewest": -F.col("open_issues")})
+    ranked = running_sum(rows, "_all", ["_fewest", "group_id"], "_all", "exposure_rank")
+    return ranked.select("group_id", "group_name", "accounts", "open_issues", "oldest_created", "annual_revenue", "exposure_rank")
+
+
 def issue_account_count_writeback(spark: SparkSession, tables_dir: str, warehouse: str | None = None, base_url: str | None = None) -> DataFrame:
     """Send each current issue's number of linked CRM accounts back to the tracker.
 
@@ -237,3 +313,24 @@ SELECT id, key, status, updated, extract_date, value FROM (
 ) WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, load_date DESC, value COLLATE "C" DESC) = 1
 """
+
+ISSUE_HISTORY_SQL = """
+WITH states AS (
+    SELECT TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id, extract_date, json_extract_string(value, '$.key') AS key,
+           json_extract_string(value, '$.fields.status.name') AS status, json_extract_string(value, '$.fields.priority.name') AS priority,
+           json_extract_string(value, '$.fields.assignee.accountId') AS assignee
+    FROM raw_issues WHERE TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, extract_date ORDER BY load_date DESC, value COLLATE "C" DESC) = 1
+), marked AS (
+    SELECT *, row_number() OVER w = 1 OR lag(status) OVER w IS DISTINCT FROM status OR lag(priority) OVER w IS DISTINCT FROM priority
+              OR lag(assignee) OVER w IS DISTINCT FROM assignee AS opens
+    FROM states WINDOW w AS (PARTITION BY id ORDER BY extract_date)
+), numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY id ORDER BY extract_date) AS period FROM marked),
+periods AS (
+    SELECT id, min(extract_date) AS valid_from, last(key ORDER BY extract_date) AS key, any_value(status) AS status,
+           any_value(priority) AS priority, any_value(assignee) AS assignee
+    FROM numbered GROUP BY id, period
+)
+SELECT *, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM periods WINDOW w AS (PARTITION BY id ORDER BY valid_from)
+"""

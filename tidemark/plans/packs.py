@@ -61,7 +61,7 @@ class PackTargets:
 
     @property
     def fact_view(self) -> str:
-        return f"fact_{self.spec.name}"
+        return "fact_predictive_leads" if self.spec is LEADS else f"fact_{self.spec.name}"
 
 
 def staging_frame(raw: DataFrame, spec: PackSpec, load_date: dt.datetime, loaded_by: str | None) -> DataFrame:
@@ -170,6 +170,45 @@ def leads_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     return _ingest(spark, tables_dir, LEADS, warehouse, run_time, loaded_by)
 
 
+def publish_mart(spark: SparkSession, spec: PackSpec, targets: PackTargets, staging: str, marts: str) -> str:
+    """Put a pack's staging table and its fact view in the catalog; return the view's name.
+
+    The staging table stays where the load wrote it. A later load shows in the view,
+    which any session on the catalog can read.
+    """
+    columns = fact_columns(spec)
+    if read_or_none(spark, targets.staging) is None:
+        types = ", ".join(f"{c} string" for c in spec.columns) + ", load_date timestamp, loaded_by string"
+        append(spark.createDataFrame([], types), targets.staging)
+    table, view = f"{staging}.stg_{spec.name}", f"{marts}.{targets.fact_view}"
+    for schema in (staging, marts):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{targets.staging}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=targets.staging, source="parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(f'`{c}`' for c in columns)} FROM {table}")
+    return view
+
+
+def marts_publish(spark: SparkSession, tables_dir: str, warehouse: str | None = None, staging: str = "staging", marts: str = "marts") -> DataFrame:
+    """Load both packs, publish their fact views, and report on both from another session.
+
+    One row per company: how many intent and lead rows the views hold of it.
+    """
+    root = warehouse or new_run_folder(spark, "marts_publish")
+    views = []
+    for spec, load in ((INTENT, intent_ingest), (LEADS, leads_ingest)):
+        load(spark, tables_dir, root)
+        views.append(publish_mart(spark, spec, PackTargets(root, spec), staging, marts))
+    reader = spark.newSession()
+    apply_defaults(reader)
+    intent, leads = (reader.table(v).select("vendor_mid") for v in views)
+    both = intent.withColumns({"i": F.lit(1), "l": F.lit(0)}).unionByName(leads.withColumns({"i": F.lit(0), "l": F.lit(1)}))
+    return both.groupBy("vendor_mid").agg(F.sum("i").alias("intent_rows"), F.sum("l").alias("lead_rows"))
+
+
 def pack_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pack file, line counts by class and whether the ledger holds it."""
     apply_defaults(spark)
