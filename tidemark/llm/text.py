@@ -5,13 +5,17 @@ All functions work on the UTF-8 bytes of a whole batch of texts at once.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql.types import StructType
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Space, tab, line feed, vertical tab, form feed, carriage return: also what bytes.split() splits on.
 SPACES = b" \t\n\r\x0b\x0c"
 WORD = "[^\\x20\\x09-\\x0D]+"
