@@ -32,6 +32,17 @@ def test_bad_hosts_are_blocked_beyond_their_labelled_pages(spark):
     assert found["http://good.net/de/1"].rule is None
 
 
+def test_hosts_without_a_blocked_page_are_allowed_among_bad_ones(spark):
+    # Invented urls: most pages are blocked, but none of the quiet hosts.
+    rows = [f"http://h{i % 20}.bad{i % 4}.net/es/{i}" for i in range(2000)]
+    quiet = [f"http://{host}/de/{i}" for host in ("quiet.org", "quiet.net", "quiet.bad1.net") for i in range(3)]
+    mixed = [f"http://mixed.net/{'es' if i % 4 == 0 else 'de'}/{i}" for i in range(200)]
+    found = {r.url: r for r in judge_urls(spark.createDataFrame([(u,) for u in rows + quiet + mixed], "url string"), RULES).collect()}
+    assert {found[u].verdict for u in quiet} == {"allow"}
+    assert {found[u].verdict for u in mixed if "/de/" in u} == {"allow"}
+    assert {found[u].verdict for u in rows} == {"block"}
+
+
 def test_reputation_is_shrunk_towards_the_domain(spark):
     outcomes = [("a.site.org", True)] * 50 + [("b.site.org", False)] + [("c.other.org", False)] * 50 + [("d.other.org", None)]
     shares = {r.host: (r.pages, r.bad_share, r.bad_low) for r in reputations(spark.createDataFrame(outcomes, "host string, blocked boolean")).collect()}
