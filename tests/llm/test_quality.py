@@ -41,6 +41,20 @@ def test_limits_follow_the_group(spark):
     assert dropped == {2000, 2002, 2003}
 
 
+def test_limits_follow_the_spread(spark):
+    # Invented texts of 100 words, some with a symbol: none in "clean", up to ten in "varied".
+    def text(i, marked):
+        return " ".join(f"w{100 + i}x{k}{'#' if k < marked else ''}" for k in range(100))
+
+    rows = [(i, text(i, 0), "en", "clean") for i in range(200)] + [(1000 + i, text(i, i % 11), "en", "varied") for i in range(200)]
+    rows += [(2000, text(300, 35), "en", "clean"), (2001, text(301, 35), "en", "varied")]
+    counted = add_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    ranges = limits(counted)
+    high = {r._source: r.symbol_share_high for r in ranges.collect()}
+    assert high["varied"] > 2 * high["clean"]
+    assert {r.doc_id for r in judge(counted, ranges).filter("not kept").collect()} == {2000}
+
+
 def test_empty_table(spark):
     counted = add_counts(spark.createDataFrame([], "doc_id long, text string, lang string, source string"))
     assert judge(counted, limits(counted)).count() == 0

@@ -25,13 +25,14 @@ SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(set(range(256)) - set(SYMBOLS))
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
-# Measures and the least spread that counts as one: where nearly all texts of a
-# group agree, small differences from them mean nothing.
+# Measures, the outer quantile that bounds their ordinary values, and the least spread
+# that counts as one. Junk may make up a tenth of a group, so the quantile lies further in
+# for what marks junk; good texts repeat themselves too, a few of them much more than most.
 MEASURES = {
-    "word_length": ("try_divide(word_chars, n_words)", 0.5),
-    "symbol_share": ("try_divide(n_symbols, n_words)", 0.05),
-    "dup_line_share": ("try_divide(n_dup_lines, n_words)", 0.02),
-    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.05),
+    "word_length": ("try_divide(word_chars, n_words)", 0.85, 0.1),
+    "symbol_share": ("try_divide(n_symbols, n_words)", 0.85, 0.02),
+    "dup_line_share": ("try_divide(n_dup_lines, n_words)", 0.98, 0.005),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.98, 0.01),
 }
 
 
@@ -75,15 +76,15 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def limits(counted: DataFrame, groups: tuple[str, ...] = ("lang", "source"), reach: float = 8.0, least: int = 100) -> DataFrame:
+def limits(counted: DataFrame, groups: tuple[str, ...] = ("lang", "source"), reach: float = 4.0, least: int = 100) -> DataFrame:
     """Each group's range of ordinary values, one row per group.
 
-    A range is the middle half of the group's values, widened by ``reach`` times
-    its width on both sides. Texts that fail the base rules don't count. Sketches
+    A range lies between two outer quantiles of the group's values, widened by ``reach``
+    times their distance on both sides. Texts that fail the base rules don't count. Sketches
     merge, so a group of under ``least`` texts uses the merged sketch of its first
     group column (its language), and that of all texts if this is small too.
     """
-    measured = counted.filter(~base_failed()).select(*groups, *[F.expr(f"cast({sql} as double)").alias(m) for m, (sql, _) in MEASURES.items()])
+    measured = counted.filter(~base_failed()).select(*groups, *[F.expr(f"cast({sql} as double)").alias(m) for m, (sql, _, _) in MEASURES.items()])
     fine = measured.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
 
     def merged(by: tuple[str, ...], suffix: str) -> DataFrame:
@@ -91,9 +92,9 @@ def limits(counted: DataFrame, groups: tuple[str, ...] = ("lang", "source"), rea
 
     wide = fine.join(merged(groups[:1], "_1"), F.col(groups[0]).eqNullSafe(F.col(f"{groups[0]}_1")), "left").crossJoin(F.broadcast(merged((), "_all")))
     ranges = []
-    for measure, (_, spread) in MEASURES.items():
+    for measure, (_, outer, spread) in MEASURES.items():
         sketch = F.when(F.col("_n") >= least, F.col(measure)).when(F.col("_n_1") >= least, F.col(f"{measure}_1")).otherwise(F.col(f"{measure}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (1 - outer, outer))
         room = reach * F.greatest(high - low, F.lit(spread))
         ranges += [(low - room).alias(f"{measure}_low"), (high + room).alias(f"{measure}_high")]
     return wide.select(*[F.col(g).alias(f"_{g}") for g in groups], *ranges)
@@ -105,7 +106,7 @@ def judge(counted: DataFrame, ranges: DataFrame, groups: tuple[str, ...] = ("lan
     for g in groups:
         same &= counted[g].eqNullSafe(ranges[f"_{g}"])
     ordinary = F.lit(True)
-    for measure, (sql, _) in MEASURES.items():
+    for measure, (sql, _, _) in MEASURES.items():
         value = F.expr(f"{sql}")
         ordinary &= F.coalesce(value.between(F.col(f"{measure}_low"), F.col(f"{measure}_high")), F.lit(True))
     joined = counted.join(ranges, same, "left")
