@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.suffix_tree import Tree, score_texts
+from tidemark.llm.suffix_tree import END, fit, followed_by, score_texts
+from tidemark.llm.text import Powers, lower_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -36,11 +38,11 @@ def written(n):
     return rows
 
 
-@pytest.mark.parametrize(("words", "share"), [(2046, 1e-6), (20, 0.004)])
-def test_scores(spark, words, share):
+@pytest.mark.parametrize("share", [1e-6, 0.004])
+def test_scores(spark, share):
     rows = [*written(400), (1001, None), (1002, " \t"), (1003, "É É é Ab"), (1005, "never seen words"), (1006, "b1 " * 30_000)]
     frame = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, score int").repartition(3)
-    found = score_texts(frame, F.col("doc_id") % 5 == 0, words=words, common_share=share).collect()
+    found = score_texts(frame, F.col("doc_id") % 5 == 0, common_share=share).collect()
     assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in found} == base_scores(rows)
     held_out = [r for r in found if r.held_out and r.doc_id < 1000]
     assert len(held_out) == 80
@@ -48,16 +50,36 @@ def test_scores(spark, words, share):
     assert all(r.score < 0 for r in found)
 
 
-def test_every_state_has_a_distribution():
+def test_every_state_has_a_distribution(spark):
+    # Invented texts of four words, each of which tells much about the next.
     rng = np.random.default_rng(11)
-    tree = Tree(np.arange(1, 5, dtype=np.uint64), np.full(6, 1 / 6))
-    for length in (1, 2):
-        codes = rng.choice(6 ** (length + 1), 30, replace=False)
-        tree.grow(codes, rng.integers(1, 5000, 30), length)
-    assert all(len(level.states) for level in tree.levels)
-    for context in range(36):
-        sums = tree.probabilities(np.arange(6), [np.full(6, context // 6), np.full(6, context)]).sum()
-        assert sums == pytest.approx(1)
+    texts = [" ".join("abcd"[(i + k * k + (rng.random() < 0.2)) % 4] for k in range(30)) for i in range(400)]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = {w: lower_words(pa.array([w]), Powers()).hashes[0] for w in "abcd"}
+    seen = {words[w]: sum(t.count(w) for t in texts) for w in "abcd"} | {np.uint64(END): len(texts)}
+    counts = spark.createDataFrame([(int(np.int64(w.view(np.int64))), n) for w, n in seen.items()], "word long, n long")
+    total = sum(seen.values())
+    weights, states = fit(frame, counts, total, len(seen))
+    found = {r.key: r.weight for r in weights.collect()}
+    key = lambda context, symbol: int(followed_by(np.array([context]), np.uint64(symbol)).view(np.int64)[0])
+    root = {s: (n + 0.1) / (total + 0.1 * (len(seen) + 1)) for s, n in seen.items()} | {np.uint64(7): 0.1 * 1 / (total + 0.1 * (len(seen) + 1))}
+    assert len(states) == 2
+    for context in words.values():
+        assert key(context, 0) in found
+        assert sum(p * 10 ** (found[key(context, 0)] + found.get(key(context, s), 0)) for s, p in root.items()) == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_words_and_longer_contexts_count(spark):
+    # Invented texts: each of 3,000 words is followed by its own partner, 60 times; the word
+    # after "y" depends on the word before it.
+    rng = np.random.default_rng(12)
+    pairs = [f"w{i} v{i}" for i in rng.permutation(np.repeat(np.arange(3000), 60))]
+    rows = [(i, " ".join(pairs[i * 100 : i * 100 + 100])) for i in range(1800)]
+    rows += [(2000 + i, " ".join(f"{'pq'[k]} y {'rs'[k]}" for k in rng.integers(0, 2, 50))) for i in range(400)]
+    rows += [(5000, "w7 v7"), (5001, "w7 v8"), (5002, "p y r"), (5003, "p y s")]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 5000).filter("held_out").collect()}
+    assert found[5000] > found[5001] + 2
+    assert found[5002] > found[5003] + 1
 
 
 def test_empty_table(spark):

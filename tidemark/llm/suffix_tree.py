@@ -1,20 +1,23 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's symbols are the most frequent words, one class for all other words, and the
-end of a text. A context (the last one or more symbols) becomes a state if what follows
-it differs significantly from what follows its longest shorter state. A state's
-next-symbol distribution is smoothed towards that state's. A text's probability is the
-product over its tokens, each given the longest suffix of the text so far that is a state.
-
-A word of the open class is drawn by its own corpus frequency. The counts of common
-words travel to every task; those of all others are joined.
+The tree's symbols are all words of the corpus and the end of a text. A context (the last
+one or more symbols) becomes a state if it occurs often enough to tell and what follows it
+differs significantly from what follows its longest shorter state. A state's next-symbol
+distribution is smoothed towards that state's. A text's probability is the product over
+its tokens, each given the longest suffix of the text so far that is a state.
+
+The tree is a table. With n(c, s) occurrences of symbol s after state c, n(c) of c, and
+p the probability of s in the shorter state, the smoothed (n(c, s) + P p) / (n(c) + P) is
+p times P / (n(c) + P) times 1 + n(c, s) / (P p). So a text's log probability is that of
+its words by frequency, plus one weight for each state and one for each state and follower
+that it holds, and these are joined by their hashes.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +25,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import Powers, Words, lower_words, slices
+from tidemark.llm.text import Powers, Words, lower_words, mixed, slices
 from tidemark.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Weight of the parent's distribution in a state's, in occurrences.
+# Weight of the shorter state's distribution in a state's, in occurrences.
 PRIOR = 50.0
 # What an unseen word counts as.
 UNSEEN = 0.1
+# The symbol of a text's end; before its first word, a text holds ends too.
+END = 1
+# Filters of context hashes have 2**SLOT_BITS slots, whatever the number of contexts.
+SLOT_BITS = 22
 
 
 def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,176 +48,177 @@ def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, table[at] == values
 
 
-def tally(values: np.ndarray) -> list[pa.Array]:
-    """Distinct values and how often each occurs."""
-    found, counts = np.unique(values, return_counts=True)
-    return [pa.array(found.view(np.int64)), pa.array(counts)]
-
-
-@dataclass
-class Level:
-    """The states of one context length, and how often each symbol follows them."""
-
-    states: np.ndarray
-    totals: np.ndarray
-    followed: np.ndarray
-    counts: np.ndarray
-
-
-@dataclass
-class Tree:
-    """Symbols 1 to n are ``words``; 0 is any other word and n + 1 the end of a text."""
-
-    words: np.ndarray
-    root: np.ndarray = field(default_factory=lambda: np.ones(0))
-    levels: list[Level] = field(default_factory=list)
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + 2
-
-    def symbols(self, hashes: np.ndarray, rows: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbols of a batch of texts with their ends, each one's text, and the words' places."""
-        at, known = find(self.words, hashes)
-        places = np.arange(len(hashes)) + rows
-        out = np.full(len(hashes) + texts, self.size - 1)
-        out[places] = np.where(known, at + 1, 0)
-        return out, np.repeat(np.arange(texts), np.bincount(rows, minlength=texts) + 1), places
-
-    def contexts(self, symbols: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
-        """The code of the ``length`` symbols before each; before its first word, a text holds ends."""
-        out = np.zeros(len(symbols), np.int64)
-        for back in range(1, length + 1):
-            before = np.full(len(symbols), self.size - 1)
-            same = rows[back:] == rows[:-back]
-            before[back:][same] = symbols[:-back][same]
-            out = out * self.size + before
-        return out
-
-    def probabilities(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-        """Each symbol's probability given the longest of its contexts that is a state."""
-        out = self.root[symbols]
-        for level, context in zip(self.levels, contexts, strict=False):
-            state, known = find(level.states, context)
-            state, code = state[known], context[known] * self.size + symbols[known]
-            at, seen = find(level.followed, code)
-            counts = np.where(seen, level.counts[at], 0) if len(level.counts) else np.zeros(len(at))
-            out[known] = (counts + PRIOR * out[known]) / (level.totals[state] + PRIOR)
-        return out
-
-    def grow(self, codes: np.ndarray, counts: np.ndarray, length: int) -> None:
-        """Add the contexts of one length that pass the divergence test (a G-test against the shorter state)."""
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
-        states, first = np.unique(codes // self.size, return_index=True)
-        own = np.repeat(np.arange(len(states)), np.diff(np.append(first, len(codes))))
-        totals = np.bincount(own, counts, len(states))
-        shorter = [codes // self.size // self.size ** (length - back) for back in range(1, length)]
-        parent = self.probabilities(codes % self.size, shorter)
-        gain = 2 * np.bincount(own, counts * np.log(counts / totals[own] / parent), len(states))
-        free = np.bincount(own, minlength=len(states))
-        kept = gain > free + 3 * np.sqrt(2 * free)
-        self.levels.append(Level(states[kept], totals[kept], codes[kept[own]], counts[kept[own]]))
-
-
-def tallies(batches: Iterator[pa.RecordBatch], values: Callable[[Words, int], np.ndarray], name: str, held: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Count what ``values`` makes of the words of texts, about ``held`` values at a time."""
-    powers, waiting = Powers(), [np.zeros(0, np.int64)]
+def followed_by(contexts: np.ndarray, symbols: np.ndarray | np.uint64) -> np.ndarray:
+    """The key of a context and the symbol after it; symbol 0 stands for the context alone."""
+    return mixed(contexts * np.uint64(0xD6E8FEB86659FD93) + symbols)
+
+
+def contexts_of(found: Words, texts: int, longest: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The symbols of a batch of texts with their ends, each one's text, and the hashes of the 0 to ``longest`` symbols before it."""
+    symbols = np.full(len(found.hashes) + texts, END, np.uint64)
+    symbols[np.arange(len(found.hashes)) + found.rows] = found.hashes
+    rows = np.repeat(np.arange(texts), np.bincount(found.rows, minlength=texts) + 1)
+    contexts = [np.zeros(len(symbols), np.uint64)]
+    for back in range(1, longest + 1):
+        before = np.full(len(symbols), END, np.uint64)
+        same = rows[back:] == rows[:-back]
+        before[back:][same] = symbols[:-back][same]
+        contexts.append(before if back == 1 else mixed(contexts[-1] * np.uint64(0xA0761D6478BD642F) + before))
+    return symbols, rows, contexts
+
+
+def tallies(batches: Iterator[pa.RecordBatch], values: Callable[[Words, int], list[np.ndarray]], names: list[str], held: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Count what ``values`` makes of the words of texts, about ``held`` values at a time.
+
+    ``values`` gives columns, of which the first tells values apart.
+    """
+
+    def counted() -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
+        _, first, counts = np.unique(columns[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns[-len(names) :]), pa.array(counts)], [*names, "n"])
+
+    powers, waiting, size = Powers(), [], 0
     for batch in batches:
         for part in slices(batch, "text"):
-            waiting.append(values(lower_words(part.column("text"), powers), part.num_rows).view(np.int64))
-            if sum(map(len, waiting)) >= held:
-                yield pa.RecordBatch.from_arrays(tally(np.concatenate(waiting)), [name, "n"])
-                waiting = waiting[:1]
-    yield pa.RecordBatch.from_arrays(tally(np.concatenate(waiting)), [name, "n"])
+            waiting.append(values(lower_words(part.column("text"), powers), part.num_rows))
+            size += len(waiting[-1][0])
+            if size >= held:
+                yield counted()
+                waiting, size = [], 0
+    if waiting:
+        yield counted()
 
 
-def fit(texts: DataFrame, words: np.ndarray, length: int = 2, least_share: float = 2e-4) -> Tree:
-    """Grow a tree that tells ``words`` (hashes) apart from all ``texts`` (column ``text``).
+def slots(contexts: DataFrame, name: str) -> np.ndarray:
+    """A filter that lets all ``contexts`` pass, and few others while they are few."""
+    taken = contexts.select(F.shiftrightunsigned(name, 64 - SLOT_BITS).cast("int").alias("slot")).distinct().toArrow()
+    out = np.zeros(1 << SLOT_BITS, bool)
+    out[taken.column("slot").to_numpy()] = True
+    return out
 
-    Contexts longer than one symbol are counted if they make up ``least_share`` of all
-    tokens. That and the number of ``words`` bound the tree, which is built on the driver:
-    at most as many followers of single symbols as there are pairs of symbols, and the
-    number of symbols over ``least_share`` of each greater length.
+
+def passing(filter_: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return filter_[(contexts >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+
+
+def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, symbol = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "symbol"))
+        yield pa.RecordBatch.from_arrays([pa.array(followed_by(context, symbol).view(np.int64)), batch.column("weight"), batch.column("n")], ["key", "weight", "n"])
+
+
+def fit(texts: DataFrame, counts: DataFrame, tokens: int, kinds: int, least: int = 50) -> tuple[DataFrame | None, list[np.ndarray]]:
+    """Grow a tree on ``texts`` (column ``text``), whose symbols occur as ``counts`` (``word``, ``n``) tells.
+
+    Contexts that occur ``least`` times are tested. Their length grows with the corpus: by
+    one symbol for every hundredfold of tokens. Returns the weights (``key``, ``weight``,
+    ``n``: occurrences) and a filter of the states of each length.
     """
-    tree = Tree(np.sort(words))
-    wanted = None
-    for size in range(1, length + 1):
-
-        def follow(found: Words, rows: int, size: int = size, wanted: np.ndarray | None = wanted) -> np.ndarray:
-            symbols, row, _ = tree.symbols(found.hashes, found.rows, rows)
-            context = tree.contexts(symbols, row, size)
-            return (context * tree.size + symbols)[find(wanted, context)[1] if wanted is not None else slice(None)]
-
-        followed = texts.mapInArrow(lambda batches, follow=follow: tallies(batches, follow, "code"), "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-        codes, seen = followed.column("code").to_numpy(), followed.column("n").to_numpy()
-        if size == 1:
-            tokens = max(1, seen.sum())
-            tree.root = (np.bincount(codes % tree.size, seen, tree.size) + UNSEEN) / (seen.sum() + UNSEEN * tree.size)
-        tree.grow(codes, seen, size)
-        # A context and a symbol that often follows it make up a context to look at next.
-        context, last = np.divmod(codes, tree.size)
-        wanted = np.sort((last * tree.size**size + context)[seen >= least_share * tokens])
-    return tree
-
-
-def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", words: int = 2046, common_share: float = 1e-6) -> DataFrame:
+    longest = 1 + int(math.log(max(1, tokens / least), 100))
+    share = (F.col("n") + UNSEEN) / (tokens + UNSEEN * (kinds + 1))
+    above = counts.select(F.lit(0).cast("bigint").alias("parent"), F.col("word").alias("symbol"), share.alias("above"))
+    frequent, weights, states = slots(counts.filter(F.col("n") >= least), "word"), None, []
+    for length in range(1, longest + 1):
+
+        def follow(found: Words, rows: int, length: int = length, frequent: np.ndarray = frequent) -> list[np.ndarray]:
+            symbols, _, contexts = contexts_of(found, rows, length)
+            # A context is no more frequent than its last symbols.
+            kept = passing(frequent, contexts[max(1, length - 1)])
+            context, parent, symbols = contexts[length][kept], contexts[length - 1][kept], symbols[kept]
+            return [followed_by(context, symbols), context, parent, symbols]
+
+        names = ["context", "parent", "symbol"]
+        pairs = texts.mapInArrow(lambda batches, follow=follow, names=names: tallies(batches, follow, names), "context bigint, parent bigint, symbol bigint, n bigint")
+        pairs = pairs.groupBy(*names).agg(F.sum("n").alias("n")).join(above, ["parent", "symbol"])
+        # The divergence test is a G-test against the shorter state.
+        gain = 2 * (F.sum(F.col("n") * F.log(F.col("n") / F.col("above"))) - F.sum("n") * F.log(F.sum("n")))
+        free = F.count(F.lit(1))
+        tested = pairs.groupBy("context").agg(F.sum("n").alias("total"), (gain > free + 3 * F.sqrt(2 * free)).alias("state")).filter(F.col("total") >= least)
+        smoothed = (F.col("n") + PRIOR * F.col("above")) / (F.col("total") + PRIOR)
+        level = cut_lineage(pairs.join(tested, "context").select("context", "symbol", "n", "above", "total", "state", F.when(F.col("state"), smoothed).otherwise(F.col("above")).alias("p")))
+        own = level.filter("state").select("context", "symbol", F.log10(1 + F.col("n") / (PRIOR * F.col("above"))).alias("weight"), "n")
+        alone = level.filter("state").groupBy("context").agg(F.max("total").alias("n"))
+        alone = alone.select("context", F.lit(0).cast("bigint").alias("symbol"), F.log10(PRIOR / (F.col("n") + PRIOR)).alias("weight"), "n")
+        found = own.unionByName(alone).mapInArrow(keyed, "key bigint, weight double, n bigint")
+        weights = found if weights is None else weights.unionByName(found)
+        states.append(slots(alone, "context"))
+        frequent = slots(level, "context")
+        above = level.select(F.col("context").alias("parent"), "symbol", F.col("p").alias("above"))
+        if not frequent.any():
+            break
+    return weights, states
+
+
+def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", common_share: float = 1e-6) -> DataFrame:
     """Score every text with a tree fitted on those that are not ``held_out``.
 
     Tokens are a text's words with A-Z lower-cased, and its end. Returns ``key``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score``, the log10 probability by the tokens' own frequencies, and ``score``,
     that by the tree. Null and blank texts are an end alone; a null ``held_out`` is false.
-    The tree tells the ``words`` most frequent words apart. The counts of words that make up
-    ``common_share`` of all, at most one over that many, are sent to every task.
+    Weights of what makes up ``common_share`` of all tokens are sent to every task; all
+    others are joined.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.filter("not held_out").select("text")
-    counts = cut_lineage(training.mapInArrow(lambda batches: tallies(batches, lambda found, _: found.hashes, "word"), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = cut_lineage(training.mapInArrow(lambda batches: tallies(batches, lambda found, _: [found.hashes], ["word"]), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     seen, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     texts = training.count()
     train_tokens, kinds = seen + texts, kinds + (texts > 0)
-    common = counts.filter(F.col("n") >= common_share * seen).toArrow()
-    table, table_counts = common.column("word").to_numpy().view(np.uint64), common.column("n").to_numpy()
-    tree = fit(training, table[np.lexsort((table, -table_counts))[:words]])
+    ends = documents.sparkSession.range(1 if texts else 0).select(F.lit(END).cast("bigint").alias("word"), F.lit(texts).cast("bigint").alias("n"))
+    weights, states = fit(training, counts.unionByName(ends), train_tokens, kinds)
+    # A word's weight is what it has over an unseen one.
+    words = counts.select(F.col("word").alias("key"), F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("weight"), "n", F.lit(True).alias("is_word"))
+    weights = words.unionByName(weights.withColumn("is_word", F.lit(False)))
+    common = weights.filter(F.col("n") >= F.greatest(F.lit(2.0), F.lit(common_share * train_tokens))).select("key", "weight").toArrow()
+    table, table_weights = common.column("key").to_numpy().view(np.uint64), common.column("weight").to_numpy()
     order = np.argsort(table)
-    table, table_counts = table[order], table_counts[order]
-    named = table_counts[find(table, tree.words)[0]] if len(tree.words) else np.zeros(0)
-    open_total = np.log10(seen - named.sum() + UNSEEN * (kinds - (texts > 0) - len(tree.words) + 1))
+    table, table_weights = table[order], table_weights[order]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 19):
                 n = part.num_rows
                 found = lower_words(part.column("text"), powers)
-                symbols, row, places = tree.symbols(found.hashes, found.rows, n)
-                contexts = [tree.contexts(symbols, row, size + 1) for size in range(len(tree.levels))]
-                scores = np.bincount(row, np.log10(tree.probabilities(symbols, contexts)), n)
-                at, known = find(table, found.hashes)
-                logs = np.where(known, np.log10(table_counts[at] + UNSEEN) if len(table) else 0, 0)
-                in_class = symbols[places] == 0
-                base = np.bincount(found.rows, logs, n) + np.log10(texts + UNSEEN)
-                scores += np.bincount(found.rows, np.where(in_class, logs - open_total, 0), n)
-                rest = np.searchsorted(found.rows[~known], np.arange(n + 1)).astype(np.int32)
-                others = pa.ListArray.from_arrays(pa.array(rest), pa.array(found.hashes[~known].view(np.int64)))
-                columns = [np.bincount(row, minlength=n), np.bincount(found.rows, known, n).astype(np.int64) + (texts > 0), base, scores]
-                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("held_out"), *map(pa.array, columns), others], ["key", "held_out", "n_tokens", "n_known", "base", "score", "others"])
+                symbols, row, contexts = contexts_of(found, n, len(states))
+                keys, owners = [found.hashes], [found.rows]
+                for state, context in zip(states, contexts[1:], strict=True):
+                    kept = passing(state, context)
+                    keys += [followed_by(context[kept], np.uint64(0)), followed_by(context[kept], symbols[kept])]
+                    owners += [row[kept]] * 2
+                sums, rest = [], []
+                for k, owner in zip(keys, owners, strict=True):
+                    at, known = find(table, k)
+                    sums.append(np.bincount(owner[known], table_weights[at[known]], n))
+                    rest.append((k[~known], owner[~known]))
+                    if len(sums) == 1:
+                        n_known = np.bincount(owner[known], minlength=n) + (texts > 0)
+                others, owner = (np.concatenate(c) for c in zip(*rest, strict=True))
+                order = np.argsort(owner, kind="stable")
+                bounds = np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)
+                base = sums[0] + np.bincount(found.rows, minlength=n) * np.log10(UNSEEN) + np.log10(texts + UNSEEN)
+                columns = [np.bincount(row, minlength=n), n_known, base, np.sum(sums[1:], axis=0) + np.zeros(n)]
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(others[order].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("held_out"), *map(pa.array, columns), lists], ["key", "held_out", "n_tokens", "n_known", "base", "gain", "others"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    measured = rows.mapInArrow(measure, f"key {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, others array<bigint>")
+    measured = rows.mapInArrow(measure, f"key {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, gain double, others array<bigint>")
     measured = cut_lineage(measured.withColumn("row", F.monotonically_increasing_id()))
-    others = measured.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
-    logs = F.sum(F.log10(F.coalesce("n", F.lit(0)) + UNSEEN))
-    others = others.groupBy("row").agg(logs.alias("_logs"), F.count("n").alias("_known"))
-    joined = measured.join(others, "row", "left").withColumns({"_logs": F.coalesce("_logs", F.lit(0.0)), "_known": F.coalesce("_known", F.lit(0))})
+    others = measured.select("row", F.explode("others").alias("key")).join(weights, "key")
+    others = others.groupBy("row").agg(
+        F.sum(F.when(F.col("is_word"), F.col("weight")).otherwise(0.0)).alias("_base"), F.sum(F.when(F.col("is_word"), 0.0).otherwise(F.col("weight"))).alias("_gain"), F.count_if("is_word").alias("_known")
+    )
+    joined = measured.join(others, "row", "left").na.fill(0, ["_base", "_gain", "_known"])
     total = float(np.log10(train_tokens + UNSEEN * (kinds + 1)))
+    base = F.col("base") + F.col("_base") - F.col("n_tokens") * total
     return joined.select(
         F.col("key").alias(key),
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.col("_known")).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.col("_logs") - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("score") + F.col("_logs")).alias("score"),
+        base.alias("base_score"),
+        (base + F.col("gain") + F.col("_gain")).alias("score"),
     )
