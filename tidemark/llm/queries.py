@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import chat, importance, mixing, neighbours, packing, quality, repeats, simhash, suffix_tree, token_counts, url_filters
+from tidemark.llm import chat, copied_passages, importance, mixing, neighbours, packing, quality, repeats, simhash, suffix_tree, token_counts, url_filters
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import read_table
 
@@ -90,3 +90,9 @@ def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and which twentieth is drawn by it."""
     drawn = importance.draw_like(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), percent=5)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def copied_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing all 13-word passages that an earlier document has takes from each document."""
+    cut = copied_passages.remove_copied(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,7 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACES = b" \t\n\r\x0b\x0c"
 WORD = "[^\\x20\\x09-\\x0D]+"
 
-LOWER = np.arange(256, dtype=np.uint8)
+SAME = np.arange(256, dtype=np.uint8)
+LOWER = SAME.copy()
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[list(SPACES)] = True
@@ -100,6 +101,11 @@ class Words:
 
 def lower_words(column: pa.Array, powers: Powers) -> Words:
     """All words of a text column, hashed with A-Z lower-cased."""
+    return hashed_words(column, powers, LOWER)
+
+
+def hashed_words(column: pa.Array, powers: Powers, letters: np.ndarray = SAME) -> Words:
+    """All words of a text column; ``letters`` says as what byte each byte is hashed."""
     data, bounds = utf8(column)
     inside = ~IS_SPACE[data]
     first, last = inside.copy(), inside.copy()
@@ -110,7 +116,7 @@ def lower_words(column: pa.Array, powers: Powers) -> Words:
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = PrefixHashes(LOWER[data], powers).of(starts, ends)
+    hashes = PrefixHashes(letters[data], powers).of(starts, ends)
     rows = np.searchsorted(bounds, starts, "right") - 1
     return Words(mixed(hashes), rows, starts, ends)
 
