@@ -75,7 +75,7 @@ def test_index_finds_the_longest_match_before_every_place():
         known = [n for n in range(min(6, end) + 1) if asked[end - n : end] in held]
         assert lengths[end] == max(known)
         pattern = asked[end - lengths[end] : end]
-        assert sorted(index.suffixes[low[end] : high[end]]) == [i for i in range(700) if held[i:].startswith(pattern)]
+        assert sorted(index.suffixes[low[end] : high[end]]) == [i for i in range(701) if held[i:].startswith(pattern)]
 
 
 def test_wavelet_tree_counts_symbols():
