@@ -60,3 +60,11 @@ def test_round_trip(spark):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
+
+
+def test_very_long_white_space(spark):
+    # A text that the fast encoder refuses.
+    text = "Words before" + " " * 1_100_000 + "and after"
+    pieces = pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS).orderBy("start").collect()
+    found = np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces])
+    assert found.tolist() == [*Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids, 1]

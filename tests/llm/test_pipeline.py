@@ -14,7 +14,10 @@ def test_stages_apply_their_decisions(spark, tmp_folder):
     rows = [(i, prose(200), "en", f"s{i % 3}", 0) for i in range(60)]
     rows += [(100, rows[0][1], "en", "s1", 0), (101, "too short", "en", "s1", 0), (102, None, None, None, None), (103, "", "en", "s0", 0)]
     rows += [(110 + i, f"{prose(150)} {passage} {prose(150)}", "en", "s2", 0) for i in range(2)]
-    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    short = prose(55)
+    rows += [(120 + i, f"{prose(150)} {short} {prose(150)}", "en", "s1", 0) for i in range(2)]
+    rows = [(*row, row[0], "a", 0.5, None) for row in rows]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, _id1 long, _text string, symbol_share_low double, spans string"
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_folder}/documents.parquet")
     docs, kept = spark.read.parquet(f"{tmp_folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -23,10 +26,12 @@ def test_stages_apply_their_decisions(spark, tmp_folder):
         kept[name] = docs.collect()
         docs = spark.createDataFrame(kept[name], schema)
     ids = [{r.doc_id for r in found} for found in kept.values()]
-    assert ids[0] == {*range(60), 100, 110, 111}
-    assert ids[1] == ids[2] == {*range(60), 110, 111}
+    assert ids[0] == {*range(60), 100, 110, 111, 120, 121}
+    assert ids[1] == ids[2] == {*range(60), 110, 111, 120, 121}
+    assert all((r._id1, r._text, r.symbol_share_low, r.spans) == (r.doc_id, "a", 0.5, None) for found in kept.values() for r in found)
     texts = {r.doc_id: r.text for r in kept["suffix-array dedup"]}
     assert passage[50:-50] not in texts[110] + texts[111]
+    assert short[20:-20] not in texts[120] + texts[121]
     assert texts[5] == rows[5][1]
     packed = corpus_pipeline.run(spark, tmp_folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} <= ids[2]

@@ -35,9 +35,11 @@ def test_bad_hosts_are_blocked_beyond_their_labelled_pages(spark):
 def test_hosts_without_a_blocked_page_are_allowed_among_bad_ones(spark):
     # Invented urls: most pages are blocked, but none of the quiet hosts.
     rows = [f"http://h{i % 20}.bad{i % 4}.net/es/{i}" for i in range(2000)]
-    quiet = [f"http://{host}/de/{i}" for host in ("quiet.org", "quiet.net", "quiet.bad1.net") for i in range(3)]
+    quiet = [f"http://{host}/de/{i}" for host in ("quiet.org", "quiet.net", "bad1.org") for i in range(3)]
     mixed = [f"http://mixed.net/{'es' if i % 4 == 0 else 'de'}/{i}" for i in range(200)]
-    found = {r.url: r for r in judge_urls(spark.createDataFrame([(u,) for u in rows + quiet + mixed], "url string"), RULES).collect()}
+    new = ["http://new.bad1.net/de/1"]
+    found = {r.url: r for r in judge_urls(spark.createDataFrame([(u, 1) for u in rows + quiet + mixed + new], "url string, _blocked int"), RULES).collect()}
+    assert found[new[0]].verdict == "block"
     assert {found[u].verdict for u in quiet} == {"allow"}
     assert {found[u].verdict for u in mixed if "/de/" in u} == {"allow"}
     assert {found[u].verdict for u in rows} == {"block"}

@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,6 +33,25 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+class Encoder:
+    """Token ids of a text by the vocabulary of a ``.tiktoken`` file.
+
+    The pattern that splits texts into words gives up on very long runs of white space.
+    Texts with such runs are encoded with the slower tokenizer of the same name, a
+    ``.json`` file in the same folder.
+    """
+
+    def __init__(self, ranks_path: str) -> None:
+        self.fast, self.path, self.slow = load_encoding(ranks_path), ranks_path.removesuffix(".tiktoken") + ".json", None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self.slow = self.slow or Tokenizer.from_file(self.path)
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class OpenWindows:
     """Open windows by remaining capacity, in a segment tree that counts them."""
 
@@ -102,14 +122,14 @@ def pack(documents: DataFrame, ranks_path: str, key: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
+        encoder = Encoder(ranks_path)
         first = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
         held, keys = 0, pa.null()
         for batch in batches:
             keys = batch.schema.field(0).type
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.ids(value.as_py() or ""), end_id).astype("<u4")
                 pieces.extend((doc, at, ids[at : at + window], len(ids)) for at in range(0, len(ids), window))
                 held += len(ids)
                 if held >= batch_tokens:

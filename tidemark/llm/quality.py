@@ -107,8 +107,7 @@ def judge(counted: DataFrame, ranges: DataFrame, groups: tuple[str, ...] = ("lan
         same &= counted[g].eqNullSafe(ranges[f"_{g}"])
     ordinary = F.lit(True)
     for measure, (sql, _, _) in MEASURES.items():
-        value = F.expr(f"{sql}")
-        ordinary &= F.coalesce(value.between(F.col(f"{measure}_low"), F.col(f"{measure}_high")), F.lit(True))
+        ordinary &= F.coalesce(F.expr(sql).between(ranges[f"{measure}_low"], ranges[f"{measure}_high"]), F.lit(True))
     joined = counted.join(ranges, same, "left")
-    kept = [F.col(f"`{c}`") for c in counted.columns if c not in ("base_failed", "kept")]
+    kept = [counted[f"`{c}`"] for c in counted.columns if c not in ("base_failed", "kept")]
     return joined.select(*kept, base_failed().alias("base_failed"), (~base_failed() & ordinary).alias("kept"))

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import Powers, PrefixHashes, mixed, utf8, widened
+from tidemark.llm.text import Powers, PrefixHashes, mixed, plainly_named, utf8, widened
 from tidemark.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -264,6 +264,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400,
     """
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     documents = documents.drop(*names)
+    columns = documents.columns
+    documents, plain = plainly_named(documents)
+    text = plain[text]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,4 +287,5 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400,
 
     spans = repeated_spans(documents, text, length, gram)
     joined = _identified(documents, text).join(spans, list(TEXT_ID), "left").drop(*TEXT_ID)
-    return joined.mapInArrow(cut, widened(documents.schema, f"n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if whole_characters else 'binary'}"))
+    left = joined.mapInArrow(cut, widened(documents.schema, f"n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if whole_characters else 'binary'}"))
+    return left.toDF(*columns, *names)

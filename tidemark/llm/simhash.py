@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import lower_ascii, slices, widened
+from tidemark.llm.text import lower_ascii, plainly_named, slices, widened
 from tidemark.operators.graph import connected_components
 from tidemark.session import cut_lineage
 
@@ -148,8 +148,11 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     All columns stay. Rows that repeat the key and text are copies too, so one of
     them stays; so does one row of a group without any key.
     """
+    columns = documents.columns
+    documents, plain = plainly_named(documents)
+    key, text = plain[key], plain[text]
     groups = _grouped(documents, key, text, shingle, max_bits).filter(F.col(key).eqNullSafe(F.col("component_id")))
     first = groups.groupBy("_group").agg(F.min("_text").alias("_text"), F.first(key).alias("_key")).drop("_group")
     same = documents[key].eqNullSafe(first["_key"]) & (F.xxhash64(documents[text]) == first["_text"])
     kept = documents.join(first, same, "left_semi").withColumn("_text", F.xxhash64(text))
-    return kept.dropDuplicates([key, "_text"]).drop("_text")
+    return kept.dropDuplicates([key, "_text"]).drop("_text").toDF(*columns)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +37,12 @@ def widened(schema: StructType, ddl: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(ddl).fields])
 
 
+def plainly_named(documents: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """A table with columns that no helper column can clash with, and what each one is called now."""
+    names = {c: f"doc_{i}" for i, c in enumerate(documents.columns)}
+    return documents.toDF(*names.values()), names
+
+
 def lower_ascii(text: bytes) -> bytes:
     """Lower-case A-Z and nothing else."""
     return text.translate(LOWER.tobytes())

@@ -3,7 +3,8 @@
 Curated rules decide the urls that they fit. Every host gets a reputation: the share
 of all its pages that rules block, shrunk towards that of its registered domain, which
 is shrunk towards that of its suffix. Pages that no rule fits are blocked if their host
-is bad beyond doubt, which takes a blocked page of its own.
+is bad beyond doubt. A new host so inherits its domain's bad name, but none is blocked for
+what other domains do.
 """
 
 from __future__ import annotations
@@ -62,8 +63,9 @@ def reputations(outcomes: DataFrame, least_prior: float = 2.0, most_prior: float
     """Each host's posterior share of blocked pages.
 
     ``outcomes`` has ``host`` and ``blocked`` (null: not labelled). Returns ``host``,
-    ``pages`` (labelled ones), ``blocked_pages``, ``bad_share`` and ``bad_low``, the posterior's mean and
-    a lower bound two standard deviations below it. Each level's beta prior has its
+    ``pages`` (labelled ones), ``blocked_pages``, ``domain_blocked`` (those of its domain),
+    ``bad_share`` and ``bad_low``, the posterior's mean and a lower bound two standard
+    deviations below it. Each level's beta prior has its
     parent's posterior mean; its strength comes from how far the level's own shares
     spread beyond chance (method of moments), within the limits given.
     """
@@ -75,10 +77,10 @@ def reputations(outcomes: DataFrame, least_prior: float = 2.0, most_prior: float
     overall = suffixes.agg((F.coalesce(F.sum("bad"), F.lit(0)) + 1).alias("a"), (F.coalesce(F.sum("n"), F.lit(0)) + 2).alias("b"))
     level = suffixes.crossJoin(overall.select((F.col("a") / F.col("b")).alias("prior")))
     level = _shrunk(level, least_prior, most_prior).select("suffix", F.col("mean").alias("prior"))
-    level = _shrunk(domains.join(level, "suffix"), least_prior, most_prior).select("domain", "suffix", F.col("mean").alias("prior"))
+    level = _shrunk(domains.join(level, "suffix"), least_prior, most_prior).select("domain", "suffix", F.col("bad").alias("domain_blocked"), F.col("mean").alias("prior"))
     level = _shrunk(hosts.join(level, ["domain", "suffix"]), least_prior, most_prior)
     spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + F.col("strength") + 1))
-    return level.select("host", F.col("n").alias("pages"), F.col("bad").alias("blocked_pages"), F.col("mean").alias("bad_share"), (F.col("mean") - 2 * spread).alias("bad_low"))
+    return level.select("host", F.col("n").alias("pages"), F.col("bad").alias("blocked_pages"), "domain_blocked", F.col("mean").alias("bad_share"), (F.col("mean") - 2 * spread).alias("bad_low"))
 
 
 def _shrunk(level: DataFrame, least: float, most: float) -> DataFrame:
@@ -95,16 +97,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", thresh
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``bad_low`` to pages.
 
     The longest fitting rule decides. Other pages are blocked if rules block some page
-    of their host and the lower bound of its share of blocked pages is over
-    ``threshold``; pages that no rule fits count as not blocked. Urls without a host
+    of their registered domain and the lower bound of their host's share of blocked pages is
+    over ``threshold``; pages that no rule fits count as not blocked. Urls without a host
     form one host of their own. Columns of these names are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict", "bad_low")
     host, path = split_url(url)
     split = pages.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
-    ruled = split.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    blocked = F.coalesce(F.col("_rule.verdict") == "block", F.lit(False))
-    known = reputations(ruled.select("host", blocked.alias("blocked"))).select("host", "bad_low", F.col("blocked_pages").alias("_blocked"))
-    own = F.when((F.col("_blocked") > 0) & (F.col("bad_low") > threshold), "block").otherwise("allow")
-    judged = ruled.join(known, "host", "left").withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce(F.col("_rule.verdict"), own)})
-    return judged.select(*pages.columns, "host", "path", "rule", "verdict", "bad_low")
+    fitting = fitting_rule(F.col("host"), F.col("path"), rules)
+    blocked = F.coalesce(fitting["verdict"] == "block", F.lit(False))
+    known = reputations(split.select("host", blocked.alias("blocked")))
+    own = F.when((known["domain_blocked"] > 0) & (known["bad_low"] > threshold), "block").otherwise("allow")
+    judged = split.join(known, "host", "left")
+    return judged.select(*[split[f"`{c}`"] for c in pages.columns], "host", "path", fitting["rule"].alias("rule"), F.coalesce(fitting["verdict"], own).alias("verdict"), known["bad_low"])
