@@ -35,8 +35,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages out that occur elsewhere; a document with no word left goes."""
-    left = repeats.remove_repeats(docs, whole_characters=True)
+    """Cut passages of about 50 words and more out that occur elsewhere; a document with no word left goes."""
+    left = repeats.remove_repeats(docs, length=200, gram=50, whole_characters=True)
     return _with_text(left, "kept", docs.columns).filter(F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")))
 
 
