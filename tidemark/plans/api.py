@@ -24,6 +24,7 @@ from tidemark.operators import envelope, pages as pg, shaping
 from tidemark.operators.latest import latest_per_key, merge_latest
 from tidemark.session import apply_defaults, cut_lineage, new_run_folder, stored
 from tidemark.sinks.tables import append, is_empty, read_or_none, replace
+from tidemark.sources.endpoints import RecordedServer, endpoint_records, land_endpoints
 from tidemark.sources.tables import read_table
 
 DEFAULT_EXTRACT_DATE = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
@@ -77,23 +78,26 @@ def complete_run_records(pages: DataFrame, expected: str = "first_total", every_
     return pg.page_records(taken, keep=("run_id", "extract_date")).select("run_id", "value", "extract_date")
 
 
-def boards_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
-    """Append every board of each complete board run to the raw board table.
+def board_rows(pages: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Every board of each complete board run.
 
     Incomplete runs (a page without its list, or fewer records than the
-    first page's total) write nothing.
+    first page's total) have no rows.
     """
-    apply_defaults(spark)
-    root = warehouse or new_run_folder(spark, "boards_load")
-    records = complete_run_records(_pages(spark, tables_dir, "board"))
-    rows = records.select(
+    return complete_run_records(pages.filter("endpoint = 'board'")).select(
         "run_id",
         json_field(F.col("value"), "$.id").try_cast("bigint").alias("board_id"),
         "value",
         "extract_date",
         F.lit(load_time or _now()).cast("timestamp").alias("load_date"),
     )
-    return _land(rows, f"{root}/raw_board", "run_id")
+
+
+def boards_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
+    """Append every board of each complete board run to the raw board table."""
+    apply_defaults(spark)
+    root = warehouse or new_run_folder(spark, "boards_load")
+    return _land(board_rows(_pages(spark, tables_dir), load_time), f"{root}/raw_board", "run_id")
 
 
 def sla_records_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -277,12 +281,9 @@ def visitor_records(pages: DataFrame) -> DataFrame:
     ).drop("_r")
 
 
-def accounts_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
-    """Append every account record of each run to the portal or standard raw table."""
-    apply_defaults(spark)
-    root = warehouse or new_run_folder(spark, "accounts_load")
-    records = account_records(_pages(spark, tables_dir))
-    rows = records.select(
+def account_rows(pages: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Every account record of each run, with the route to its raw table."""
+    return account_records(pages).select(
         route(F.col("subscription")).alias("route"),
         "run_id",
         json_field(F.col("value"), "$.accountId").alias("account_id"),
@@ -290,7 +291,13 @@ def accounts_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
         F.col("fetched_at").alias("extract_date"),
         F.lit(load_time or _now()).cast("timestamp").alias("load_date"),
     )
-    return _land(rows, f"{root}/raw_account", "route")
+
+
+def accounts_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
+    """Append every account record of each run to the portal or standard raw table."""
+    apply_defaults(spark)
+    root = warehouse or new_run_folder(spark, "accounts_load")
+    return _land(account_rows(_pages(spark, tables_dir), load_time), f"{root}/raw_account", "route")
 
 
 def recent_visitors(pages: DataFrame, reach_days: int = 2) -> DataFrame:
@@ -304,12 +311,9 @@ def recent_visitors(pages: DataFrame, reach_days: int = 2) -> DataFrame:
     return shaping.filter_lookback(records, "last_visit", run_start, overlap_days=1)
 
 
-def visitors_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
-    """Append recent visitors of each run to the portal or standard raw table."""
-    apply_defaults(spark)
-    root = warehouse or new_run_folder(spark, "visitors_load")
-    kept = recent_visitors(_pages(spark, tables_dir))
-    rows = kept.select(
+def visitor_rows(pages: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """The recent visitors of each run, with the route to their raw table."""
+    return recent_visitors(pages).select(
         route(F.col("subscription")).alias("route"),
         "run_id",
         "visitor_id",
@@ -317,6 +321,13 @@ def visitors_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
         F.col("fetched_at").alias("extract_date"),
         F.lit(load_time or _now()).cast("timestamp").alias("load_date"),
     )
+
+
+def visitors_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None, load_time: dt.datetime | None = None) -> DataFrame:
+    """Append recent visitors of each run to the portal or standard raw table."""
+    apply_defaults(spark)
+    root = warehouse or new_run_folder(spark, "visitors_load")
+    rows = visitor_rows(_pages(spark, tables_dir), load_time)
     if is_empty(rows):
         return spark.createDataFrame([], rows.schema)
     return _land(rows, f"{root}/raw_visitor", "route")
@@ -682,6 +693,20 @@ DOCUMENT_ROWS_SQL = "SELECT page_id, body AS value FROM api_pages WHERE http_sta
 
 # --- landing from a live API ------------------------------------------------
 
+
+def scan_api_pages(spark: SparkSession, tables_dir: str, warehouse: str | None = None, range_length: int = 1000) -> DataFrame:
+    """Read every recorded endpoint to its end, in parallel offset ranges.
+
+    The recorded responses answer as the server would. Complete endpoints give one row per
+    record: ``endpoint, position, value``. Ranges start at multiples of ``range_length``,
+    which has to be one of the recorded page length.
+    """
+    apply_defaults(spark)
+    root = warehouse or new_run_folder(spark, "scan_api_pages")
+    recordings = read_table(spark, tables_dir, "api_recordings")
+    return endpoint_records(land_endpoints(recordings, RecordedServer(recordings), f"{root}/responses", range_length))
+
+
 LANDED_PAGE_COLUMNS = ("page_id", "run_id", "endpoint", "subscription", "request_offset", "page_size", "fetched_at", "http_status", "body")
 
 
