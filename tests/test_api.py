@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_same, duck
 
 from tidemark.plans import api
+from tidemark.sinks.tables import read_current
 
 EXACT = [
     ("page_record_counts", "PAGE_RECORD_COUNTS_SQL"),
@@ -88,7 +89,7 @@ def test_replace_snapshot_rejects_short_run_and_keeps_old(spark, tmp_folder):
     with pytest.raises(ValueError):
         api.replace_snapshot(spark.createDataFrame([(2, "A-2")], "id long, key string"), "SHORT", when, target)
     assert not api.replace_snapshot(spark.createDataFrame([], "id long, key string"), "EMPTY", when, target)
-    assert [r.key for r in spark.read.parquet(target).collect()] == ["A-1"]
+    assert [r.key for r in read_current(spark, target).collect()] == ["A-1"]
 
 
 def test_loads_without_complete_runs_land_nothing(spark, tmp_folder, sf001):

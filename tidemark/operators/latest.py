@@ -18,11 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import cut_lineage
-from tidemark.sinks.tables import read_or_none
+from tidemark.sinks.versions import read_parts, version_parts, versions, write_parts
 
 # Partition column of merged tables: a hash bucket of the merge keys.
 BUCKET = "_key_bucket"
+BUCKETS = 64
+
+
+def key_bucket(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -48,32 +52,33 @@ def merge_latest(
     path: str,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    buckets: int = 64,
+    buckets: int = BUCKETS,
+    within: Sequence[str] | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the table at ``path``; return the merged table.
 
-    The table is partitioned into ``buckets`` by a hash of the keys. A
+    The table is partitioned into ``buckets`` by a hash of the keys, or of those in ``within``. A
     merge reads only the buckets the batch touches (partition pruning),
-    reduces them with the batch to the latest row per key, and overwrites
-    just those buckets (dynamic partition overwrite), so a small batch does
-    not rewrite a large table. The result is checkpointed before the
-    overwrite, so a failure leaves the old buckets in place.
+    reduces them with the batch to the latest row per key, and writes a
+    version of the table that keeps the files of all other buckets. So a
+    small batch does not rewrite a large table, and a failure leaves it as
+    it was.
     """
     spark = batch.sparkSession
-    keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(f"`{k}`") for k in keys]), F.lit(buckets)).cast("int"))
-    current = read_or_none(spark, path, keyed.schema)
-    if current is None:
-        merged = latest_per_key(keyed, keys, order)
-    else:
+    bucket = key_bucket(within or keys, buckets)
+    keyed = batch.withColumn(BUCKET, bucket)
+    before = max(versions(spark, path), default=0)
+    parts = version_parts(spark, path, before) if before else {}
+    if parts:
         # One small integer per touched bucket reaches the driver, at most ``buckets``.
-        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        touched = {f"{BUCKET}={r[0]}" for r in keyed.select(BUCKET).distinct().collect()}
         if not touched:
-            return current.drop(BUCKET)
-        old = current.filter(F.col(BUCKET).isin(touched))
-        merged = cut_lineage(latest_per_key(old.unionByName(keyed.select(*old.columns)), keys, order))
+            return read_parts(spark, path, sorted(parts.values()), batch.schema)
+        old = read_parts(spark, path, [folder for name, folder in sorted(parts.items()) if name in touched], batch.schema)
+        batch = old.unionByName(batch)
+    merged = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket)
     # Rebalance on the bucket: about one file per bucket, while adaptive
     # execution still splits a bucket that grew too large for one task.
     merged = merged.hint("rebalance", BUCKET)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    # With a schema, as a table without rows has no files to take it from.
-    return spark.read.schema(merged.schema).parquet(path).drop(BUCKET)
+    write_parts(merged, path, BUCKET, parts, before + 1)
+    return read_parts(spark, path, sorted(version_parts(spark, path).values()), batch.schema)

@@ -71,11 +71,11 @@ def _land(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
 def complete_run_records(pages: DataFrame, expected: str = "first_total", every_list: bool = True) -> DataFrame:
     """Records of runs that are complete: they number at least the expected
     count (``first_total`` or ``first_size``) and, with ``every_list``, every
-    counted page has its list. Columns: ``run_id, value, extract_date``."""
+    counted page has its list. Columns: ``run_id, extract_date, request_offset, position, value``."""
     enough = F.col("received") >= F.col(expected)
     complete = pg.run_summary(pages).filter(enough & (F.col("missing_list_pages") == 0) if every_list else enough)
     taken = pg.counted_pages(pages).join(stored(complete.select("run_id", "extract_date")), "run_id")
-    return pg.page_records(taken, keep=("run_id", "extract_date")).select("run_id", "value", "extract_date")
+    return pg.page_records(taken, keep=("run_id", "extract_date", "request_offset"))
 
 
 def board_rows(pages: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
@@ -130,17 +130,21 @@ def projects_load(spark: SparkSession, tables_dir: str, warehouse: str | None =
     return _land(rows, f"{root}/raw_project", "run_id")
 
 
-def _search_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    pages = _pages(spark, tables_dir, "search")
+def search_runs(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each search run with its ``status``, and the records of all runs."""
+    pages = pages.filter("endpoint = 'search'")
     summary = pg.run_summary(pages)
-    records = pg.page_records(pg.counted_pages(pages), keep=("run_id",)).select(
+    records = pg.page_records(pg.counted_pages(pages), keep=("run_id", "request_offset")).select(
         "run_id",
+        "request_offset",
+        "position",
+        "value",
         json_field(F.col("value"), "$.id").try_cast("bigint").alias("id"),
         json_field(F.col("value"), "$.key").alias("key"),
     )
     bad = records.groupBy("run_id").agg(F.count_if(F.col("id").isNull() | F.col("key").isNull()).alias("bad_records"))
     checked = summary.join(bad, "run_id", "left").withColumn("bad_records", F.coalesce("bad_records", F.lit(0)))
-    return checked, records
+    return checked.withColumn("status", snapshot_status()), records
 
 
 def snapshot_status() -> Column:
@@ -169,6 +173,16 @@ def replace_snapshot(run_records: DataFrame, run_status: str, extract_date: dt.d
     return True
 
 
+def land_issue_keys(pages: DataFrame, run_id: int, target: str) -> bool:
+    """Replace the key snapshot with a search run that has just been landed.
+
+    Raises on a short or malformed run. That and an empty run leave the snapshot as it was.
+    """
+    runs, records = search_runs(pages.filter(F.col("run_id") == run_id))
+    run = runs.first()
+    return run is not None and replace_snapshot(records, run["status"], run["extract_date"], target)
+
+
 def active_issue_keys(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """The live issue-key snapshot after applying every landed search run.
 
@@ -179,9 +193,8 @@ def active_issue_keys(spark: SparkSession, tables_dir: str, warehouse: str | Non
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "active_issue_keys")
     target = f"{root}/issue_keys_snapshot"
-    summary, records = _search_runs(spark, tables_dir)
-    scored = summary.withColumn("status", snapshot_status())
-    last = scored.filter(F.col("status") == "COMPLETE").agg(F.max_by(F.struct("run_id", "extract_date"), "extract_date").alias("r")).first()["r"]
+    runs, records = search_runs(_pages(spark, tables_dir))
+    last = runs.filter(F.col("status") == "COMPLETE").agg(F.max_by(F.struct("run_id", "extract_date"), "extract_date").alias("r")).first()["r"]
     if last is not None:
         replace_snapshot(records.filter(F.col("run_id") == last["run_id"]), "COMPLETE", last["extract_date"], target)
     current = read_or_none(spark, target)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import graph, nested
-from tidemark.operators.latest import latest_per_key, merge_latest
+from tidemark.operators.latest import BUCKET, key_bucket, latest_per_key, merge_latest
 from tidemark.operators.running import running_sum
 from tidemark.plans.layers import account_parent_rollup, accounts_silver_build
 from tidemark.session import apply_defaults, new_run_folder
-from tidemark.sinks.tables import replace
+from tidemark.sinks.tables import read_current, replace
+from tidemark.sinks.versions import read_parts, version_parts, write_parts
 from tidemark.sources.tables import read_table
 
 # The issue record as landed, fields in the order the tracker sends them.
@@ -222,21 +223,36 @@ def issue_periods(states: DataFrame) -> DataFrame:
 
 
 def merge_issue_states(batch: DataFrame, target: str) -> DataFrame:
-    """Merge history rows into the table of issue states at ``target``; return all periods.
+    """Merge history rows into the issue dimension at ``target`` and return its periods.
 
-    The table keeps one row per issue and extract date, and periods follow from it.
-    So a late row corrects the periods around it, and a repeated one changes nothing.
+    The table ``states`` keeps one row per issue and extract date, and ``periods`` follow from
+    it. A late row corrects the periods around it, and a repeated one changes nothing. Both
+    tables are kept in buckets of issues, and a batch rewrites only those it touches. Each
+    bucket of periods is listed under the states that it was made from, so after a load that
+    stopped between the two tables the next one makes up for it.
     """
+    spark = batch.sparkSession
     parsed = batch.withColumn("id", F.get_json_object("value", "$.id").try_cast("bigint")).filter(F.col("id").isNotNull())
     rows = parsed.select("id", "extract_date", "load_date", "value")
-    return issue_periods(merge_latest(rows, target, ["id", "extract_date"], ["load_date", "value"]))
+    merge_latest(rows, f"{target}/states", ["id", "extract_date"], ["load_date", "value"], within=["id"])
+    states, done = version_parts(spark, f"{target}/states"), version_parts(spark, f"{target}/periods") or {}
+    kept = {source: folder for source, folder in done.items() if source in states.values()}
+    changed = {source: name for name, source in states.items() if source not in kept}
+    if changed:
+        periods = issue_periods(read_parts(spark, f"{target}/states", sorted(changed), rows.schema))
+        periods = periods.withColumn(BUCKET, key_bucket(["id"])).hint("rebalance", BUCKET)
+        write_parts(periods, f"{target}/periods", BUCKET, kept, names={name: source for source, name in changed.items()})
+    return read_current(spark, f"{target}/periods", PERIODS) if changed or done else spark.createDataFrame([], PERIODS)
+
+
+PERIODS = "id bigint, valid_from timestamp, valid_to timestamp, key string, status string, priority string, assignee string, is_current boolean"
 
 
 def issue_history_scd2(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """The issue dimension with history, from the whole issue history."""
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "issue_history_scd2")
-    return merge_issue_states(read_table(spark, tables_dir, "raw_issues"), f"{root}/issue_states")
+    return merge_issue_states(read_table(spark, tables_dir, "raw_issues"), f"{root}/issue_history")
 
 
 def account_issue_exposure(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -293,7 +309,7 @@ def issue_account_count_writeback(spark: SparkSession, tables_dir: str, warehous
         "count",
     )
     replace(updates, f"{root}/issue_account_counts")
-    landed = spark.read.parquet(f"{root}/issue_account_counts")
+    landed = read_current(spark, f"{root}/issue_account_counts")
     if base_url:
         send_updates(landed, base_url)
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import json_text, pages as pg
 from tidemark.session import apply_defaults, new_run_folder
-from tidemark.sinks.tables import replace
+from tidemark.sinks.tables import read_current, replace
 from tidemark.sources.tables import read_table
 
 # Where people are named in issues and in visitor responses.
@@ -55,5 +55,5 @@ def personal_data_mask(spark: SparkSession, tables_dir: str, warehouse: str | No
     copies = []
     for name, masked in (("masked_issues", issues), ("masked_visitor_pages", visitors)):
         replace(masked, f"{root}/{name}")
-        copies.append(spark.read.schema(masked.schema).parquet(f"{root}/{name}"))
+        copies.append(read_current(spark, f"{root}/{name}", masked.schema))
     return copies[0].unionByName(copies[1])

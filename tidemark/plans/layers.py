@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import integrity
-from tidemark.session import apply_defaults, new_run_folder
-from tidemark.sinks.tables import replace, write_json_copy
+from tidemark.session import apply_defaults, new_run_folder, stored
+from tidemark.sinks.tables import read_current, replace, write_json_copy
+from tidemark.sinks.versions import append_version
 from tidemark.sources.tables import read_table, tables_with_prefix
 
 BRONZE = "bronze"
@@ -55,7 +56,14 @@ def write_layer_checksums(objects: dict[str, DataFrame], target: str, mode: str
     """Replace the layer's checksum table with ``object_name, checksum`` rows."""
     spark = next(iter(objects.values())).sparkSession
     replace(integrity.layer_checksums(objects, mode=mode), target)
-    return spark.read.parquet(target)
+    return read_current(spark, target)
+
+
+def append_checksums(objects: dict[str, DataFrame], target: str, json_path: str | None = None, mode: str = "concat") -> None:
+    """Append ``object_name, checksum`` rows to a layer's checksum table, with a JSON copy if it has a path."""
+    sums = stored(integrity.layer_checksums(objects, mode=mode))
+    append_version(sums, target)
+    write_json_copy(sums, json_path)
 
 
 MANIFEST_SCHEMA = "object_name string, digest string, row_count bigint"
@@ -86,9 +94,9 @@ def _manifests(spark: SparkSession, tables_dir: str, run: str, mode: str = "conc
             parts.append(_layer_sums(objects, mode, exclude).withColumn("layer", F.lit(layer)))
     if parts:
         replace(reduce(DataFrame.unionByName, parts), f"{run}/checksums", partition_by=["layer"])
-        sums = spark.read.schema("object_name string, checksum string, layer string").parquet(f"{run}/checksums")
+        sums = read_current(spark, f"{run}/checksums", "object_name string, checksum string, layer string")
         replace(integrity.manifests(sums, listed), f"{run}/manifest", partition_by=["layer"])
-        written = spark.read.schema("object_name string, digest string, row_count bigint, layer string").parquet(f"{run}/manifest")
+        written = read_current(spark, f"{run}/manifest", "object_name string, digest string, row_count bigint, layer string")
     else:
         written = spark.createDataFrame([], MANIFEST_SCHEMA + ", layer string")
     return {layer: written.filter(F.col("layer") == layer).select("object_name", "digest", "row_count") for layer in (BRONZE, SILVER)}
@@ -117,7 +125,7 @@ def reconcile_layers(
     m = _manifests(spark, tables_dir, run, mode, exclude)
     report = integrity.classify_status(integrity.join_layers(m[BRONZE], m[SILVER]), count_first=count_first)
     replace(report, f"{run}/report")
-    return spark.read.parquet(f"{run}/report")
+    return read_current(spark, f"{run}/report")
 
 
 def object_manifest(spark: SparkSession, tables_dir: str, warehouse: str | None = None, mode: str = "concat", exclude: Sequence[str] = ()) -> DataFrame:
@@ -143,14 +151,14 @@ def checksum_schema(spark: SparkSession, tables_dir: str, warehouse: str | None
 
 
 def sink_json_copy(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Checksum the bronze layer and also land the rows as JSON files.
+    """Append the bronze layer's row checksums to its checksum table, and land them as JSON files too.
 
-    Returns what reading the JSON folder back gives.
+    Returns what reading the JSON folder of this run back gives.
     """
     apply_defaults(spark)
     run = warehouse or new_run_folder(spark, "sink_json_copy")
     json_path = f"{run}/checksums_json/{uuid.uuid4().hex}"
-    checksum_schema(spark, tables_dir, warehouse=run, json_path=json_path)
+    append_checksums(layer_objects(spark, tables_dir, BRONZE), f"{run}/checksums_{BRONZE}", json_path)
     return spark.read.schema("object_name string, checksum string").json(json_path)
 
 

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import packs, shaping
 from tidemark.operators.packs import INTENT, LEADS, PackSpec
 from tidemark.session import apply_defaults, cut_lineage, new_run_folder
-from tidemark.sinks.tables import append, read_or_none, replace
+from tidemark.sinks.tables import append, read_current, read_or_none, replace
+from tidemark.sinks.versions import version_parts
 from tidemark.sources.tables import read_table
 
 LEDGER_SCHEMA = "file_name string, pack string, loaded_at timestamp, run_id bigint"
@@ -173,21 +174,23 @@ def leads_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = N
 def publish_mart(spark: SparkSession, spec: PackSpec, targets: PackTargets, staging: str, marts: str) -> str:
     """Put a pack's staging table and its fact view in the catalog; return the view's name.
 
-    The staging table stays where the load wrote it. A later load shows in the view,
-    which any session on the catalog can read.
+    The staging table stays where the load wrote it, and any session on the catalog can
+    read the view. It shows the load that was published last, as a whole.
     """
     columns = fact_columns(spec)
     if read_or_none(spark, targets.staging) is None:
         types = ", ".join(f"{c} string" for c in spec.columns) + ", load_date timestamp, loaded_by string"
-        append(spark.createDataFrame([], types), targets.staging)
+        replace(spark.createDataFrame([], types), targets.staging)
+    (folder,) = version_parts(spark, targets.staging).values()
+    location = f"{targets.staging}/{folder}"
     table, view = f"{staging}.stg_{spec.name}", f"{marts}.{targets.fact_view}"
     for schema in (staging, marts):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{targets.staging}'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.catalog.createTable(table, path=targets.staging, source="parquet")
+        spark.catalog.createTable(table, path=location, source="parquet")
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(f'`{c}`' for c in columns)} FROM {table}")
     return view
 
@@ -225,7 +228,7 @@ def pack_bad_rows(spark: SparkSession, tables_dir: str, warehouse: str | None =
     root = warehouse or new_run_folder(spark, "pack_bad_rows")
     bad = packs.bad_width_lines(read_table(spark, tables_dir, "drop_listing"), read_table(spark, tables_dir, "drop_lines"))
     replace(bad, f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    return read_current(spark, f"{root}/quarantine")
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Writing DataFrames to Parquet tables and delimited or JSON files.
 
-Targets are folders. Replacing a table that the plan also reads first
-materialises the result in the shared checkpoint folder, so the old files
-are only removed once the new result is complete.
+Targets are folders. Appends add files to a table's folder. A table that is
+replaced keeps its versions side by side (:mod:`tidemark.sinks.versions`) and
+is read with :func:`read_current` or :func:`read_or_none`.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.session import cut_lineage
+from tidemark.sinks.versions import VERSIONS, read_version, write_version
 from tidemark.sources.tables import path_exists
 
 
@@ -39,34 +40,38 @@ def append_unless_empty(df: DataFrame, path: str, partition_by: Sequence[str] |
 
 
 def replace(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Overwrite a table with ``df``, safely even when ``df`` reads it.
+    """Replace a table with ``df``, which may read it.
 
-    The result is checkpointed first, so a failure while computing it
-    leaves the old table in place.
+    Readers switch once all rows are written; a write that fails leaves them
+    the old ones.
     """
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        df = cut_lineage(df)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_version(df, path, partition_by)
 
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
-    """Read a Parquet table, or ``None`` when it does not exist yet.
+    """Read a table's current rows, or ``None`` when it does not exist yet.
 
     Only a missing table counts as "none"; any other read error
     propagates instead of silently looking like an empty table.
     """
     if not path_exists(spark, path):
         return None
+    if path_exists(spark, f"{path}/{VERSIONS}"):
+        return read_version(spark, path, schema=schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a table's current rows; raises when it does not exist."""
+    found = read_or_none(spark, path, schema)
+    if found is None:
+        raise FileNotFoundError(path)
+    return found
+
+
 def write_routed(df: DataFrame, root: str, route: str = "route") -> None:
     """Append each row to the table of its route, in one write.
 

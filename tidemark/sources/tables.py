@@ -19,7 +19,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _fs_and_path(spark: SparkSession, folder: str):
+def hadoop_path(spark: SparkSession, folder: str):
+    """A path and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -32,7 +33,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     Only names are brought to the driver; a folder listing is bounded by
     the number of entries, never by data volume.
     """
-    fs, path = _fs_and_path(spark, folder)
+    fs, path = hadoop_path(spark, folder)
     if not fs.exists(path):
         return []
     entries = [(status.getPath().getName(), status.isDirectory()) for status in fs.listStatus(path)]
@@ -40,7 +41,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
