@@ -120,3 +120,14 @@ def test_single_call_endpoints_are_asked_once(spark, tmp_folder):
     assert read_pages(spark, f"file:{tmp_folder}", "account", single="true").count() == 1
     with pytest.raises(Exception, match="repeats its page"):
         read_pages(spark, f"file:{tmp_folder}", "account").collect()
+
+
+def test_neighbouring_pages_may_hold_equal_records(spark, tmp_folder):
+    _record(tmp_folder, "tags", [{"id": 5}] * 30, 10)
+    assert _records(read_pages(spark, f"file:{tmp_folder}", "tags", page_size=10, max_partitions=1)).count() == 30
+    # A made-up server that always answers with its first page.
+    for start in (0, 1):
+        with open(f"{tmp_folder}/tags/{start}.json", "w") as out:
+            json.dump({"startAt": 0, "values": [{"id": 1}]}, out)
+    with pytest.raises(Exception, match="repeats its page"):
+        read_pages(spark, f"file:{tmp_folder}", "tags", total_key="none").collect()

@@ -28,6 +28,12 @@ def test_late_and_repeated_rows_correct_issue_history(spark, sf001, tmp_folder):
     assert_same(found, sf001, issues.ISSUE_HISTORY_SQL)
 
 
+def test_text_that_is_not_json_has_no_fields(spark):
+    rows = [("s", '{"a": [1]}'), ("s", "not json"), ("s", None)]
+    found = json_text.field_days(spark.createDataFrame(rows, "source string, value string").withColumn("day", F.to_date(F.lit("2024-01-01"))))
+    assert sorted((r.path, r.type, r.records) for r in found.collect()) == [("a", "array", 1), ("a[]", "number", 1)]
+
+
 def test_retention_matches_reference(spark, tables):
     assert_same(api.visitor_retention_weekly(spark, tables), tables, api.VISITOR_RETENTION_SQL)
 

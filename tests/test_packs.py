@@ -41,6 +41,11 @@ def test_split_matches_csv_module(spark):
     assert [r.f for r in got] == [_python_fields(s) for s in ODD_LINES]
 
 
+def test_text_after_a_closing_quote_is_kept(spark):
+    got = spark.createDataFrame([('"a"b,c,"d"',)], "line string").select(parse_fields(F.col("line")).alias("f")).first().f
+    assert got == ['"a"b', "c", "d"]
+
+
 field = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=12)
 
 

@@ -128,3 +128,48 @@ def test_jdbc_append_and_replace(spark, sf001):
     assert scan_query(spark, url, "SELECT COUNT(*) AS n FROM nations").first()[0] == 50
     sinks.write_jdbc(upper.limit(3), url, "nations", mode="overwrite")
     assert scan_query(spark, url, "SELECT COUNT(*) AS n FROM nations").first()[0] == 3
+
+
+def _books(folder, *books):
+    os.makedirs(folder)
+    for i, rows in enumerate(books):
+        with open(f"{folder}/book{i}.xlsx", "wb") as out:
+            out.write(_xlsx(rows))
+
+
+def test_workbooks_are_matched_by_their_headers(spark, tmp_folder):
+    _books(f"{tmp_folder}/books", [("id", "name", None), (1, "a", "x")], [("name", "more", "id"), ("b", "TRUE", 2), ("c",)], [("id", "id"), (4, 5)], [])
+    df = workbooks.scan_workbooks(spark, f"{tmp_folder}/books")
+    assert df.dtypes == [("id", "bigint"), ("name", "string"), ("_c2", "string"), ("more", "boolean"), ("id.1", "bigint")]
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([(1, "a", "x", None, None), (2, "b", None, True, None), (None, "c", None, None, None), (4, None, None, None, 5)], key=str)
+
+
+def test_numbers_that_fit_no_number_type_stay_text(spark, tmp_folder):
+    _books(f"{tmp_folder}/books", [("long", "code", "mixed"), ("12345678901234567890", "007", 1), ("2", "12", 2.5)])
+    df = workbooks.scan_workbooks(spark, f"{tmp_folder}/books")
+    assert df.dtypes == [("long", "string"), ("code", "string"), ("mixed", "double")]
+    assert sorted(map(tuple, df.collect())) == [("12345678901234567890", "007", 1.0), ("2", "12", 2.5)]
+
+
+def test_binary_workbooks_are_refused(spark, tmp_folder):
+    _touch(f"{tmp_folder}/old.xls", "binary")
+    with pytest.raises(ValueError, match="old.xls"):
+        files.scan_auto(spark, tmp_folder)
+
+
+def test_files_and_catalogs_give_back_their_values(spark, tmp_folder):
+    rows = [(1, "a, \"b\"\nc", 1.5, True), (2, "é", None, False), (3, None, -2.0, None)]
+    frame = spark.createDataFrame(rows, "id long, text string, score double, ok boolean")
+    frame.selectExpr("*", "named_struct('x', id, 'y', array(text)) as nested").write.json(f"{tmp_folder}/json")
+    found = files.scan_json(spark, f"{tmp_folder}/json")
+    assert sorted((r.id, r.text, r.score, r.ok, r.nested.x, r.nested.y[0]) for r in found.collect()) == [(*r, r[0], r[1]) for r in rows]
+    frame.write.options(header="true", quote='"', escape='"').csv(f"{tmp_folder}/csv")
+    found = files.scan_csv_inferred(spark, f"{tmp_folder}/csv").select(*frame.columns)
+    assert found.dtypes == [("id", "int"), ("text", "string"), ("score", "double"), ("ok", "boolean")]
+    assert sorted(map(tuple, found.collect())) == rows
+    database = f"values_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    for name, n in (("first", 3), ("second", 0)):
+        frame.limit(n).write.saveAsTable(f"{database}.{name}")
+    counts = files.scan_catalog(spark, database)
+    assert sorted(tuple(r)[-2:] for r in counts.collect()) == [("first", 3), ("second", 0)]

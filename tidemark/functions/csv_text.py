@@ -7,7 +7,7 @@ count be inspected, which a fixed-schema CSV reader silently pads or cuts.
 Rules: fields are separated by commas; a field may be wrapped in double
 quotes, inside which commas are literal and a doubled quote stands for
 one quote; one trailing carriage return is removed first; an empty field
-is NULL.
+is NULL. A field with text after its closing quote is kept as it is written.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # values do not recurse in the regex engine) or a run of non-comma
 # characters. Lines are matched with a comma put in front, so every match
 # is non-empty and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def strip_trailing_cr(line: Column) -> Column:

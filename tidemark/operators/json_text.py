@@ -73,15 +73,21 @@ def field_days(records: DataFrame) -> DataFrame:
 
     ``records`` has ``source, day, value``. A path joins object keys with ``.`` and
     adds ``[]`` for an array's elements. Every batch is counted before the shuffle,
-    so a group may have several rows; sum them. Null texts count nothing.
+    so a group may have several rows; sum them. Null texts and text that isn't JSON
+    count nothing.
     """
 
+    def fields(text: str | None) -> set[tuple[str, str]]:
+        try:
+            return set() if text is None else _fields(_parse(text))
+        except json.JSONDecodeError:
+            return set()
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter()
             for source, day, value in batch.itertuples(index=False):
-                if value is not None:
-                    seen.update((source, day, *field) for field in _fields(_parse(value)))
+                seen.update((source, day, *field) for field in fields(value))
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["source", "day", "path", "type", "records"])
 
     return records.select("source", "day", "value").mapInPandas(count, "source string, day date, path string, type string, records bigint")

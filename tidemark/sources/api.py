@@ -116,7 +116,8 @@ class PagedApiReader(DataSourceReader):
                     # Without a total, the empty page is what shows that the pass is complete.
                     yield (offset, text)
                 break
-            if records == before:
+            said = page.get("startAt", page.get("start"))
+            if said != offset if isinstance(said, int) else records == before:
                 raise ValueError(f"{fetcher.endpoint} repeats its page at offset {offset}; does it page at all?")
             yield (offset, text)
             if self.single:

@@ -1,12 +1,13 @@
 """Reading many spreadsheet workbooks (.xlsx) as one table.
 
 Workbooks are listed with the ``binaryFile`` source and decoded on the
-executors, one workbook per task at most, with the standard library's
-``zipfile`` and XML parser: the first sheet's cell text, a header row,
-and one row per further sheet row. Column types are then chosen for the
-whole table with one aggregate: a column is BIGINT if every value is a
-whole number, DOUBLE if every value is a number, BOOLEAN if every value
-is TRUE/FALSE, else STRING.
+executors with the standard library's ``zipfile`` and XML parser, one row
+of the first sheet at a time. Every file's first row names its columns, so
+files may have them in any order or lack some. The decoded cells are stored,
+and column types are then chosen for the whole table with one aggregate: a
+column is BIGINT if every value is a whole number that fits, DOUBLE if every
+value is a number, BOOLEAN if every value is TRUE/FALSE, else STRING. Whole
+numbers that are too long, or written with leading zeros, stay text.
 """
 
 from __future__ import annotations
@@ -15,13 +16,18 @@ import io
 import re
 import sys
 import zipfile
+from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import stored
+
 # Ship this module's code with the decoder, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -64,67 +70,82 @@ def _cell_text(cell, shared: list[str]) -> str | None:
     return value.text
 
 
-def read_sheet_rows(content: bytes) -> list[list[str | None]]:
+def _elements(part, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of one kind in an XML file, each freed after its use."""
+    for _, element in ElementTree.iterparse(part):
+        if element.tag == f"{{{_NS['m']}}}{tag}":
+            yield element
+            element.clear()
+
+
+def read_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
     """Cell text of the first sheet of one .xlsx workbook, row by row."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in book.namelist():
-            root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
-        rows = []
-        for row in sheet.iter(f"{{{_NS['m']}}}row"):
-            cells: dict[int, str | None] = {}
-            for cell in row.findall("m:c", _NS):
-                cells[_column_index(cell.get("r"))] = _cell_text(cell, shared)
-            width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i) for i in range(width)])
-        return rows
-
-
-def _decode(batches):
+            with book.open("xl/sharedStrings.xml") as part:
+                shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in _elements(part, "si")]
+        with book.open(_first_sheet_path(book)) as part:
+            for row in _elements(part, "row"):
+                cells = {_column_index(cell.get("r")): _cell_text(cell, shared) for cell in row.findall("m:c", _NS)}
+                yield [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
+
+
+def column_names(header: list[str | None]) -> list[str]:
+    """The names in a header row; blank ones are ``_c`` and their place, repeated ones get a number."""
+    seen, names = Counter(), []
+    for i, name in enumerate(header):
+        name = name or f"_c{i}"
+        names.append(f"{name}.{seen[name]}" if seen[name] else name)
+        seen[name] += 1
+    return names
+
+
+def _decode(batches: Iterator[pd.DataFrame], size: int = 10_000) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            for number, cells in enumerate(read_sheet_rows(bytes(content))):
-                out.append((path, number, cells))
-        yield pd.DataFrame(out, columns=["path", "row_number", "cells"])
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            rows = read_sheet_rows(bytes(content))
+            names = column_names(next(rows, []))
+            while part := list(islice(rows, size)):
+                # Cells to the right of the header row belong to columns without a name.
+                names += [f"_c{i}" for i in range(len(names), max(map(len, part)))]
+                yield pd.DataFrame({"path": path, "names": None, "cells": [dict(zip(names, cells, strict=False)) for cells in part]})
+            yield pd.DataFrame({"path": [path], "names": [names], "cells": [None]})
 
 
 def workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """``path, row_number, cells`` for every row of every workbook's first sheet."""
+    """Every workbook's first sheet: one row per sheet row with ``cells`` by name, then one with all its column ``names``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    return files.mapInPandas(_decode, "path string, row_number long, cells array<string>")
+    return files.mapInPandas(_decode, "path string, names array<string>, cells map<string, string>")
+
+
+def _typed(value: Column, kind: str) -> Column:
+    if kind == "boolean":
+        return F.upper(value) == "TRUE"
+    return value if kind == "string" else value.try_cast(kind)
 
 
-def _choose_type(col: str) -> list:
-    value = F.col(col)
-    present = value.isNotNull() & (value != "")
-    return [
-        F.bool_and(~present | value.rlike(r"^[+-]?\d+$")).alias(f"{col}__int"),
-        F.bool_and(~present | value.try_cast("double").isNotNull()).alias(f"{col}__num"),
-        F.bool_and(~present | F.upper(value).isin("TRUE", "FALSE")).alias(f"{col}__bool"),
-    ]
+def _best_type(value: Column) -> Column:
+    """The narrowest type that holds every value of a column."""
+    whole, number = F.regexp_like(value, F.lit(r"^[+-]?\d+$")), value.try_cast("double").isNotNull()
+    fits = value.try_cast("bigint").isNotNull() & ~F.regexp_like(value, F.lit(r"^[+-]?0\d"))
+    all_ = lambda condition: F.coalesce(F.bool_and(F.when(value.isNotNull(), condition)), F.lit(True))
+    return F.when(all_(whole & fits), "bigint").when(all_(number & (~whole | fits)), "double").when(all_(F.upper(value).isin("TRUE", "FALSE")), "boolean").otherwise("string")
 
 
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Workbooks of a folder as one typed table, header from each file's first row."""
-    cells = workbook_cells(spark, folder, glob)
-    header = cells.filter(F.col("row_number") == 0).select("cells").first()
-    if header is None:
+    """Workbooks of a folder as one typed table, with the columns of all their header rows.
+
+    Columns come in the order of the first file, then those that only later ones have. Cells
+    that a file lacks are NULL, as are empty ones unless the column is text.
+    """
+    cells = stored(workbook_cells(spark, folder, glob))
+    # One row per different header reaches the driver.
+    headers = cells.filter("names is not null").groupBy("names").agg(F.min("path").alias("path")).orderBy("path").collect()
+    names = list(dict.fromkeys(name for header in headers for name in header["names"]))
+    if not names:
         return spark.createDataFrame([], "path string")
-    names = [h if h else f"_c{i}" for i, h in enumerate(header["cells"])]
-    body = cells.filter(F.col("row_number") > 0).select(*[F.get("cells", i).alias(n) for i, n in enumerate(names)])
-    fits = body.agg(*[a for n in names for a in _choose_type(n)]).first()
-    typed = []
-    for n in names:
-        value = F.when(F.col(n) != "", F.col(n))
-        if fits[f"{n}__int"]:
-            typed.append(value.try_cast("bigint").alias(n))
-        elif fits[f"{n}__num"]:
-            typed.append(value.try_cast("double").alias(n))
-        elif fits[f"{n}__bool"]:
-            typed.append((F.upper(value) == "TRUE").alias(n))
-        else:
-            typed.append(F.col(n).alias(n))
-    return body.select(*typed)
+    values = [F.try_element_at("cells", F.lit(name)) for name in names]
+    body = cells.filter("cells is not null")
+    kinds = body.agg(*[_best_type(F.when(value != "", value)).alias(f"_{i}") for i, value in enumerate(values)]).first()
+    return body.select(*[_typed(value if kind == "string" else F.when(value != "", value), kind).alias(name) for name, value, kind in zip(names, values, kinds, strict=True)])
