@@ -59,7 +59,7 @@ def test_every_state_has_a_distribution(spark):
     seen = {words[w]: sum(t.count(w) for t in texts) for w in "abcd"} | {np.uint64(END): len(texts)}
     counts = spark.createDataFrame([(int(np.int64(w.view(np.int64))), n) for w, n in seen.items()], "word long, n long")
     total = sum(seen.values())
-    weights, states = fit(frame, counts, total, len(seen))
+    weights, states = fit(frame, counts, total, len(seen), depth=2)
     found = {r.key: r.weight for r in weights.collect()}
     key = lambda context, symbol: int(followed_by(np.array([context]), np.uint64(symbol)).view(np.int64)[0])
     root = {s: (n + 0.1) / (total + 0.1 * (len(seen) + 1)) for s, n in seen.items()} | {np.uint64(7): 0.1 * 1 / (total + 0.1 * (len(seen) + 1))}

@@ -7,15 +7,14 @@ distribution is smoothed towards that state's. A text's probability is the produ
 its tokens, each given the longest suffix of the text so far that is a state.
 
 The tree is a table. With n(c, s) occurrences of symbol s after state c, n(c) of c, and
-p the probability of s in the shorter state, the smoothed (n(c, s) + P p) / (n(c) + P) is
-p times P / (n(c) + P) times 1 + n(c, s) / (P p). So a text's log probability is that of
-its words by frequency, plus one weight for each state and one for each state and follower
-that it holds, and these are joined by their hashes.
+p the probability of s in the shorter state, that in c is (n(c, s) + P p) / (n(c) + P) if s
+followed c more than once, and p times a scale of c's own if not. So a text's log probability
+is that of its words by frequency, plus one weight for each state and one for each state and
+known follower that it holds, and these are joined by their hashes.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable, Iterator
 
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import Powers, Words, lower_words, mixed, slices
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,8 +35,6 @@ PRIOR = 50.0
 UNSEEN = 0.1
 # The symbol of a text's end; before its first word, a text holds ends too.
 END = 1
-# Filters of context hashes have 2**SLOT_BITS slots, whatever the number of contexts.
-SLOT_BITS = 22
 
 
 def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,16 +87,27 @@ def tallies(batches: Iterator[pa.RecordBatch], values: Callable[[Words, int], li
         yield counted()
 
 
-def slots(contexts: DataFrame, name: str) -> np.ndarray:
-    """A filter that lets all ``contexts`` pass, and few others while they are few."""
-    taken = contexts.select(F.shiftrightunsigned(name, 64 - SLOT_BITS).cast("int").alias("slot")).distinct().toArrow()
-    out = np.zeros(1 << SLOT_BITS, bool)
-    out[taken.column("slot").to_numpy()] = True
-    return out
+class Filter:
+    """A set of hashes that lets all its members pass and few others.
 
+    It has about 16 bits for each member, and ``most`` (2**26 bits, or 8 MB) at most. Beyond
+    some ten million members it lets more and more others through, which costs time, not
+    correctness.
+    """
+
+    def __init__(self, hashes: DataFrame, name: str, most: int = 26) -> None:
+        self.size = hashes.count()
+        self.bits = min(most, max(15, (16 * self.size).bit_length()))
+        slot = F.shiftrightunsigned(name, 64 - self.bits)
+        blocks = hashes.groupBy(F.shiftright(slot, 15).alias("block")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits")).toArrow()
+        self.table = np.zeros((1 << self.bits - 15, 4096), np.uint8)
+        for block, bits in zip(blocks.column("block").to_pylist(), blocks.column("bits").to_pylist(), strict=True):
+            self.table[block] = np.frombuffer(bits, np.uint8)
+        self.table = self.table.ravel()
 
-def passing(filter_: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return filter_[(contexts >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes >> np.uint64(64 - self.bits)
+        return (self.table[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,45 +116,57 @@ def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(followed_by(context, symbol).view(np.int64)), batch.column("weight"), batch.column("n")], ["key", "weight", "n"])
 
 
-def fit(texts: DataFrame, counts: DataFrame, tokens: int, kinds: int, least: int = 50) -> tuple[DataFrame | None, list[np.ndarray]]:
+def fit(texts: DataFrame, counts: DataFrame, tokens: int, kinds: int, least: int = 50, depth: int = 3) -> tuple[DataFrame | None, list[Filter]]:
     """Grow a tree on ``texts`` (column ``text``), whose symbols occur as ``counts`` (``word``, ``n``) tells.
 
-    Contexts that occur ``least`` times are tested. Their length grows with the corpus: by
-    one symbol for every hundredfold of tokens. Returns the weights (``key``, ``weight``,
+    Contexts of up to ``depth`` symbols that occur ``least`` times are tested. What follows a
+    context once only says nothing of how often it does, so its probability is that in the
+    shorter state, scaled to what the others leave. Returns the weights (``key``, ``weight``,
     ``n``: occurrences) and a filter of the states of each length.
     """
-    longest = 1 + int(math.log(max(1, tokens / least), 100))
     share = (F.col("n") + UNSEEN) / (tokens + UNSEEN * (kinds + 1))
     above = counts.select(F.lit(0).cast("bigint").alias("parent"), F.col("word").alias("symbol"), share.alias("above"))
-    frequent, weights, states = slots(counts.filter(F.col("n") >= least), "word"), None, []
-    for length in range(1, longest + 1):
+    totals, shorter, weights, states = counts.select(F.col("word").alias("context"), F.col("n").alias("total")), None, None, []
+    for length in range(1, depth + 1):
+        if shorter is not None:
+
+            def alone(found: Words, rows: int, length: int = length, shorter: Filter = shorter) -> list[np.ndarray]:
+                contexts = contexts_of(found, rows, length)[2]
+                # A context is no more frequent than its last symbols.
+                return [contexts[length][shorter.passing(contexts[length - 1])]]
+
+            totals = texts.mapInArrow(lambda batches, alone=alone: tallies(batches, alone, ["context"]), "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("total"))
+        totals = stored(totals.filter(F.col("total") >= least))
+        frequent = Filter(totals, "context")
+        if not frequent.size:
+            break
 
-        def follow(found: Words, rows: int, length: int = length, frequent: np.ndarray = frequent) -> list[np.ndarray]:
+        def follow(found: Words, rows: int, length: int = length, frequent: Filter = frequent) -> list[np.ndarray]:
             symbols, _, contexts = contexts_of(found, rows, length)
-            # A context is no more frequent than its last symbols.
-            kept = passing(frequent, contexts[max(1, length - 1)])
+            kept = frequent.passing(contexts[length])
             context, parent, symbols = contexts[length][kept], contexts[length - 1][kept], symbols[kept]
+            # In the order of their contexts, pairs take less room on their way.
+            order = np.argsort(context)
+            context, parent, symbols = context[order], parent[order], symbols[order]
             return [followed_by(context, symbols), context, parent, symbols]
 
         names = ["context", "parent", "symbol"]
         pairs = texts.mapInArrow(lambda batches, follow=follow, names=names: tallies(batches, follow, names), "context bigint, parent bigint, symbol bigint, n bigint")
-        pairs = pairs.groupBy(*names).agg(F.sum("n").alias("n")).join(above, ["parent", "symbol"])
-        # The divergence test is a G-test against the shorter state.
-        gain = 2 * (F.sum(F.col("n") * F.log(F.col("n") / F.col("above"))) - F.sum("n") * F.log(F.sum("n")))
-        free = F.count(F.lit(1))
-        tested = pairs.groupBy("context").agg(F.sum("n").alias("total"), (gain > free + 3 * F.sqrt(2 * free)).alias("state")).filter(F.col("total") >= least)
+        pairs = stored(pairs.groupBy(*names).agg(F.sum("n").alias("n")).filter("n > 1").join(above, ["parent", "symbol"]).select("context", "symbol", "n", "above"))
+        # What follows once only counts as one kind of symbol. The divergence test is a G-test against the shorter state.
+        sums = pairs.groupBy("context").agg(F.sum("n").alias("seen"), F.sum("above").alias("likely"), F.sum(F.col("n") * F.log(F.col("n") / F.col("above"))).alias("gain"), F.count(F.lit(1)).alias("free"))
+        rest, other = F.col("total") - F.col("seen"), F.greatest(1 - F.col("likely"), F.lit(1e-9))
+        gain = 2 * (F.col("gain") + F.when(rest > 0, rest * F.log(rest / other)).otherwise(0.0) - F.col("total") * F.log("total"))
+        state = (gain > F.col("free") + 3 * F.sqrt(2 * F.col("free"))).alias("state")
+        tested = stored(sums.join(totals, "context").select("context", "total", state, ((rest + PRIOR * other) / ((F.col("total") + PRIOR) * other)).alias("scale")))
+        level = pairs.join(tested, "context")
         smoothed = (F.col("n") + PRIOR * F.col("above")) / (F.col("total") + PRIOR)
-        level = cut_lineage(pairs.join(tested, "context").select("context", "symbol", "n", "above", "total", "state", F.when(F.col("state"), smoothed).otherwise(F.col("above")).alias("p")))
-        own = level.filter("state").select("context", "symbol", F.log10(1 + F.col("n") / (PRIOR * F.col("above"))).alias("weight"), "n")
-        alone = level.filter("state").groupBy("context").agg(F.max("total").alias("n"))
-        alone = alone.select("context", F.lit(0).cast("bigint").alias("symbol"), F.log10(PRIOR / (F.col("n") + PRIOR)).alias("weight"), "n")
-        found = own.unionByName(alone).mapInArrow(keyed, "key bigint, weight double, n bigint")
+        own = level.filter("state").select("context", "symbol", F.log10(smoothed / (F.col("above") * F.col("scale"))).alias("weight"), "n")
+        scales = tested.filter("state").select("context", F.lit(0).cast("bigint").alias("symbol"), F.log10("scale").alias("weight"), F.col("total").alias("n"))
+        found = own.unionByName(scales).mapInArrow(keyed, "key bigint, weight double, n bigint")
         weights = found if weights is None else weights.unionByName(found)
-        states.append(slots(alone, "context"))
-        frequent = slots(level, "context")
-        above = level.select(F.col("context").alias("parent"), "symbol", F.col("p").alias("above"))
-        if not frequent.any():
-            break
+        states.append(Filter(scales, "context"))
+        shorter, above = frequent, level.select(F.col("context").alias("parent"), "symbol", F.when(F.col("state"), smoothed).otherwise(F.col("above")).alias("above"))
     return weights, states
 
 
@@ -168,6 +188,8 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     train_tokens, kinds = seen + texts, kinds + (texts > 0)
     ends = documents.sparkSession.range(1 if texts else 0).select(F.lit(END).cast("bigint").alias("word"), F.lit(texts).cast("bigint").alias("n"))
     weights, states = fit(training, counts.unionByName(ends), train_tokens, kinds)
+    weights = stored(weights) if weights is not None else documents.sparkSession.createDataFrame([], "key bigint, weight double, n bigint")
+    known_weights = Filter(weights, "key")
     # A word's weight is what it has over an unseen one.
     words = counts.select(F.col("word").alias("key"), F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("weight"), "n", F.lit(True).alias("is_word"))
     weights = words.unionByName(weights.withColumn("is_word", F.lit(False)))
@@ -185,9 +207,11 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
                 symbols, row, contexts = contexts_of(found, n, len(states))
                 keys, owners = [found.hashes], [found.rows]
                 for state, context in zip(states, contexts[1:], strict=True):
-                    kept = passing(state, context)
-                    keys += [followed_by(context[kept], np.uint64(0)), followed_by(context[kept], symbols[kept])]
-                    owners += [row[kept]] * 2
+                    kept = state.passing(context)
+                    for key in (followed_by(context[kept], np.uint64(0)), followed_by(context[kept], symbols[kept])):
+                        there = known_weights.passing(key)
+                        keys.append(key[there])
+                        owners.append(row[kept][there])
                 sums, rest = [], []
                 for k, owner in zip(keys, owners, strict=True):
                     at, known = find(table, k)
@@ -205,7 +229,7 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
 
     kind = rows.schema["key"].dataType.simpleString()
     measured = rows.mapInArrow(measure, f"key {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, gain double, others array<bigint>")
-    measured = cut_lineage(measured.withColumn("row", F.monotonically_increasing_id()))
+    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()))
     others = measured.select("row", F.explode("others").alias("key")).join(weights, "key")
     others = others.groupBy("row").agg(
         F.sum(F.when(F.col("is_word"), F.col("weight")).otherwise(0.0)).alias("_base"), F.sum(F.when(F.col("is_word"), 0.0).otherwise(F.col("weight"))).alias("_gain"), F.count_if("is_word").alias("_known")
