@@ -73,7 +73,10 @@ def tallies(batches: Iterator[pa.RecordBatch], values: Callable[[Words, int], li
     def counted() -> pa.RecordBatch:
         columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
         _, first, counts = np.unique(columns[0], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns[-len(names) :]), pa.array(counts)], [*names, "n"])
+        columns = [c[first] for c in columns[-len(names) :]]
+        # Rows with equal first columns next to each other take less room on their way.
+        order = np.argsort(columns[0]) if len(names) > 1 else slice(None)
+        return pa.RecordBatch.from_arrays([*(pa.array(c[order].view(np.int64)) for c in columns), pa.array(counts[order])], [*names, "n"])
 
     powers, waiting, size = Powers(), [], 0
     for batch in batches:
@@ -145,9 +148,6 @@ def fit(texts: DataFrame, counts: DataFrame, tokens: int, kinds: int, least: int
             symbols, _, contexts = contexts_of(found, rows, length)
             kept = frequent.passing(contexts[length])
             context, parent, symbols = contexts[length][kept], contexts[length - 1][kept], symbols[kept]
-            # In the order of their contexts, pairs take less room on their way.
-            order = np.argsort(context)
-            context, parent, symbols = context[order], parent[order], symbols[order]
             return [followed_by(context, symbols), context, parent, symbols]
 
         names = ["context", "parent", "symbol"]
