@@ -123,6 +123,25 @@ def test_row_diff_matches_python(spark, sf001):
     assert got == expected
 
 
+def test_row_diff_compares_only_rows_near_a_difference(spark, tmp_folder):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators import integrity
+
+    rows = spark.range(60_000).select(F.lit("o").alias("object_name"), F.sha2(F.col("id").cast("string"), 256).alias("checksum"), "id")
+    left = rows.unionByName(rows.filter("id = 7"))
+    right = rows.filter("id <> 9").unionByName(rows.filter("id = 11")).unionByName(rows.filter("id = 11"))
+    sums = left.withColumn("layer", F.lit("bronze")).unionByName(right.withColumn("layer", F.lit("silver"))).drop("id")
+    sums.write.parquet(f"{tmp_folder}/sums")
+    sums = spark.read.parquet(f"{tmp_folder}/sums")
+    got = {(r.checksum, r.bronze_rows, r.silver_rows) for r in integrity.checksum_count_diff(sums).collect()}
+    ids = {r.id: r.checksum for r in rows.filter("id IN (7, 9, 11)").collect()}
+    assert got == {(ids[7], 2, 1), (ids[9], 1, 0), (ids[11], 1, 3)}
+    assert integrity.differing_buckets(sums, 3).count() == 3
+    assert integrity.checksum_count_diff(sums.filter("layer = 'bronze'")).count() == 60_000
+    assert integrity.checksum_count_diff(sums.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "query, sql",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.checksums import DIGEST_SLICES, checksum, checksum_slices
+from tidemark.session import stored
 
 STATUS_CHECKSUM_MISMATCH = "CHECKSUM_MISMATCH"
 STATUS_ROW_COUNT_MISMATCH = "ROW_COUNT_MISMATCH"
@@ -157,18 +158,39 @@ def classify_status(joined: DataFrame, left_name: str = "bronze", right_name: st
     )
 
 
-def checksum_count_diff(left: DataFrame, right: DataFrame, left_name: str = "bronze", right_name: str = "silver") -> DataFrame:
+# Leading hex digits of a checksum that name its bucket: coarse buckets first, then
+# finer ones inside those that differ.
+BUCKET_DIGITS = (3, 6)
+
+
+def differing_buckets(sums: DataFrame, digits: int, left_name: str = "bronze") -> DataFrame:
+    """Buckets of checksums, per object, that do not hold the same rows in both layers.
+
+    Every task first adds up its own rows, so what is shuffled is one row per bucket and
+    task. Rows of the left layer count up and those of the other count down: a bucket with
+    equal rows ends at zero in all sums.
+    """
+    is_left = F.col("layer") == left_name
+    totals = [F.sum(F.when(is_left, 1).otherwise(-1)).alias("_rows")]
+    totals += [F.sum(F.when(is_left, part).otherwise(-part)).alias(f"_s{i}") for i, part in enumerate(checksum_slices(F.col("checksum")))]
+    grouped = sums.groupBy("object_name", F.substring("checksum", 1, digits).alias("_bucket")).agg(*totals)
+    unequal = reduce(lambda a, b: a | b, [F.col(c) != 0 for c in grouped.columns[2:]])
+    return grouped.filter(unequal).select("object_name", "_bucket")
+
+
+def checksum_count_diff(sums: DataFrame, left_name: str = "bronze", right_name: str = "silver", digits: Sequence[int] = BUCKET_DIGITS) -> DataFrame:
     """Checksums whose number of occurrences differs between two layers.
 
-    Both sides are tagged and aggregated once per ``(object_name,
-    checksum)``: a single shuffle, partially combined on the map side.
+    ``sums`` is a written table ``object_name, checksum, layer``; it is read once per step.
+    Each step drops the buckets that are equal in both layers, so that only rows near a
+    difference are compared one by one. Layers that differ everywhere are compared whole.
     """
-    tagged = left.select("object_name", "checksum", F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select("object_name", "checksum", F.lit(0).alias("_l"), F.lit(1).alias("_r"))
-    )
-    counts = tagged.groupBy("object_name", "checksum").agg(
-        F.sum("_l").cast("bigint").alias(f"{left_name}_rows"),
-        F.sum("_r").cast("bigint").alias(f"{right_name}_rows"),
+    for n in digits:
+        found = stored(differing_buckets(sums, n, left_name))
+        sums = sums.withColumn("_bucket", F.substring("checksum", 1, n)).join(found, ["object_name", "_bucket"], "left_semi").drop("_bucket")
+    counts = sums.groupBy("object_name", "checksum").agg(
+        F.count_if(F.col("layer") == left_name).alias(f"{left_name}_rows"),
+        F.count_if(F.col("layer") == right_name).alias(f"{right_name}_rows"),
     )
     return counts.filter(F.col(f"{left_name}_rows") != F.col(f"{right_name}_rows"))
 

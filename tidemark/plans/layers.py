@@ -79,22 +79,30 @@ def _layer_sums(objects: dict[str, DataFrame], mode: str, exclude: Sequence[str]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _manifests(spark: SparkSession, tables_dir: str, run: str, mode: str = "concat", exclude: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Checksum both layers into one table and reduce it to both manifests.
+LAYER_SUMS_SCHEMA = "object_name string, checksum string, layer string"
 
-    The checksum table and the manifest table are each written once,
-    partitioned by layer, so each layer's checksums and manifest are their
-    own partition.
-    """
+
+def _write_layer_sums(spark: SparkSession, tables_dir: str, run: str, mode: str = "concat", exclude: Sequence[str] = ()) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Checksum both layers into one table, partitioned by layer; also list every layer's objects."""
     parts, listed = [], []
     for layer in (BRONZE, SILVER):
         objects = layer_objects(spark, tables_dir, layer)
         listed += [(layer, name) for name in sorted(objects)]
         if objects:
             parts.append(_layer_sums(objects, mode, exclude).withColumn("layer", F.lit(layer)))
-    if parts:
-        replace(reduce(DataFrame.unionByName, parts), f"{run}/checksums", partition_by=["layer"])
-        sums = read_current(spark, f"{run}/checksums", "object_name string, checksum string, layer string")
+    if not parts:
+        return spark.createDataFrame([], LAYER_SUMS_SCHEMA), listed
+    replace(reduce(DataFrame.unionByName, parts), f"{run}/checksums", partition_by=["layer"])
+    return read_current(spark, f"{run}/checksums", LAYER_SUMS_SCHEMA), listed
+
+
+def _manifests(spark: SparkSession, tables_dir: str, run: str, mode: str = "concat", exclude: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Reduce the checksums of both layers to a manifest each.
+
+    The manifests are one table, partitioned by layer like that of the checksums.
+    """
+    sums, listed = _write_layer_sums(spark, tables_dir, run, mode, exclude)
+    if listed:
         replace(integrity.manifests(sums, listed), f"{run}/manifest", partition_by=["layer"])
         written = read_current(spark, f"{run}/manifest", "object_name string, digest string, row_count bigint, layer string")
     else:
@@ -165,9 +173,8 @@ def sink_json_copy(spark: SparkSession, tables_dir: str, warehouse: str | None =
 def row_diff(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Row checksums that occur a different number of times per layer."""
     apply_defaults(spark)
-    layers = [layer_objects(spark, tables_dir, layer) for layer in (BRONZE, SILVER)]
-    none = spark.createDataFrame([], "object_name string, checksum string")
-    return integrity.checksum_count_diff(*[integrity.layer_checksums(objects) if objects else none for objects in layers])
+    sums, _ = _write_layer_sums(spark, tables_dir, warehouse or new_run_folder(spark, "row_diff"))
+    return integrity.checksum_count_diff(sums, BRONZE, SILVER)
 
 
 def _accounts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
