@@ -108,3 +108,32 @@ def test_page_streams_across_restarts(spark, sf001, tmp_folder):
     cols, expected_records = duck(sf001, api.EXTRACT_PAGE_RECORDS_SQL)
     positions = [cols.index("value")]
     assert rows_of(records.select(*cols).collect(), positions) == rows_of(expected_records, positions)
+
+
+def test_repeated_and_broken_off_batches_add_only_what_is_missing(spark, tmp_folder):
+    from pyspark.sql import functions as F
+
+    from tidemark.streaming import landed
+
+    def at(day):
+        return F.lit(f"2024-01-{day:02d} 10:00:00").cast("timestamp")
+
+    target, counted = f"{tmp_folder}/records", f"{tmp_folder}/counted"
+    rows = [(1, 10, 0, '{"values":[{"a":1},{"a":2}]}'), (2, 10, 0, '{"values":[{"a":3}]}'), (3, 10, 50, '{"values":[]}')]
+    pages = spark.createDataFrame(rows, "page_id bigint, run_id bigint, request_offset bigint, body string")
+    pages = pages.select("*", F.lit("board").alias("endpoint"), at(9).alias("fetched_at"))
+    landed.land_first_pages(pages, target, f"{tmp_folder}/lost")
+    landed.land_first_pages(pages, target, counted)
+    late = pages.withColumns({"page_id": F.col("page_id") + 10, "fetched_at": at(12), "body": F.lit('{"values":[{"a":9}]}')})
+    for batch in (pages, late, pages.limit(0)):
+        landed.land_first_pages(batch, target, counted)
+    assert sorted((r.page_id, r.value) for r in spark.read.parquet(target).collect()) == [(1, '{"a":1}'), (1, '{"a":2}')]
+
+    visits = f"{tmp_folder}/visits"
+    seen = [("v", "2024-01-01 00:00:00", "first", 1, 0), ("v", "2024-01-01 00:00:00", "again", 1, 1), ("v", None, "none", 1, 2), ("w", None, "w", 2, 0)]
+    records = spark.createDataFrame(seen, "visitor_id string, last_visit string, account_id string, page_id bigint, position int")
+    records = records.withColumns({"last_visit": F.col("last_visit").cast("timestamp"), "fetched_at": at(9)})
+    landed.land_first_visits(records.filter("visitor_id = 'v'"), visits)
+    for batch in (records, records.withColumn("fetched_at", at(11)), records.limit(0)):
+        landed.land_first_visits(batch, visits)
+    assert sorted(r.account_id for r in spark.read.parquet(visits).collect()) == ["first", "none", "w"]

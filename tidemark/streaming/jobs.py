@@ -38,9 +38,8 @@ def visitor_stream_dedup(spark: SparkSession, tables_dir: str, warehouse: str |
     apply_defaults(spark)
     root = warehouse or new_run_folder(spark, "visitor_stream_dedup")
     pages = landed.table_stream(spark, tables_dir, "api_pages", max_files_per_trigger)
-    deduped = landed.dedup_visitors(landed.visitor_record_stream(pages))
-    _run(landed.start_parquet_sink(deduped, f"{root}/visitors_first_seen", f"{root}/_checkpoints/visitors_first_seen"))
-    out = read_or_none(spark, f"{root}/visitors_first_seen")
+    _run(landed.start_first_visits(pages, f"{root}/visitors_first_seen", f"{root}/_checkpoints/visitors_first_seen"))
+    out = read_or_none(spark, f"{root}/visitors_first_seen", landed.FIRST_FETCH_SCHEMA)
     if out is None:
         return spark.createDataFrame([], landed.FIRST_FETCH_SCHEMA)
     return out.select("visitor_id", "last_visit", "account_id", "fetched_at")
@@ -52,9 +51,9 @@ def api_pages_stream(spark: SparkSession, tables_dir: str, warehouse: str | None
     root = warehouse or new_run_folder(spark, "api_pages_stream")
     pages = landed.table_stream(spark, tables_dir, "api_pages", max_files_per_trigger)
     _run(landed.start_parquet_sink(landed.error_page_stream(pages), f"{root}/error_pages", f"{root}/_checkpoints/error_pages"))
-    records = landed.page_record_stream(landed.table_stream(spark, tables_dir, "api_pages", max_files_per_trigger))
-    _run(landed.start_parquet_sink(records, f"{root}/page_records", f"{root}/_checkpoints/page_records"))
-    out = read_or_none(spark, f"{root}/page_records")
+    again = landed.table_stream(spark, tables_dir, "api_pages", max_files_per_trigger)
+    _run(landed.start_page_records(again, f"{root}/page_records", f"{root}/counted_pages", f"{root}/_checkpoints/page_records"))
+    out = read_or_none(spark, f"{root}/page_records", landed.PAGE_RECORD_SCHEMA)
     if out is None:
-        return spark.createDataFrame([], "page_id long, run_id long, endpoint string, position int, value string")
+        return spark.createDataFrame([], landed.PAGE_RECORD_SCHEMA)
     return out.select("page_id", "run_id", "endpoint", "position", "value")

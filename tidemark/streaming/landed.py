@@ -1,30 +1,30 @@
 """Streams over landed tables: issue history, visitor records and API pages.
 
 A landed table is read as a file stream (new Parquet files as they
-appear). Updates are merged into current tables per micro-batch; record
-de-duplication keeps per-key state in the state store with an event-time
-watermark, so state stays bounded while late copies are still caught.
+appear). Updates are merged into current tables per micro-batch.
+
+Records that come again are dropped by looking into the target itself: it is
+partitioned by the day of fetching, and a micro-batch reads the keys of the
+last days only. What a batch adds depends on nothing but its rows and that
+table, so a batch that is repeated after a crash adds just what is missing.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.values import epoch_millis_to_timestamp
-from tidemark.operators.pages import BODY_SCHEMA, is_good
+from tidemark.operators.latest import latest_per_key
+from tidemark.operators.pages import BODY_SCHEMA, is_good, page_records
+from tidemark.sinks.tables import append
+from tidemark.sinks.versions import read_parts
 from tidemark.sources.tables import list_folder, table_path
 
-# Ship this module's code with the state functions, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of a tables folder as a stream of its Parquet files."""
@@ -47,10 +47,12 @@ def start_issue_merge(stream: DataFrame, target: str, checkpoint: str, available
     """
     from tidemark.plans.issues import merge_issue_batch
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_issue_batch(batch, target)
+    return _start_batches(stream, lambda batch: merge_issue_batch(batch, target), checkpoint, available_now)
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+
+def _start_batches(stream: DataFrame, land: Callable[[DataFrame], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Call ``land`` with every micro-batch; it may get one again after a crash."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: land(batch)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -70,71 +72,76 @@ def visitor_record_stream(pages: DataFrame) -> DataFrame:
 
 
 FIRST_FETCH_SCHEMA = "visitor_id string, last_visit timestamp, account_id string, fetched_at timestamp"
-SEEN_STATE_SCHEMA = "first_fetched_ms long"
+PAGE_RECORD_SCHEMA = "page_id bigint, run_id bigint, endpoint string, position int, value string"
+PAGE_KEY_SCHEMA = "run_id bigint, request_offset bigint"
+
+# Partition column of the tables that streams land in.
+DAY = "fetched_on"
 STATE_DAYS = 7
 
 
-def _first_fetch(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a key's first-fetched record once; remember the key for a week."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat([b for b in batches if not b.empty] or [pd.DataFrame()], ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values(["fetched_at", "page_id", "position"]).iloc[[0]]
-    fetched_ms = int(pd.Timestamp(first["fetched_at"].iloc[0]).value // 1_000_000)
-    state.update((fetched_ms,))
-    state.setTimeoutTimestamp(fetched_ms + STATE_DAYS * 86_400_000)
-    yield first[["visitor_id", "last_visit", "account_id", "fetched_at"]]
+def _landed_since(spark: SparkSession, path: str, first: DataFrame, schema: str, days: int) -> DataFrame:
+    """Rows fetched at most ``days`` days before the earliest of ``first``, or later.
 
+    Folders of earlier days are neither listed nor read.
+    """
+    since = first.agg(F.date_sub(F.min(DAY), days).cast("string")).first()[0]
+    folders = [name for name, _ in list_folder(spark, path) if name.startswith(f"{DAY}=") and since and name >= f"{DAY}={since}"]
+    return read_parts(spark, path, folders, schema)
 
-def dedup_visitors(records: DataFrame, state_days: int = STATE_DAYS) -> DataFrame:
-    """One row per (visitor, last visit): its first-fetched record.
 
-    State per key lives in the state store and expires ``state_days``
-    after the key's first fetch (event time), behind a watermark of the
-    same delay.
-    """
-    watermarked = records.withWatermark("fetched_at", f"{state_days} days")
-    return watermarked.groupBy("visitor_id", "last_visit").applyInPandasWithState(
-        _first_fetch, FIRST_FETCH_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+def _not_landed(rows: DataFrame, landed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose keys no landed row has; NULL equals NULL."""
+    there = landed.select(*[F.col(k).alias(f"_there_{k}") for k in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_there_{k}")) for k in keys])
+    return rows.join(there, same, "left_anti")
 
 
-FIRST_PAGE_SCHEMA = "page_id long, run_id long, endpoint string, body string"
-PAGE_STATE_SCHEMA = "page_id long"
+def _append_by_day(rows: DataFrame, path: str) -> None:
+    append(rows.hint("rebalance", DAY), path, partition_by=[DAY])
 
 
-def _first_page(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on a run offset's first good page once; later copies add nothing."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pages = pd.concat([b for b in batches if not b.empty] or [pd.DataFrame()], ignore_index=True)
-    if state.exists or pages.empty:
-        return
-    first = pages.sort_values("page_id").iloc[[0]]
-    state.update((int(first["page_id"].iloc[0]),))
-    fetched_ms = int(pd.Timestamp(first["fetched_at"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(fetched_ms + STATE_DAYS * 86_400_000)
-    yield first[["page_id", "run_id", "endpoint", "body"]]
+def land_first_visits(records: DataFrame, target: str, days: int = STATE_DAYS) -> None:
+    """Add the first-fetched record of each (visitor, last visit) that ``target`` doesn't have yet."""
+    keys = ["visitor_id", "last_visit"]
+    order = [-F.unix_micros("fetched_at"), -F.col("page_id"), -F.col("position")]
+    firsts = latest_per_key(records, keys, order).select(*keys, "account_id", "fetched_at", F.to_date("fetched_at").alias(DAY)).persist()
+    try:
+        landed = _landed_since(records.sparkSession, target, firsts, FIRST_FETCH_SCHEMA, days)
+        _append_by_day(_not_landed(firsts, landed, keys), target)
+    finally:
+        firsts.unpersist()
 
 
-def page_record_stream(pages: DataFrame, state_days: int = STATE_DAYS) -> DataFrame:
-    """Records of the first good page per (run, offset) in a stream of pages.
+def land_first_pages(pages: DataFrame, target: str, counted: str, days: int = STATE_DAYS) -> None:
+    """Add the records of the first good page at each run's offset to ``target``.
 
-    The state function only picks the page; splitting its body into
-    records happens afterwards in the JVM.
+    ``counted`` lists the pages that were taken, also those without records. It is written
+    last: a page that has records but isn't listed yet was landed by a batch that broke off.
+    Only page numbers are compared and shuffled; bodies stay where they are read.
     """
-    from tidemark.operators.pages import page_records
-
+    spark, keys = pages.sparkSession, ["run_id", "request_offset"]
+    narrow = pages.select(*keys, "page_id", F.to_date("fetched_at").alias(DAY))
+    firsts = latest_per_key(narrow, keys, [-F.col("page_id")]).persist()
+    try:
+        taken = _not_landed(firsts, _landed_since(spark, counted, firsts, PAGE_KEY_SCHEMA, days), keys)
+        written = _landed_since(spark, target, firsts, "page_id bigint", days).distinct()
+        bodies = pages.join(_not_landed(taken, written, ["page_id"]).select("page_id", DAY), "page_id")
+        _append_by_day(page_records(bodies, keep=("page_id", "run_id", "endpoint", DAY)), target)
+        _append_by_day(taken, counted)
+    finally:
+        firsts.unpersist()
+
+
+def start_first_visits(pages: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land the visitor records of a stream of pages, each (visitor, last visit) once."""
+    return _start_batches(visitor_record_stream(pages), lambda batch: land_first_visits(batch, target), checkpoint, available_now)
+
+
+def start_page_records(pages: DataFrame, target: str, counted: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land the records of a stream of pages, each run's offset once."""
     good = pages.filter(is_good(pages)).select("page_id", "run_id", "endpoint", "request_offset", "fetched_at", "body")
-    watermarked = good.withWatermark("fetched_at", f"{state_days} days")
-    firsts = watermarked.groupBy("run_id", "request_offset").applyInPandasWithState(
-        _first_page, FIRST_PAGE_SCHEMA, PAGE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return page_records(firsts)
+    return _start_batches(good, lambda batch: land_first_pages(batch, target, counted), checkpoint, available_now)
 
 
 def error_page_stream(pages: DataFrame) -> DataFrame:
