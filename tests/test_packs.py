@@ -176,3 +176,15 @@ def test_folder_ingest_lists_and_loads_new_files_once(spark, tmp_folder):
     again = pack_jobs.ingest_pack_folder(spark, packs.INTENT, folder, f"{tmp_folder}/wh", run_time=when, loaded_by="etl")
     assert again.count() == 2
     assert spark.read.parquet(f"{tmp_folder}/wh/raw_intent").count() == 2
+
+
+def test_a_load_skips_raw_rows_of_earlier_deliveries(spark, tmp_folder):
+    from tidemark.plans.packs import _not_in
+
+    for day in "123":
+        spark.createDataFrame([(day, "x")], "file_name string, a string").write.mode("append").parquet(f"{tmp_folder}/raw")
+    rows = spark.createDataFrame([("3", "x"), ("4", "y")], "file_name string, a string")
+    fresh = _not_in(spark, rows, f"{tmp_folder}/raw", ("3", "4"))
+    assert [r.a for r in fresh.collect()] == ["y"]
+    plan = fresh._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(file_name,3)" in plan and "LessThanOrEqual(file_name,4)" in plan

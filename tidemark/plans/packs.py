@@ -110,16 +110,17 @@ def ingest_pack(
         fresh = packs.new_files(fresh, ledger)
     # Materialised reliably: the ledger this depends on is appended below.
     fresh = cut_lineage(fresh)
-    if fresh.isEmpty():
+    names = fresh.agg(F.min("file_name"), F.max("file_name")).first()
+    if names[0] is None:
         return _publish(spark, spec, targets, None)
 
     classified = packs.classify_lines(lines.join(fresh, "file_name", "inner"), spec.width, spec.header_key).cache()
     rows = packs.positional_rows(classified, spec)
-    append(_not_in(spark, rows, targets.raw), targets.raw)
+    append(_not_in(spark, rows, targets.raw, names), targets.raw)
     quarantined = classified.filter(F.col("line_class") == "bad_width").select(
         "file_name", "line_no", F.lit(spec.name).alias("pack"), F.col("field_count").cast("int").alias("field_count"), "line"
     )
-    append(_not_in(spark, quarantined, targets.quarantine), targets.quarantine)
+    append(_not_in(spark, quarantined, targets.quarantine, names), targets.quarantine)
     classified.unpersist()
     fact = _publish(spark, spec, targets, (run_time, loaded_by))
     ledger_rows = fresh.select(
@@ -132,10 +133,17 @@ def ingest_pack(
     return fact
 
 
-def _not_in(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Rows of files that the table at ``path`` does not hold yet."""
-    there = shaping.loaded_files(read_or_none(spark, path))
-    return rows if there is None else rows.join(there, "file_name", "left_anti").select(*rows.columns)
+def _not_in(spark: SparkSession, rows: DataFrame, path: str, names: tuple[str, str]) -> DataFrame:
+    """Rows of files that the table at ``path`` does not hold yet.
+
+    ``names`` are the first and last file name of ``rows``. The table's Parquet files say
+    what names they hold, so those of earlier deliveries are skipped unread.
+    """
+    landed = read_or_none(spark, path)
+    if landed is None:
+        return rows
+    there = shaping.loaded_files(landed.filter(F.col("file_name").between(*names)))
+    return rows.join(there, "file_name", "left_anti").select(*rows.columns)
 
 
 def _publish(spark: SparkSession, spec: PackSpec, targets: PackTargets, stamp) -> DataFrame:
