@@ -188,3 +188,17 @@ def test_a_load_skips_raw_rows_of_earlier_deliveries(spark, tmp_folder):
     assert [r.a for r in fresh.collect()] == ["y"]
     plan = fresh._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(file_name,3)" in plan and "LessThanOrEqual(file_name,4)" in plan
+
+
+def test_load_keeps_no_parsed_lines_in_memory(spark, tmp_folder, monkeypatch):
+    # Invented lines: a header, two rows and one of a wrong width.
+    row = ",".join(f"v{i}" for i in range(packs.INTENT.width))
+    texts = [",".join(packs.INTENT.headers), row, row, row + ",x"]
+    lines = spark.createDataFrame([("20240101_intent.csv", i + 1, text) for i, text in enumerate(texts)], "file_name string, line_no long, line string")
+    kept = []
+    for name in ("cache", "persist"):
+        monkeypatch.setattr(type(lines), name, lambda df, *_: kept.append(df) or df)
+    targets = pack_jobs.PackTargets(tmp_folder, packs.INTENT)
+    fact = pack_jobs.ingest_pack(spark, packs.INTENT, lines.select("file_name").distinct(), lines, targets)
+    assert fact.count() == 2 and spark.read.parquet(targets.quarantine).count() == 1
+    assert not kept

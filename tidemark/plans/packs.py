@@ -114,14 +114,15 @@ def ingest_pack(
     if names[0] is None:
         return _publish(spark, spec, targets, None)
 
-    classified = packs.classify_lines(lines.join(fresh, "file_name", "inner"), spec.width, spec.header_key).cache()
+    # Read once for the rows and once for the quarantine: a task then holds no parsed lines in
+    # memory, however many its part of the files has.
+    classified = packs.classify_lines(lines.join(fresh, "file_name", "inner"), spec.width, spec.header_key)
     rows = packs.positional_rows(classified, spec)
     append(_not_in(spark, rows, targets.raw, names), targets.raw)
     quarantined = classified.filter(F.col("line_class") == "bad_width").select(
         "file_name", "line_no", F.lit(spec.name).alias("pack"), F.col("field_count").cast("int").alias("field_count"), "line"
     )
     append(_not_in(spark, quarantined, targets.quarantine, names), targets.quarantine)
-    classified.unpersist()
     fact = _publish(spark, spec, targets, (run_time, loaded_by))
     ledger_rows = fresh.select(
         "file_name",
