@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.values import parse_date, whole_number
 from tidemark.plans.packs import intent_rows, lead_rows
-from tidemark.session import apply_defaults
+from tidemark.session import apply_defaults, stored
 
 INTENT_LOOKBACK_DAYS = 28
 SCORE_COLUMNS = ("intent_score", "profile_fit_score", "contact_intent_score", "contact_profile_fit_score")
@@ -30,9 +30,9 @@ def recent_intent(leads: DataFrame, intent: DataFrame, days: int = INTENT_LOOKBA
     """Add ``recent_intent``: the lead account's intent total over the ``days``
     days before the lead's date (matched on the account domain).
 
-    The date range becomes an equi-join: each lead row asks for its
-    ``days`` preceding days, which meet daily totals per domain. Work grows
-    with leads x ``days``, never with leads x intent rows.
+    The date range becomes an equi-join: each domain and date that leads have asks for its
+    ``days`` preceding days, which meet daily totals per domain. Leads of the same domain
+    and date share one sum.
     """
     daily = (
         intent.select(_domain(F.col("crm_account_domain")).alias("_dom"), parse_date(F.col("date_researched")).alias("_day"), F.coalesce(whole_number(F.col("total")), F.lit(0)).alias("_t"))
@@ -40,12 +40,11 @@ def recent_intent(leads: DataFrame, intent: DataFrame, days: int = INTENT_LOOKBA
         .groupBy("_dom", "_day")
         .agg(F.sum("_t").alias("_t"))
     )
-    # A lead row is identified by its lead, file and line: stable across recomputation.
-    row_key = ["crm_lead_id", "file_name", "line_no"]
     keyed = leads.withColumns({"_dom": _domain(F.col("crm_account_domain")), "_date": parse_date(F.col("date"))})
-    asks = keyed.select(*row_key, "_dom", F.explode(F.sequence(F.date_sub("_date", days), F.date_sub("_date", 1))).alias("_day")).filter(F.col("_dom").isNotNull())
-    sums = asks.join(daily, ["_dom", "_day"]).groupBy(*row_key).agg(F.sum("_t").alias("recent_intent"))
-    joined = keyed.join(sums, row_key, "left")
+    dates = keyed.select("_dom", "_date").filter(F.col("_dom").isNotNull() & F.col("_date").isNotNull()).distinct()
+    asks = dates.select("_dom", "_date", F.explode(F.sequence(F.date_sub("_date", days), F.date_sub("_date", 1))).alias("_day"))
+    sums = asks.join(daily, ["_dom", "_day"]).groupBy("_dom", "_date").agg(F.sum("_t").alias("recent_intent"))
+    joined = keyed.join(sums, ["_dom", "_date"], "left")
     return joined.withColumn("recent_intent", F.coalesce("recent_intent", F.lit(0)).cast("double")).drop("_dom", "_date")
 
 
@@ -75,6 +74,9 @@ def lead_stage_model(spark: SparkSession, tables_dir: str, test_share: float = 0
             "split": F.when(F.col("next_stage").isNull(), "score").when((F.abs(F.xxhash64("crm_lead_id")) % 1000) < int(test_share * 1000), "test").otherwise("train"),
         }
     )
+    # The indexers, the classifier and the scoring each read the features, which take far longer to make than to read.
+    columns = ["crm_lead_id", "file_name", "line_no", "buying_stage", "next_stage", "split", *SCORE_COLUMNS, "recent_intent", "contact_intent_grade", "profile_fit", "stage_now"]
+    featured = stored(featured.select(*columns))
     train = featured.filter((F.col("split") == "train") & F.col("next_stage").isNotNull())
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
