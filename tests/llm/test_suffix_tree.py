@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.suffix_tree import END, fit, followed_by, score_texts
+from tidemark.llm.suffix_tree import BUCKET, END, count_pairs, fit, followed_by, score_texts
 from tidemark.llm.text import Powers, lower_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,6 +69,42 @@ def test_every_state_has_a_distribution(spark):
         assert sum(p * 10 ** (found[key(context, 0)] + found.get(key(context, s), 0)) for s, p in root.items()) == pytest.approx(1, abs=1e-4)
 
 
+def test_each_length_of_context_reads_the_texts_once(spark):
+    # Invented texts of few words, so that contexts of three words occur often.
+    frame = spark.createDataFrame([("a b c d " * 40,) for _ in range(50)], "text string")
+    reads = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    words = {lower_words(pa.array([w]), Powers()).hashes[0]: 2000 for w in "abcd"} | {np.uint64(END): 50}
+    counts = spark.createDataFrame([(int(w.view(np.int64)), n) for w, n in words.items()], "word long, n long")
+    _, states = fit(frame.mapInArrow(watched, "text string"), counts, 8050, 5)
+    assert len(states) == 3
+    assert reads.value == 3 * 50
+
+
+def test_pairs_found_more_than_once_are_counted(spark):
+    rng = np.random.default_rng(13)
+    values = rng.integers(0, 2**63, 40, np.uint64)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 40, 20)) for _ in range(90)]
+    pairs = Counter((values[int(a[1:])], values[int(b[1:])]) for t in texts for a, b in zip(t.split(), t.split()[1:]))
+    known = {lower_words(pa.array([f"w{k}"]), Powers()).hashes[0]: values[k] for k in range(40)}
+
+    def follow(found, _):
+        symbols = np.array([known[h] for h in found.hashes], np.uint64)
+        same = found.rows[1:] == found.rows[:-1]
+        context, symbol = symbols[:-1][same], symbols[1:][same]
+        return [followed_by(context, symbol), context, context + np.uint64(1), symbol]
+
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = count_pairs(frame, follow, 5 * BUCKET).collect()
+    assert all(r.parent == r.context + 1 for r in found)
+    assert {(r.context, r.symbol): r.n for r in found} == {pair: n for pair, n in pairs.items() if n > 1}
+
+
 def test_rare_words_and_longer_contexts_count(spark):
     # Invented texts: each of 3,000 words is followed by its own partner, 60 times; the word
     # after "y" depends on the word before it.
