@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.suffix_tree import BUCKET, END, count_pairs, fit, followed_by, score_texts
+from tidemark.llm.suffix_tree import BUCKET, END, Weights, count_pairs, fit, followed_by, score_texts
 from tidemark.llm.text import Powers, lower_words
+from tidemark.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -118,6 +122,25 @@ def test_rare_words_and_longer_contexts_count(spark):
     assert found[5002] > found[5003] + 1
 
 
+def test_keys_of_texts_leave_the_disk(spark):
+    folder = Path(urlparse(shared_dir(spark)).path)
+    before = set(folder.rglob("*.parquet"))
+    frame = spark.createDataFrame(written(200), "doc_id long, text string")
+    assert score_texts(frame, F.col("doc_id") % 5 == 0, common_share=0.004).count() == 200
+    left = set(folder.rglob("*.parquet")) - before
+    assert left
+    assert not [f for f in left if any(pa.types.is_list(c.type) for c in pq.read_schema(f))]
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5000])
+def test_weights_are_found_by_hash(size):
+    rng = np.random.default_rng(14)
+    keys = np.unique(np.concatenate([rng.integers(0, 2**64, size, np.uint64), np.arange(size // 10, dtype=np.uint64)]))
+    known, weights = Weights(keys[::-1], np.arange(len(keys))[::-1]).find(asked := np.concatenate([keys, keys + np.uint64(1), np.array([0, 2**64 - 1], np.uint64)]))
+    assert known.tolist() == np.isin(asked, keys).tolist()
+    assert weights.tolist() == np.searchsorted(keys, asked[known]).tolist()
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
     alone = score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).first()

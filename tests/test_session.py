@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.session import stored_lean
@@ -23,3 +24,14 @@ def test_lean_table_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffle_files() - files
     assert spark.conf.get(setting) == before
+
+
+def test_python_workers_get_as_much_as_asked_for(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    texts = spark.range(0, 64, 1, 1).select(F.repeat(F.col("id").cast("string"), 100_000).alias("text"))
+    found = [r.n for r in stored_lean(texts.mapInArrow(sizes, "n long"), "1m").collect()]
+    assert len(found) > 5
+    assert max(found) < 2_000_000
