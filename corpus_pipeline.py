@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, packing, quality, repeats, simhash
-from tidemark.session import new_run_folder
+from tidemark.session import BATCH_BYTES, new_run_folder, settings
 from tidemark.sources.tables import read_table
 
 
@@ -60,10 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Take the ``documents`` table through all stages."""
+    """Take the ``documents`` table through all stages.
+
+    Python workers outlive a stage and keep the memory that their largest batch took, so
+    batches are small.
+    """
     docs, folder = read_table(spark, tables_dir, "documents"), new_run_folder(spark, "corpus_pipeline")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with settings(spark, {BATCH_BYTES: "4m"}):
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}"
+            stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

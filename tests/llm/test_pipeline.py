@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
+from tidemark.session import BATCH_BYTES
 
 
 def test_stages_apply_their_decisions(spark, tmp_folder):
@@ -36,3 +38,16 @@ def test_stages_apply_their_decisions(spark, tmp_folder):
     packed = corpus_pipeline.run(spark, tmp_folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} <= ids[2]
     assert packed.count() > 60
+
+
+def test_workers_get_small_batches(spark, tmp_folder, monkeypatch):
+    def sizes(spark, docs, tables_dir):
+        return docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes], "rows": [b.num_rows]}) for b in batches), "size long, rows long")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    spark.range(0, 3000, 1, 1).selectExpr("id doc_id", "repeat('some words ', 400) text").write.parquet(f"{tmp_folder}/documents.parquet")
+    before = spark.conf.get(BATCH_BYTES)
+    found = corpus_pipeline.run(spark, tmp_folder).collect()
+    assert sum(r.rows for r in found) == 3000
+    assert max(r.size for r in found) < 5 << 20
+    assert spark.conf.get(BATCH_BYTES) == before
